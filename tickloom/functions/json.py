@@ -55,9 +55,9 @@ def as_string(v: Column) -> Column:
 def number_or_numeric_text(v: Column) -> Column:
     """A double from a JSON number or from text holding a decimal number; NULL
     for anything else (booleans, objects, non-numeric text, null, absent)."""
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double")).when(
-        is_json_string(v), as_string(v).try_cast("double")
-    )
+    # A variant cast reads both numbers and numeric text; only booleans, which
+    # it would turn into 1.0 / 0.0, need excluding.  Containers and null give NULL.
+    return F.when(type_name(v) != "BOOLEAN", F.try_variant_get(v, "$", "double"))
 
 
 def is_integral_text(text: Column) -> Column:

@@ -24,17 +24,27 @@ STOCK_INTERVAL = "1Min"
 def _stock_items(frames: DataFrame) -> DataFrame:
     """Every element of every stock frame that is a JSON array, with its
     position and the decoded bar fields (NULL where a field is unusable)."""
-    v = J.parse_variant(F.col("payload"))
-    arr = F.when(J.is_array(v), F.try_variant_get(v, "$", "array<variant>"))
-    items = frames.select("frame_id", "received_at", "payload", F.posexplode(arr).alias("item_pos", "item"))
-    item = F.col("item")
-    n, vw = J.field(item, "n"), J.field(item, "vw")
-    prices = {k: J.number_or_numeric_text(J.field(item, src))
-              for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))}
-    n_num = J.number_or_numeric_text(n)
-    vw_num = J.number_or_numeric_text(vw)
+    parsed = frames.select("frame_id", "received_at", "payload", J.parse_variant(F.col("payload")).alias("_v"))
+    v = F.col("_v")
+    arr = F.try_variant_get(v, "$", "array<variant>")  # NULL unless the frame is an array
+    items = parsed.select("frame_id", "received_at", "payload", F.posexplode(arr).alias("item_pos", "item"))
+    keys = ["T", "S", "t", "o", "h", "l", "c", "v", "n", "vw"]
+    # Column names are case-insensitive, so 'T' and 't' need distinct aliases.
+    alias = {k: f"_f_{k}" if k.islower() else f"_f_upper_{k.lower()}" for k in keys}
+    items = items.select("frame_id", "received_at", "payload", "item_pos",
+                         *[J.field(F.col("item"), k).alias(alias[k]) for k in keys])
+    fld = {k: F.col(alias[k]) for k in keys}
+    n, vw = fld["n"], fld["vw"]
+    items = items.withColumns({
+        f"_p_{k}": J.number_or_numeric_text(fld[src])
+        for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"),
+                       ("n", "n"), ("vw", "vw"))
+    })
+    prices = {k: F.col(f"_p_{k}") for k in ("open", "high", "low", "close", "volume")}
+    n_num = F.col("_p_n")
+    vw_num = F.col("_p_vw")
     usable = (
-        J.field(item, "S").isNotNull() & J.field(item, "t").isNotNull()
+        fld["S"].isNotNull() & fld["t"].isNotNull()
         & prices["open"].isNotNull() & prices["high"].isNotNull() & prices["low"].isNotNull()
         & prices["close"].isNotNull() & prices["volume"].isNotNull()
         & (n.isNull() | n_num.isNotNull())
@@ -42,11 +52,11 @@ def _stock_items(frames: DataFrame) -> DataFrame:
     )
     return items.select(
         "frame_id", "received_at", "payload", F.col("item_pos").cast("int").alias("item_pos"),
-        (F.try_variant_get(item, "$.T", "string") == "b").alias("is_bar"),
+        F.coalesce(J.is_json_string(fld["T"]) & (J.as_string(fld["T"]) == "b"), F.lit(False)).alias("is_bar"),
         usable.alias("usable"),
-        J.as_string(J.field(item, "S")).alias("symbol"),
+        J.as_string(fld["S"]).alias("symbol"),
         F.lit(STOCK_SOURCE).alias("market"),
-        J.as_string(J.field(item, "t")).alias("timestamp"),
+        J.as_string(fld["t"]).alias("timestamp"),
         prices["open"].alias("open"), prices["high"].alias("high"), prices["low"].alias("low"),
         prices["close"].alias("close"), prices["close"].alias("price"), prices["volume"].alias("volume"),
         F.when(n.isNull(), F.lit(0)).otherwise(n_num.try_cast("int")).alias("trades"),
@@ -69,17 +79,23 @@ def normalize_stock_frames(frames: DataFrame) -> DataFrame:
 
 
 def _crypto_frames(frames: DataFrame) -> DataFrame:
-    v = J.parse_variant(F.col("payload"))
-    data = J.field(v, "data")
-    k = J.field(data, "k")
+    kline_keys = ("s", "t", "i", "o", "h", "l", "c", "v", "n", "x")  # all lower case: aliases stay distinct
+    staged = frames.select("frame_id", "received_at", "payload", J.parse_variant(F.col("payload")).alias("_v"))
+    staged = staged.select("*", J.field(F.col("_v"), "data").alias("_data"))
+    staged = staged.select("*", J.field(F.col("_data"), "k").alias("_k"), J.field(F.col("_data"), "e").alias("_e"))
+    staged = staged.select("*", *[J.field(F.col("_k"), key).alias(f"_k_{key}") for key in kline_keys])
+    v, data, k = F.col("_v"), F.col("_data"), F.col("_k")
+    kf = {key: F.col(f"_k_{key}") for key in kline_keys}
+    # A key lookup on a non-object is NULL, so a string e means both levels are objects.
     is_kline = (
-        J.is_object(v) & J.is_object(data)
-        & J.is_json_string(J.field(data, "e"))
-        & F.coalesce(F.try_variant_get(data, "$.e", "string") == "kline", F.lit(False))
+        J.is_json_string(F.col("_e"))
+        & F.coalesce(J.as_string(F.col("_e")) == "kline", F.lit(False))
     )
-    kf = {key: J.field(k, key) for key in ("s", "t", "i", "o", "h", "l", "c", "v", "n", "x")}
-    prices = {name: J.number_or_numeric_text(kf[src])
-              for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))}
+    staged = staged.withColumns({
+        f"_p_{name}": J.number_or_numeric_text(kf[src])
+        for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))
+    })
+    prices = {name: F.col(f"_p_{name}") for name in ("open", "high", "low", "close", "volume")}
     n_text = J.as_string(kf["n"])
     trades = F.when(
         (J.is_json_number(kf["n"]) | J.is_json_string(kf["n"])) & J.is_integral_text(n_text),
@@ -87,6 +103,8 @@ def _crypto_frames(frames: DataFrame) -> DataFrame:
     )
     start_ms = F.when(J.is_json_number(kf["t"]), F.try_variant_get(kf["t"], "$", "bigint"))
     closed = F.try_variant_get(kf["x"], "$", "boolean")
+    staged = staged.withColumns({"_trades": trades, "_start": start_ms, "_closed": closed})
+    trades, start_ms, closed = F.col("_trades"), F.col("_start"), F.col("_closed")
     usable = (
         J.is_object(k)
         & F.coalesce(F.array_min(F.array(*[c.isNotNull() for c in kf.values()])), F.lit(False))
@@ -94,7 +112,7 @@ def _crypto_frames(frames: DataFrame) -> DataFrame:
         & prices["open"].isNotNull() & prices["high"].isNotNull() & prices["low"].isNotNull()
         & prices["close"].isNotNull() & prices["volume"].isNotNull()
     )
-    return frames.select(
+    return staged.select(
         "frame_id", "received_at", "payload",
         v.isNotNull().alias("is_json"),
         is_kline.alias("is_kline"),
@@ -128,8 +146,8 @@ def merge_feeds(stock_bars: DataFrame, crypto_bars: DataFrame) -> DataFrame:
 
 def frame_rejects(stock_frames: DataFrame, crypto_frames: DataFrame) -> DataFrame:
     """Frames and bar items that yield no bar, with the reason, for quarantine."""
-    v = J.parse_variant(F.col("payload"))
-    not_array = stock_frames.filter(~J.is_array(v)).select(
+    not_array = stock_frames.filter(
+        F.try_variant_get(J.parse_variant(F.col("payload")), "$", "array<variant>").isNull()).select(
         F.lit(STOCK_SOURCE).alias("source"), "frame_id",
         F.lit(None).cast("int").alias("item_pos"), F.lit("not_array").alias("reason"), "payload",
     )

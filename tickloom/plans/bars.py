@@ -239,3 +239,19 @@ def symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("symbol", "bars", "last_time", "last_close", "change", "trend", "anomaly",
                 "prediction", "predicted_price")
     )
+
+
+def publish_raw(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
+    """Append each raw bar to its market's raw topic as a keyed JSON record
+    (NULL fields as JSON null, non-finite numbers as bare NaN / Infinity)."""
+    from tickloom.operators.envelopes import raw_record
+    from tickloom.session import run_dir
+    from tickloom.sinks.topics import TopicTarget, append_records
+
+    records = raw_record(_bars(spark, data_dir), F.col("topic")).select(
+        "seq", F.col("_topic").alias("topic"), F.col("_key").alias("key"), F.col("_value").alias("value"))
+    target = target or TopicTarget(path=run_dir(spark, "raw-topics"))
+    append_records(records, target)
+    if target.bootstrap_servers:
+        return records
+    return spark.read.parquet(target.path).select("seq", "topic", "key", "value")
