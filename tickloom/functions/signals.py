@@ -36,10 +36,6 @@ def trend_direction(ratio: Column, strong: float = STRONG_RATIO, weak: float = W
     )
 
 
-def array_mean(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
-
-
 def guarded_ratio(value: Column, mean: Column) -> Column:
     return F.when(mean > 0, value / mean).otherwise(F.lit(0.0))
 
@@ -56,24 +52,29 @@ def anomaly_type(volume_ratio: Column, price_ratio: Column,
     )
 
 
-def regression(closes: Column) -> tuple[Column, Column]:
-    """Least-squares line through ``closes`` at x = 0..w-1, evaluated at x = w.
+def regression_sums(w: Column, lag: list[Column]) -> dict[str, Column]:
+    """Least-squares inputs for the history ``lag[0]`` (one bar back) ..
+    ``lag[w-1]`` (oldest), placed at x = 0 (oldest) .. w-1 (newest).
+
+    Closes are centred on the oldest one (z = y - y0), so a constant history
+    sums to exactly zero and predicts exactly its value."""
+    y0 = F.when(w > 0, F.element_at(F.array(*lag), w.cast("int")))
+    z = [F.coalesce(c - y0, F.lit(0.0)) for c in lag]
+    return {
+        "reg_y0": y0,
+        "reg_sz": sum(z[1:], z[0]),
+        "reg_szz": sum((t * t for t in z[1:]), z[0] * z[0]),
+        "reg_sxz": sum(((w - k) * t for k, t in enumerate(z, start=1)), F.lit(0.0)),
+    }
 
-    Returns (predicted, r_squared).  The closes are centred on the first one, so
-    a constant history predicts exactly its value, with R² = 1.0.  Closed forms:
-    predicted = (6·Σxz − 2(w−1)·Σz) / (w(w−1)) + y0 and
-    R² = (wΣxz − ΣxΣz)² / ((w²(w²−1)/12)·(wΣz² − (Σz)²)).
+
+def regression(w: Column, y0: Column, sz: Column, szz: Column, sxz: Column) -> tuple[Column, Column]:
+    """The line's value at x = w, and its in-sample R², from the centred sums.
+
+    predicted = (6·Σxz − 2(w−1)·Σz) / (w(w−1)) + y0;
+    R² = (wΣxz − ΣxΣz)² / ((w²(w²−1)/12)·(wΣz² − (Σz)²)), 1.0 for a constant history.
     """
-    y0 = F.element_at(closes, 1)
-    w = F.size(closes).cast("double")
-    z = F.transform(closes, lambda y: y - y0)
-    sz = F.aggregate(z, F.lit(0.0), lambda acc, v: acc + v)
-    szz = F.aggregate(z, F.lit(0.0), lambda acc, v: acc + v * v)
-    sxz = F.aggregate(
-        F.arrays_zip(F.sequence(F.lit(0), F.size(closes) - 1).alias("x"), z.alias("z")),
-        F.lit(0.0),
-        lambda acc, p: acc + p["x"] * p["z"],
-    )
+    w = w.cast("double")
     sx = w * (w - 1) / 2
     predicted = (6 * sxz - 2 * (w - 1) * sz) / (w * (w - 1)) + y0
     spread = w * szz - sz * sz

@@ -33,43 +33,67 @@ def number_bucket(n: Column | str, width: int = 1_000_000) -> Column:
     return F.floor(c / F.lit(width))
 
 
-def trailing_history(
+def trailing_window(
     df: DataFrame,
     key: str,
     order: Sequence[str],
-    carry: Sequence[str],
     bucket: Column,
     size: int = 20,
-    out: str = "history",
+    sums: Sequence[str] = (),
+    lags: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out``: the ``carry`` values of the previous min(size, n) rows of the
-    same key in ``order`` (a total order), oldest first, as an array of structs.
-
-    ``bucket`` must never decrease along ``order`` within a key.  Pass one runs
-    the trailing window inside (key, bucket) partitions.  A row whose position
-    in its bucket is at least ``size`` already has its whole history there.  The
-    first ``size`` rows of each bucket are recomputed from the union of every
-    bucket's first and last ``size`` rows: that set holds all of their true
-    predecessors, and it has at most 2·size rows per bucket however many bars a
-    key has.
+    """Add statistics of the previous min(size, n) rows of the same key in
+    ``order`` (a total order): ``hist_n`` (how many), ``sum_<c>`` for each column
+    in ``sums``, and ``lag_<c>_<k>`` (the value k rows back, NULL beyond the
+    history) for k = 1..size and each column in ``lags``.
+
+    ``bucket`` must never decrease along ``order`` within a key.
+
+    * Bulk: one shuffle on (key, bucket) and a window inside each bucket.  A row
+      at position ``size`` or later in its bucket has its whole history there.
+    * Edges: the first and last ``size`` rows of every bucket, found with
+      ``row_number() <= size`` filters that Spark turns into map-side group
+      limits, so only a few rows per bucket and task cross the network.  That
+      set holds every true predecessor of each bucket's first ``size`` rows;
+      a window over it per key repairs those rows.  It has at most 2·size rows
+      per bucket however many bars a key has.
+
+    All statistics are plain window aggregates and offsets, so they stay inside
+    generated code.
     """
     cols = list(df.columns)
-    payload = F.struct(*[F.col(c) for c in carry])
     ordering = [F.col(c) for c in order]
+    descending = [F.col(c).desc() for c in order]
+
+    def stats(spec) -> dict[str, Column]:
+        frame = spec.rowsBetween(-size, -1)
+        out = {"hist_n": F.count(F.lit(1)).over(frame)}
+        out.update({f"sum_{c}": F.sum(c).over(frame) for c in sums})
+        out.update({f"lag_{c}_{k}": F.lag(c, k).over(spec) for c in lags for k in range(1, size + 1)})
+        return out
+
+    bucketed = df.withColumn(BUCKET, bucket)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(*ordering)
-    whole_bucket = Window.partitionBy(key, BUCKET)
-    pass_one = (
-        df.withColumn(BUCKET, bucket)
-        .withColumn(POS, F.row_number().over(in_bucket) - 1)
-        .withColumn(LEN, F.count(F.lit(1)).over(whole_bucket))
-        .withColumn(out, F.collect_list(payload).over(in_bucket.rowsBetween(-size, -1)))
+    bulk = (
+        bucketed.withColumn(POS, F.row_number().over(in_bucket))
+        .withColumns(stats(in_bucket))
+        .filter(F.col(POS) > size)
+    )
+    heads = bucketed.withColumn(POS, F.row_number().over(in_bucket)).filter(F.col(POS) <= size)
+    from_end = Window.partitionBy(key, BUCKET).orderBy(*descending)
+    counts = bucketed.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias(LEN))
+    tails = (
+        bucketed.withColumn("_from_end", F.row_number().over(from_end))
+        .filter(F.col("_from_end") <= size)
+        .join(counts, [key, BUCKET])
+        .withColumn(POS, F.col(LEN) - F.col("_from_end") + 1)
+        .filter(F.col(POS) > size)
+        .drop("_from_end", LEN)
     )
-    settled = pass_one.filter(F.col(POS) >= size)
-    edges = pass_one.filter((F.col(POS) < size) | (F.col(POS) >= F.col(LEN) - size))
-    across = Window.partitionBy(key).orderBy(*ordering).rowsBetween(-size, -1)
-    repaired = edges.withColumn(out, F.collect_list(payload).over(across)).filter(F.col(POS) < size)
-    keep = cols + [out]
-    return settled.select(*keep).unionByName(repaired.select(*keep))
+    edges = heads.unionByName(tails)
+    repaired = edges.withColumns(stats(Window.partitionBy(key).orderBy(*ordering))).filter(F.col(POS) <= size)
+    keep = cols + list(stats(in_bucket).keys())
+    return bulk.select(*keep).unionByName(repaired.select(*keep))
 
 
 def running_max_before(

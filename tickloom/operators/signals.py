@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import signals as S
 from tickloom.functions.candles import finite
 from tickloom.functions.time import parse_bar_time
-from tickloom.operators.ordered import time_bucket, trailing_history
+from tickloom.operators.ordered import time_bucket, trailing_window
 
 WARM_UP_DIRECTION = "INSUFFICIENT_DATA"
 
@@ -38,59 +38,63 @@ def with_history(
     bucket: Column | None = None,
     size: int = S.HISTORY_SIZE,
 ) -> DataFrame:
-    """Attach each bar's trailing history of (volume, price_range, close)."""
+    """Attach each bar's trailing history statistics: count, volume and range
+    sums, and the previous closes (``lag_close_1`` is one bar back)."""
     if bucket is None:
         bucket = time_bucket(order[0])
-    return trailing_history(
-        scored, "symbol", order, ["volume", "price_range", "close"], bucket=bucket, size=size
+    return trailing_window(
+        scored, "symbol", order, bucket=bucket, size=size,
+        sums=["volume", "price_range"], lags=["close"],
     )
 
 
-def score_columns(
+def score_bars(
+    bars_with_history: DataFrame,
     strong: float = S.STRONG_RATIO,
     weak: float = S.WEAK_RATIO,
     volume_multiple: float = S.VOLUME_MULTIPLE,
     range_multiple: float = S.RANGE_MULTIPLE,
     warm_up: int = S.WARM_UP,
-) -> dict[str, Column]:
-    """Every detector's outputs as columns over a bar with ``history``."""
-    h = F.col("history")
-    seen = F.size(h)
-    warm = seen < warm_up
-    ratio = S.trend_ratio()
-    avg_volume = S.array_mean(F.transform(h, lambda r: r["volume"]))
-    avg_range = S.array_mean(F.transform(h, lambda r: r["price_range"]))
-    volume_ratio = S.guarded_ratio(F.col("volume"), avg_volume)
-    price_ratio = S.guarded_ratio(F.col("price_range"), avg_range)
-    kind = S.anomaly_type(volume_ratio, price_ratio, volume_multiple, range_multiple)
-    predicted, r2 = S.regression(F.transform(h, lambda r: r["close"]))
-
-    return {
-        "seen": seen,
-        "in_warm_up": warm,
-        "trend_confidence": ratio,
-        "trend_direction": S.trend_direction(ratio, strong, weak),
-        "average_volume": F.when(~warm, avg_volume),
-        "average_price_range": F.when(~warm, avg_range),
-        "volume_ratio": F.when(~warm, volume_ratio),
-        "price_ratio": F.when(~warm, price_ratio),
-        "anomaly_type": F.when(~warm, kind),
+    size: int = S.HISTORY_SIZE,
+) -> DataFrame:
+    """Add every detector's columns to bars carrying history statistics.
+
+    Built in stages so each intermediate (means, regression sums) is computed
+    once per row rather than once per use."""
+    n = F.col("hist_n")
+    lags = [F.col(f"lag_close_{k}") for k in range(1, size + 1)]
+    stage1 = bars_with_history.withColumns({
+        "in_warm_up": n < warm_up,
+        "average_volume": F.when(n >= warm_up, F.col("sum_volume") / n),
+        "average_price_range": F.when(n >= warm_up, F.col("sum_price_range") / n),
+        **S.regression_sums(n, lags),
+    })
+    predicted, r2 = S.regression(n, F.col("reg_y0"), F.col("reg_sz"), F.col("reg_szz"), F.col("reg_sxz"))
+    warm = F.col("in_warm_up")
+    stage2 = stage1.withColumns({
+        "volume_ratio": F.when(~warm, S.guarded_ratio(F.col("volume"), F.col("average_volume"))),
+        "price_ratio": F.when(~warm, S.guarded_ratio(F.col("price_range"), F.col("average_price_range"))),
+        "predicted_price": F.when(~warm, predicted),
+        "_r2": F.when(~warm, r2),
+        "trend_confidence": S.trend_ratio(),
+    })
+    kind = S.anomaly_type(F.col("volume_ratio"), F.col("price_ratio"), volume_multiple, range_multiple)
+    stage3 = stage2.withColumns({
+        "anomaly_type": kind,
+        "trend_direction": S.trend_direction(F.col("trend_confidence"), strong, weak),
         "anomaly_direction": F.when(warm, F.lit(WARM_UP_DIRECTION))
         .when(kind.isNotNull(), F.lit("ANOMALY")).otherwise(F.lit("NORMAL")),
-        "anomaly_confidence": F.when(warm, F.lit(0.0)).otherwise(F.greatest(volume_ratio, price_ratio)),
-        "predicted_price": F.when(~warm, predicted),
-        "price_delta": F.when(~warm, predicted - F.col("close")),
+        "anomaly_confidence": F.when(warm, F.lit(0.0)).otherwise(
+            F.greatest(F.col("volume_ratio"), F.col("price_ratio"))),
+        "price_delta": F.col("predicted_price") - F.col("close"),
         "prediction_direction": F.when(warm, F.lit(WARM_UP_DIRECTION))
-        .when(predicted > F.col("close"), F.lit("UP")).otherwise(F.lit("DOWN")),
-        "prediction_confidence": F.when(warm, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), r2)),
-        "candles_seen": F.when(warm, (seen + 1).cast("int")),
-        "window_size": F.when(~warm, seen.cast("int")),
-    }
-
-
-def score_bars(bars_with_history: DataFrame, **thresholds) -> DataFrame:
-    """Add every detector's columns to bars that carry ``history``."""
-    return bars_with_history.withColumns(score_columns(**thresholds))
+        .when(F.col("predicted_price") > F.col("close"), F.lit("UP")).otherwise(F.lit("DOWN")),
+        "prediction_confidence": F.when(warm, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.col("_r2"))),
+        "candles_seen": F.when(warm, (n + 1).cast("int")),
+        "window_size": F.when(~warm, n.cast("int")),
+    })
+    drop = [f"lag_close_{k}" for k in range(1, size + 1)] + ["reg_y0", "reg_sz", "reg_szz", "reg_sxz", "_r2"]
+    return stage3.drop(*drop)
 
 
 def trend_rows(scored: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:

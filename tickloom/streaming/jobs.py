@@ -301,9 +301,7 @@ def jdbc_bar_writer(url: str, table: str, properties: dict | None = None,
                 for c, t in rows.dtypes if t == "double"})
         if rows.isEmpty():
             return
-        rows.write.option("createTableColumnTypes",
-                          "symbol VARCHAR(64), market VARCHAR(32), interval VARCHAR(16)") \
-            .jdbc(url, table, mode="append", properties=props)
+        rows.write.jdbc(url, table, mode="append", properties=props)
 
     return write
 

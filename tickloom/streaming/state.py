@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -25,7 +24,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("closes", T.ArrayType(T.DoubleType())),
 ])
 
-HISTORY_FIELDS = [("h_volume", "volume"), ("h_range", "price_range"), ("h_close", "close")]
 
 
 def _history_updater(order: Sequence[str], size: int):
@@ -38,15 +36,23 @@ def _history_updater(order: Sequence[str], size: int):
             seen, vols, rngs, closes = 0, [], [], []
         hv, hr, hc = deque(vols, maxlen=size), deque(rngs, maxlen=size), deque(closes, maxlen=size)
         bars = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
-        out_v, out_r, out_c = [], [], []
+        count, sum_v, sum_r = [], [], []
+        lags = [[] for _ in range(size)]
         for v, r, c in zip(bars["volume"].tolist(), bars["price_range"].tolist(), bars["close"].tolist()):
-            out_v.append(list(hv))
-            out_r.append(list(hr))
-            out_c.append(list(hc))
+            count.append(len(hc))
+            sum_v.append(sum(hv) if hv else None)
+            sum_r.append(sum(hr) if hr else None)
+            newest_first = list(reversed(hc))
+            for k in range(size):
+                lags[k].append(newest_first[k] if k < len(newest_first) else None)
             hv.append(v)
             hr.append(r)
             hc.append(c)
-        bars["h_volume"], bars["h_range"], bars["h_close"] = out_v, out_r, out_c
+        bars["hist_n"] = count
+        bars["sum_volume"] = pd.Series(sum_v, index=bars.index, dtype="float64")
+        bars["sum_price_range"] = pd.Series(sum_r, index=bars.index, dtype="float64")
+        for k in range(size):
+            bars[f"lag_close_{k + 1}"] = pd.Series(lags[k], index=bars.index, dtype="float64")
         state.update((seen + len(bars), list(hv), list(hr), list(hc)))
         yield bars
 
@@ -54,20 +60,21 @@ def _history_updater(order: Sequence[str], size: int):
 
 
 def attach_stream_history(scored: DataFrame, order: Sequence[str], size: int = 20) -> DataFrame:
-    """Add ``history`` (previous min(size, n) bars of the symbol in ``order``) to a
-    streaming DataFrame of scored bars, with per-symbol state checkpointed by the
-    query.  ``order`` breaks ties inside a micro-batch; across micro-batches
-    the arrival order of the stream rules."""
+    """Add the history statistics of the batch operator (``hist_n``, volume and
+    range sums, ``lag_close_k``) to a streaming DataFrame of scored bars, with
+    per-symbol state checkpointed by the query.  ``order`` breaks ties inside a
+    micro-batch; across micro-batches the arrival order of the stream rules."""
     out_schema = T.StructType(
         list(scored.schema.fields)
-        + [T.StructField(name, T.ArrayType(T.DoubleType())) for name, _ in HISTORY_FIELDS]
+        + [T.StructField("hist_n", T.LongType()),
+           T.StructField("sum_volume", T.DoubleType()),
+           T.StructField("sum_price_range", T.DoubleType())]
+        + [T.StructField(f"lag_close_{k}", T.DoubleType()) for k in range(1, size + 1)]
     )
-    with_arrays = scored.groupBy("symbol").applyInPandasWithState(
+    return scored.groupBy("symbol").applyInPandasWithState(
         _history_updater(order, size),
         outputStructType=out_schema,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    history = F.arrays_zip(*[F.col(a).alias(b) for a, b in HISTORY_FIELDS])
-    return with_arrays.withColumn("history", history).drop(*[a for a, _ in HISTORY_FIELDS])
