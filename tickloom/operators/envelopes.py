@@ -40,9 +40,16 @@ def parse_bars(envelopes: DataFrame) -> DataFrame:
     the others keep their values; records without a symbol (broken JSON,
     non-objects) are dropped.  Repeated messages stay."""
     data = F.from_json(_value_text(), RAW_BAR_SCHEMA)
-    return envelopes.select(
+    decoded = envelopes.select(
         "topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), data.alias("bar")
     ).select("topic", "partition", "offset", "kafka_timestamp", "bar.*").filter(F.col("symbol").isNotNull())
+    # Spark's JSON reader renders a bare NaN / Infinity token in a string field
+    # with quotes; keep the token's own text instead.
+    tokens = ['"NaN"', '"Infinity"', '"-Infinity"']
+    return decoded.withColumns({
+        c: F.when(F.col(c).isin(*tokens), F.regexp_replace(F.col(c), '"', "")).otherwise(F.col(c))
+        for c in ["symbol", "market", "timestamp", "interval"]
+    })
 
 
 def _parsed_object(text: Column) -> Column:

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from tickloom.functions.time import parse_bar_time
 from tickloom.schemas import BAR_TABLE_COLUMNS
 
-SIGNAL_ORDER = [
-    F.col("time").desc(),
-    F.col("signal_type").asc_nulls_first(),
-    F.col("direction").asc_nulls_first(),
-    F.col("confidence").asc_nulls_first(),
-    F.col("predicted_price").asc_nulls_first(),
-    F.col("details").asc_nulls_first(),
-]
-NEWEST_BAR_FIRST = [F.col("time").desc(), F.col("seq").desc()]
+
+
+def signal_order() -> list:
+    """Newest first; ties by type, direction, confidence, price, details (NULLs first)."""
+    return [F.col("time").desc()] + [
+        F.col(c).asc_nulls_first()
+        for c in ["signal_type", "direction", "confidence", "predicted_price", "details"]
+    ]
+
+
+def newest_bar_first() -> list:
+    return [F.col("time").desc(), F.col("seq").desc()]
 
 
 def bar_table_rows(enriched: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -51,12 +54,12 @@ def _one_symbol(df: DataFrame, symbol: str | None) -> DataFrame:
 
 def recent_bars(stored: DataFrame, symbol: str | None = None, limit: int = 60) -> DataFrame:
     """The newest ``limit`` bars of one symbol, oldest first."""
-    newest = _one_symbol(stored, symbol).orderBy(*NEWEST_BAR_FIRST).limit(limit)
+    newest = _one_symbol(stored, symbol).orderBy(*newest_bar_first()).limit(limit)
     return newest.select("seq", "time", "open", "high", "low", "close", "volume").orderBy("time", "seq")
 
 
 def recent_bars_all_symbols(stored: DataFrame, limit: int = 60) -> DataFrame:
-    w = Window.partitionBy("symbol").orderBy(*NEWEST_BAR_FIRST)
+    w = Window.partitionBy("symbol").orderBy(*newest_bar_first())
     return (
         stored.withColumn("recency", F.row_number().over(w))
         .filter(F.col("recency") <= limit)
@@ -67,7 +70,7 @@ def recent_bars_all_symbols(stored: DataFrame, limit: int = 60) -> DataFrame:
 def latest_close_change(stored: DataFrame) -> DataFrame:
     """Each symbol's newest close and its change from the bar before (NULL for a
     one-bar symbol), at full precision."""
-    w = Window.partitionBy("symbol").orderBy(*NEWEST_BAR_FIRST)
+    w = Window.partitionBy("symbol").orderBy(*newest_bar_first())
     last_two = stored.select("symbol", "time", "close", F.row_number().over(w).alias("rn")).filter("rn <= 2")
     return last_two.groupBy("symbol").agg(
         F.min_by("time", "rn").alias("last_time"),
@@ -79,7 +82,7 @@ def latest_close_change(stored: DataFrame) -> DataFrame:
 def recent_signals(signals: DataFrame, symbol: str | None = None, limit: int = 20) -> DataFrame:
     """The newest ``limit`` stored signals of one symbol, newest first."""
     one = _one_symbol(signals, symbol)
-    w = Window.partitionBy("symbol").orderBy(*SIGNAL_ORDER)
+    w = Window.partitionBy("symbol").orderBy(*signal_order())
     return (
         one.withColumn("recency", F.row_number().over(w))
         .filter(F.col("recency") <= limit)
@@ -88,7 +91,7 @@ def recent_signals(signals: DataFrame, symbol: str | None = None, limit: int = 2
 
 
 def recent_signals_all_symbols(signals: DataFrame, limit: int = 20) -> DataFrame:
-    w = Window.partitionBy("symbol").orderBy(*SIGNAL_ORDER)
+    w = Window.partitionBy("symbol").orderBy(*signal_order())
     return (
         signals.withColumn("recency", F.row_number().over(w))
         .filter(F.col("recency") <= limit)
@@ -100,7 +103,7 @@ def recent_signals_all_symbols(signals: DataFrame, limit: int = 20) -> DataFrame
 def latest_signal_per_type(signals: DataFrame) -> DataFrame:
     """Newest stored signal per (symbol, signal_type).  Exact duplicates are
     identical, so picking one of them needs no separate de-duplication."""
-    w = Window.partitionBy("symbol", "signal_type").orderBy(*SIGNAL_ORDER)
+    w = Window.partitionBy("symbol", "signal_type").orderBy(*signal_order())
     return (
         signals.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
