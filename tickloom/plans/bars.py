@@ -255,3 +255,95 @@ def publish_raw(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
     if target.bootstrap_servers:
         return records
     return spark.read.parquet(target.path).select("seq", "topic", "key", "value")
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return,
+# over the raw tables registered as views under their own names.  Tests compare
+# the Spark jobs with them.
+
+_CLEAN_PREDICATE = """
+    symbol IS NOT NULL
+    AND open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL AND NOT isnan(high)
+    AND low IS NOT NULL AND NOT isnan(low) AND close IS NOT NULL AND NOT isnan(close)
+    AND coalesce(price > 0, false) AND coalesce(volume >= 0, false) AND coalesce(high >= low, false)"""
+
+_VALIDATE_PREDICATE = """
+    coalesce(high >= open - 0.0001 AND high >= close - 0.0001 AND high >= low - 0.0001, false)
+    AND coalesce(low <= open + 0.0001 AND low <= close + 0.0001 AND low <= high + 0.0001, false)
+    AND coalesce(abs(price - close) < 0.0001, false) AND coalesce(volume > 0, false)"""
+
+CLEAN_BARS_SQL = f"SELECT * FROM market_bars WHERE {_CLEAN_PREDICATE}"
+
+VALIDATE_BARS_SQL = f"SELECT * FROM market_bars WHERE {_VALIDATE_PREDICATE}"
+
+CLOSED_BARS_SQL = "SELECT * FROM market_bars WHERE closed"
+
+ENRICH_BARS_SQL = f"""
+SELECT *, high - low AS price_range, abs(close - open) AS body_size,
+       CASE WHEN isnan(open) OR isnan(close) THEN 'NaN'::DOUBLE ELSE high - greatest(open, close) END AS upper_shadow,
+       CASE WHEN isnan(open) OR isnan(close) THEN 'NaN'::DOUBLE ELSE least(open, close) - low END AS lower_shadow,
+       CASE WHEN isnan(open) OR isnan(close) THEN false ELSE close > open END AS is_bullish
+FROM market_bars WHERE {_CLEAN_PREDICATE} AND {_VALIDATE_PREDICATE}"""
+
+QUALITY_DROP_REPORT_SQL = """
+SELECT market, outcome, count(*) AS bars FROM (
+  SELECT market, CASE
+    WHEN NOT (symbol IS NOT NULL AND open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL
+              AND NOT isnan(high) AND low IS NOT NULL AND NOT isnan(low) AND close IS NOT NULL
+              AND NOT isnan(close)) THEN 'clean_missing'
+    WHEN NOT coalesce(price > 0, false) THEN 'clean_price'
+    WHEN NOT coalesce(volume >= 0, false) THEN 'clean_volume'
+    WHEN NOT coalesce(high >= low, false) THEN 'clean_range'
+    WHEN NOT coalesce(high >= open - 0.0001 AND high >= close - 0.0001 AND high >= low - 0.0001, false)
+      THEN 'validate_high'
+    WHEN NOT coalesce(low <= open + 0.0001 AND low <= close + 0.0001 AND low <= high + 0.0001, false)
+      THEN 'validate_low'
+    WHEN NOT coalesce(abs(price - close) < 0.0001, false) THEN 'validate_price'
+    WHEN NOT coalesce(volume > 0, false) THEN 'validate_volume'
+    ELSE 'kept' END AS outcome
+  FROM market_bars) GROUP BY market, outcome"""
+
+REPEATED_BAR_MESSAGES_SQL = """
+SELECT min(seq) AS first_seq, max(seq) AS last_seq, symbol, timestamp, count(*) AS copies,
+       min(kafka_timestamp) AS first_arrival, max(kafka_timestamp) AS last_arrival
+FROM market_bars
+GROUP BY symbol, market, timestamp, open, high, low, close, price, volume, trades, vwap, closed, interval
+HAVING count(*) >= 2"""
+
+_BAR_TIME = r"""CASE WHEN regexp_matches(timestamp,
+      '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+    THEN try_cast(timestamp AS TIMESTAMPTZ) END"""
+
+LIST_SYMBOLS_SQL = f"""
+SELECT DISTINCT symbol FROM market_bars
+WHERE {_CLEAN_PREDICATE} AND {_VALIDATE_PREDICATE} AND {_BAR_TIME} IS NOT NULL"""
+
+ANOMALY_SIGNALS_SQL = f"""
+WITH scored AS (
+  SELECT seq, symbol, {_BAR_TIME} AS time, volume, high - low AS price_range
+  FROM market_bars
+  WHERE {_CLEAN_PREDICATE} AND {_VALIDATE_PREDICATE} AND coalesce(closed, true)
+    AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
+), timed AS (SELECT * FROM scored WHERE time IS NOT NULL
+), hist AS (
+  SELECT *,
+    count(*) OVER w AS n,
+    avg(volume) OVER w AS av, avg(price_range) OVER w AS ar
+  FROM timed
+  WINDOW w AS (PARTITION BY symbol ORDER BY time, seq ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+), ratios AS (
+  SELECT *, CASE WHEN av > 0 THEN volume / av ELSE 0 END AS vr,
+            CASE WHEN ar > 0 THEN price_range / ar ELSE 0 END AS pr
+  FROM hist
+)
+SELECT seq, symbol, time,
+  CASE WHEN n < 10 THEN 'INSUFFICIENT_DATA' WHEN vr > 3.0 OR pr > 2.5 THEN 'ANOMALY' ELSE 'NORMAL' END AS direction,
+  CASE WHEN n < 10 THEN 0.0 ELSE greatest(vr, pr) END AS confidence,
+  CASE WHEN n < 10 THEN NULL WHEN vr > 3.0 AND pr > 2.5 THEN 'volume_and_price'
+       WHEN vr > 3.0 THEN 'volume' WHEN pr > 2.5 THEN 'price' END AS anomaly_type,
+  CASE WHEN n >= 10 THEN vr END AS volume_ratio,
+  CASE WHEN n >= 10 THEN pr END AS price_ratio,
+  CASE WHEN n >= 10 THEN av END AS average_volume,
+  CASE WHEN n >= 10 THEN ar END AS average_price_range,
+  CASE WHEN n < 10 THEN CAST(n + 1 AS INTEGER) END AS candles_seen
+FROM ratios"""

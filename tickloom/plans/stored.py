@@ -70,3 +70,30 @@ def signal_details_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return _signals(spark, data_dir).select(
         "time", "symbol", "market", "signal_type", "direction", "confidence", "predicted_price",
         *[flat[k].alias(k) for k in order])
+
+
+# Reference SQL (DuckDB dialect) for jobs above, over ``signal_log``; tests
+# compare the Spark jobs with them.
+
+SCAN_TABLE_SQL = "SELECT * FROM signal_log"
+
+STORED_SIGNAL_SUMMARY_SQL = """
+SELECT symbol, signal_type, direction, count(*) AS signals,
+       avg(CASE WHEN isfinite(confidence) THEN confidence END) AS mean_confidence,
+       min(time) AS first_time, max(time) AS last_time
+FROM (SELECT DISTINCT * FROM signal_log)
+GROUP BY symbol, signal_type, direction"""
+
+LATEST_SIGNAL_PER_TYPE_SQL = """
+SELECT symbol, signal_type, time, direction, confidence, predicted_price, details FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, signal_type ORDER BY time DESC,
+           direction ASC NULLS FIRST, confidence ASC NULLS FIRST, predicted_price ASC NULLS FIRST,
+           details ASC NULLS FIRST) AS rn
+  FROM signal_log) WHERE rn = 1"""
+
+RECENT_SIGNALS_ALL_SYMBOLS_SQL = """
+SELECT symbol, recency, time, signal_type, direction, confidence, predicted_price, details FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY time DESC, signal_type ASC NULLS FIRST,
+           direction ASC NULLS FIRST, confidence ASC NULLS FIRST, predicted_price ASC NULLS FIRST,
+           details ASC NULLS FIRST) AS INTEGER) AS recency
+  FROM signal_log) WHERE recency <= 20"""
