@@ -6,7 +6,7 @@ numeric text, an absent key from a key holding null, and ``T`` from ``t``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
@@ -62,3 +62,15 @@ def number_or_numeric_text(v: Column) -> Column:
 
 def is_integral_text(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*[+-]?\d+\s*$"), F.lit(False))
+
+
+def pinned(df: DataFrame, keep: list[str], derived: dict) -> DataFrame:
+    """Select ``keep`` plus ``derived`` columns, evaluated exactly once per row.
+
+    Catalyst pushes later filters through projections by substituting each
+    column with its defining expression, so a filter on a decoded field would
+    re-parse the frame's JSON once per reference.  Emitting the decoded fields
+    from a one-element ``inline`` makes them generator output, which filters
+    cannot be pushed beneath."""
+    row = F.struct(*[c.alias(name) for name, c in derived.items()])
+    return df.select(*keep, F.inline(F.array(row)))

@@ -109,9 +109,8 @@ def check_contract(envelopes: DataFrame) -> DataFrame:
 def quarantine(envelopes: DataFrame) -> DataFrame:
     """Rejected records with their reason, ready for a dead-letter table."""
     staged = _stage_fields(envelopes, CONTRACT_KEYS)
-    return (staged.withColumn("reject_reason", contract_reason(F.col("_v")))
-            .filter(F.col("reject_reason").isNotNull())
-            .select(*envelopes.columns, "reject_reason"))
+    judged = J.pinned(staged, envelopes.columns, {"reject_reason": contract_reason(F.col("_v"))})
+    return judged.filter(F.col("reject_reason").isNotNull())
 
 
 def contract_reject_counts(envelopes: DataFrame) -> DataFrame:
@@ -161,14 +160,9 @@ def conform_bars(envelopes: DataFrame) -> DataFrame:
         & F.array_min(F.array(*[ok for _, ok in feats.values()]))
         & F.coalesce(numbers["high"] >= numbers["low"], F.lit(False))
     )
-    return staged.select(
-        "topic", "partition", "offset", conforms.alias("_ok"),
-        *[c.alias(k) for k, c in strings.items()],
-        *[c.alias(k) for k, c in numbers.items()],
-        t_num.try_cast("int").alias("trades"), vwap.alias("vwap"),
-        *[c.alias(k) for k, (c, _) in feats.items()],
-        bull.alias("is_bullish"),
-    ).filter(F.col("_ok")).drop("_ok")
+    derived = {"_ok": conforms, **strings, **numbers, "trades": t_num.try_cast("int"), "vwap": vwap,
+               **{k: c for k, (c, _) in feats.items()}, "is_bullish": bull}
+    return J.pinned(staged, ["topic", "partition", "offset"], derived).filter(F.col("_ok")).drop("_ok")
 
 
 def clean_topic(market: Column) -> Column:

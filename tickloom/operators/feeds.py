@@ -28,21 +28,20 @@ def _stock_items(frames: DataFrame) -> DataFrame:
     v = F.col("_v")
     arr = F.try_variant_get(v, "$", "array<variant>")  # NULL unless the frame is an array
     items = parsed.select("frame_id", "received_at", "payload", F.posexplode(arr).alias("item_pos", "item"))
-    keys = ["T", "S", "t", "o", "h", "l", "c", "v", "n", "vw"]
+    keys = ["T", "S", "t", "n", "vw"]
     # Column names are case-insensitive, so 'T' and 't' need distinct aliases.
     alias = {k: f"_f_{k}" if k.islower() else f"_f_upper_{k.lower()}" for k in keys}
-    items = items.select("frame_id", "received_at", "payload", "item_pos",
+    items = items.select("frame_id", "received_at", "payload", "item_pos", "item",
                          *[J.field(F.col("item"), k).alias(alias[k]) for k in keys])
     fld = {k: F.col(alias[k]) for k in keys}
     n, vw = fld["n"], fld["vw"]
-    items = items.withColumns({
-        f"_p_{k}": J.number_or_numeric_text(fld[src])
-        for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"),
-                       ("n", "n"), ("vw", "vw"))
-    })
-    prices = {k: F.col(f"_p_{k}") for k in ("open", "high", "low", "close", "volume")}
-    n_num = F.col("_p_n")
-    vw_num = F.col("_p_vw")
+    # Prices are read straight from the item with a typed path lookup: numbers and
+    # numeric text become doubles, anything else NULL.  One small expression per
+    # use keeps the generated code compact when later filters are pushed down.
+    prices = {k: F.try_variant_get(F.col("item"), f"$.{src}", "double")
+              for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))}
+    n_num = J.number_or_numeric_text(n)
+    vw_num = J.number_or_numeric_text(vw)
     usable = (
         fld["S"].isNotNull() & fld["t"].isNotNull()
         & prices["open"].isNotNull() & prices["high"].isNotNull() & prices["low"].isNotNull()
@@ -50,20 +49,20 @@ def _stock_items(frames: DataFrame) -> DataFrame:
         & (n.isNull() | n_num.isNotNull())
         & (vw.isNull() | vw_num.isNotNull())
     )
-    return items.select(
-        "frame_id", "received_at", "payload", F.col("item_pos").cast("int").alias("item_pos"),
-        F.coalesce(J.is_json_string(fld["T"]) & (J.as_string(fld["T"]) == "b"), F.lit(False)).alias("is_bar"),
-        usable.alias("usable"),
-        J.as_string(fld["S"]).alias("symbol"),
-        F.lit(STOCK_SOURCE).alias("market"),
-        J.as_string(fld["t"]).alias("timestamp"),
-        prices["open"].alias("open"), prices["high"].alias("high"), prices["low"].alias("low"),
-        prices["close"].alias("close"), prices["close"].alias("price"), prices["volume"].alias("volume"),
-        F.when(n.isNull(), F.lit(0)).otherwise(n_num.try_cast("int")).alias("trades"),
-        F.when(vw.isNull(), F.lit(0.0)).otherwise(vw_num).alias("vwap"),
-        F.lit(True).alias("closed"),
-        F.lit(STOCK_INTERVAL).alias("interval"),
-    )
+    return J.pinned(items, ["frame_id", "received_at", "payload"], {
+        "item_pos": F.col("item_pos").cast("int"),
+        "is_bar": F.coalesce(J.is_json_string(fld["T"]) & (J.as_string(fld["T"]) == "b"), F.lit(False)),
+        "usable": usable,
+        "symbol": J.as_string(fld["S"]),
+        "market": F.lit(STOCK_SOURCE),
+        "timestamp": J.as_string(fld["t"]),
+        "open": prices["open"], "high": prices["high"], "low": prices["low"],
+        "close": prices["close"], "price": prices["close"], "volume": prices["volume"],
+        "trades": F.when(n.isNull(), F.lit(0)).otherwise(n_num.try_cast("int")),
+        "vwap": F.when(vw.isNull(), F.lit(0.0)).otherwise(vw_num),
+        "closed": F.lit(True),
+        "interval": F.lit(STOCK_INTERVAL),
+    })
 
 
 def normalize_stock_frames(frames: DataFrame) -> DataFrame:
@@ -91,11 +90,8 @@ def _crypto_frames(frames: DataFrame) -> DataFrame:
         J.is_json_string(F.col("_e"))
         & F.coalesce(J.as_string(F.col("_e")) == "kline", F.lit(False))
     )
-    staged = staged.withColumns({
-        f"_p_{name}": J.number_or_numeric_text(kf[src])
-        for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))
-    })
-    prices = {name: F.col(f"_p_{name}") for name in ("open", "high", "low", "close", "volume")}
+    prices = {name: F.try_variant_get(k, f"$.{src}", "double")
+              for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))}
     n_text = J.as_string(kf["n"])
     trades = F.when(
         (J.is_json_number(kf["n"]) | J.is_json_string(kf["n"])) & J.is_integral_text(n_text),
@@ -112,21 +108,20 @@ def _crypto_frames(frames: DataFrame) -> DataFrame:
         & prices["open"].isNotNull() & prices["high"].isNotNull() & prices["low"].isNotNull()
         & prices["close"].isNotNull() & prices["volume"].isNotNull()
     )
-    return staged.select(
-        "frame_id", "received_at", "payload",
-        v.isNotNull().alias("is_json"),
-        is_kline.alias("is_kline"),
-        usable.alias("usable"),
-        J.as_string(kf["s"]).alias("symbol"),
-        F.lit(CRYPTO_SOURCE).alias("market"),
-        iso_utc_text_from_millis(start_ms).alias("timestamp"),
-        prices["open"].alias("open"), prices["high"].alias("high"), prices["low"].alias("low"),
-        prices["close"].alias("close"), prices["close"].alias("price"), prices["volume"].alias("volume"),
-        trades.alias("trades"),
-        F.lit(None).cast("double").alias("vwap"),
-        closed.alias("closed"),
-        J.as_string(kf["i"]).alias("interval"),
-    )
+    return J.pinned(staged, ["frame_id", "received_at", "payload"], {
+        "is_json": v.isNotNull(),
+        "is_kline": is_kline,
+        "usable": usable,
+        "symbol": J.as_string(kf["s"]),
+        "market": F.lit(CRYPTO_SOURCE),
+        "timestamp": iso_utc_text_from_millis(start_ms),
+        "open": prices["open"], "high": prices["high"], "low": prices["low"],
+        "close": prices["close"], "price": prices["close"], "volume": prices["volume"],
+        "trades": trades,
+        "vwap": F.lit(None).cast("double"),
+        "closed": closed,
+        "interval": J.as_string(kf["i"]),
+    })
 
 
 def normalize_crypto_frames(frames: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ POS = "_pos"
 LEN = "_len"
 
 
-def time_bucket(ts: Column | str, seconds: int = 3600) -> Column:
-    """Bucket a timestamp into fixed spans (default one hour).  Bars of one symbol
-    are at most one per interval, so a span bounds a bucket by time, not volume."""
+def time_bucket(ts: Column | str, seconds: int = 86400) -> Column:
+    """Bucket a timestamp into fixed spans (default one UTC day).  A symbol has at
+    most one bar per interval and message copy, so a day holds at most 86,400
+    one-second bars of a symbol however large the table grows; the edge set of
+    ``trailing_window`` is bounded by the number of days, not by the bars."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000))
 
@@ -45,7 +47,8 @@ def trailing_window(
     """Add statistics of the previous min(size, n) rows of the same key in
     ``order`` (a total order): ``hist_n`` (how many), ``sum_<c>`` for each column
     in ``sums``, and ``lag_<c>_<k>`` (the value k rows back, NULL beyond the
-    history) for k = 1..size and each column in ``lags``.
+    history) for k = 1..size and each column in ``lags``.  A NULL in a lag
+    column is kept as a value, so ``lags`` columns should not hold NULLs.
 
     ``bucket`` must never decrease along ``order`` within a key.
 
@@ -58,20 +61,30 @@ def trailing_window(
       a window over it per key repairs those rows.  It has at most 2·size rows
       per bucket however many bars a key has.
 
-    All statistics are plain window aggregates and offsets, so they stay inside
-    generated code.
+    Lags are read from one collected frame with ``element_at``, which stays
+    inside generated code.
     """
     cols = list(df.columns)
     ordering = [F.col(c) for c in order]
     descending = [F.col(c).desc() for c in order]
 
     def stats(spec) -> dict[str, Column]:
+        # One sliding frame for every statistic: Spark evaluates aggregates that
+        # share a frame together, once per row.
         frame = spec.rowsBetween(-size, -1)
         out = {"hist_n": F.count(F.lit(1)).over(frame)}
         out.update({f"sum_{c}": F.sum(c).over(frame) for c in sums})
-        out.update({f"lag_{c}_{k}": F.lag(c, k).over(spec) for c in lags for k in range(1, size + 1)})
+        out.update({f"_hist_{c}": F.collect_list(c).over(frame) for c in lags})
         return out
 
+    def unpack(frame: DataFrame) -> DataFrame:
+        n = F.col("hist_n").cast("int")
+        lag_cols = {
+            f"lag_{c}_{k}": F.when(n >= k, F.element_at(F.col(f"_hist_{c}"), -k))
+            for c in lags for k in range(1, size + 1)
+        }
+        return frame.withColumns(lag_cols).drop(*[f"_hist_{c}" for c in lags])
+
     bucketed = df.withColumn(BUCKET, bucket)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(*ordering)
     bulk = (
@@ -93,7 +106,7 @@ def trailing_window(
     edges = heads.unionByName(tails)
     repaired = edges.withColumns(stats(Window.partitionBy(key).orderBy(*ordering))).filter(F.col(POS) <= size)
     keep = cols + list(stats(in_bucket).keys())
-    return bulk.select(*keep).unionByName(repaired.select(*keep))
+    return unpack(bulk.select(*keep).unionByName(repaired.select(*keep)))
 
 
 def running_max_before(
