@@ -52,16 +52,25 @@ def anomaly_type(volume_ratio: Column, price_ratio: Column,
     )
 
 
-def regression_sums(w: Column, lag: list[Column]) -> dict[str, Column]:
-    """Least-squares inputs for the history ``lag[0]`` (one bar back) ..
-    ``lag[w-1]`` (oldest), placed at x = 0 (oldest) .. w-1 (newest).
+def regression_inputs(w: Column, lag: list[Column]) -> tuple[dict[str, Column], list[str]]:
+    """Centred closes of the history ``lag[0]`` (one bar back) .. ``lag[w-1]``
+    (oldest): z_k = y_k - y0, with y0 the oldest close, 0 beyond the history.
 
-    Closes are centred on the oldest one (z = y - y0), so a constant history
-    sums to exactly zero and predicts exactly its value."""
+    Returns the ``reg_z_k`` column definitions and their names, to be added in a
+    projection of their own so the sums below read each once."""
     y0 = F.when(w > 0, F.element_at(F.array(*lag), w.cast("int")))
-    z = [F.coalesce(c - y0, F.lit(0.0)) for c in lag]
+    names = [f"reg_z_{k}" for k in range(1, len(lag) + 1)]
+    return {"reg_y0": y0}, names
+
+
+def centred(lag: list[Column], y0: Column) -> dict[str, Column]:
+    return {f"reg_z_{k}": F.coalesce(c - y0, F.lit(0.0)) for k, c in enumerate(lag, start=1)}
+
+
+def regression_sums(w: Column, z: list[Column]) -> dict[str, Column]:
+    """Σz, Σz² and Σx·z with x = w - k for the k-th most recent bar (x = 0 oldest).
+    A constant history sums to exactly zero and predicts exactly its value."""
     return {
-        "reg_y0": y0,
         "reg_sz": sum(z[1:], z[0]),
         "reg_szz": sum((t * t for t in z[1:]), z[0] * z[0]),
         "reg_sxz": sum(((w - k) * t for k, t in enumerate(z, start=1)), F.lit(0.0)),

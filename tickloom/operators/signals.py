@@ -63,11 +63,14 @@ def score_bars(
     once per row rather than once per use."""
     n = F.col("hist_n")
     lags = [F.col(f"lag_close_{k}") for k in range(1, size + 1)]
-    stage1 = bars_with_history.withColumns({
+    first, z_names = S.regression_inputs(n, lags)
+    stage0 = bars_with_history.withColumns(first)
+    stage0 = stage0.withColumns(S.centred(lags, F.col("reg_y0")))
+    stage1 = stage0.withColumns({
         "in_warm_up": n < warm_up,
         "average_volume": F.when(n >= warm_up, F.col("sum_volume") / n),
         "average_price_range": F.when(n >= warm_up, F.col("sum_price_range") / n),
-        **S.regression_sums(n, lags),
+        **S.regression_sums(n, [F.col(z) for z in z_names]),
     })
     predicted, r2 = S.regression(n, F.col("reg_y0"), F.col("reg_sz"), F.col("reg_szz"), F.col("reg_sxz"))
     warm = F.col("in_warm_up")
@@ -93,7 +96,8 @@ def score_bars(
         "candles_seen": F.when(warm, (n + 1).cast("int")),
         "window_size": F.when(~warm, n.cast("int")),
     })
-    drop = [f"lag_close_{k}" for k in range(1, size + 1)] + ["reg_y0", "reg_sz", "reg_szz", "reg_sxz", "_r2"]
+    drop = ([f"lag_close_{k}" for k in range(1, size + 1)] + z_names
+            + ["reg_y0", "reg_sz", "reg_szz", "reg_sxz", "_r2"])
     return stage3.drop(*drop)
 
 
