@@ -231,8 +231,13 @@ def signal_stream(scored: DataFrame, key: list[str], order: list[str]) -> DataFr
     return signals.score_bars(attach_stream_history(slim, order))
 
 
+# Files per micro-batch for the stateful signal streams: a bounded micro-batch
+# bounds the rows one symbol's state update handles at once.
+SIGNAL_FILES_PER_TRIGGER = 16
+
+
 def stream_signals(spark: SparkSession, data_dir: str, bars_path: str | None = None,
-                   out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                   out: str | None = None, max_files_per_trigger: int | None = SIGNAL_FILES_PER_TRIGGER) -> DataFrame:
     """Score bars as they arrive, keeping each symbol's last 20 bars as state.
     History follows arrival order (seq)."""
     out = out or run_dir(spark, "signal-stream")
@@ -246,7 +251,7 @@ def stream_signals(spark: SparkSession, data_dir: str, bars_path: str | None = N
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert stream: anomalous bars as they arrive, with their ratios."""
     out = run_dir(spark, "alerts")
-    bars = read_file_stream(spark, table_path(data_dir, "market_bars"))
+    bars = read_file_stream(spark, table_path(data_dir, "market_bars"), SIGNAL_FILES_PER_TRIGGER)
     wide = signal_stream(signals.scored_bars(quality.enrich_bars(bars)), ["seq"], ["seq"])
     alerts = wide.filter(F.col("anomaly_direction") == "ANOMALY").select(
         "seq", "symbol", "market", "time", "anomaly_type",
@@ -262,6 +267,8 @@ def clean_topic_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = run_dir(spark, "clean-topics-src")
     sink_clean_topics(spark, data_dir, topics_path=topics)
     out = run_dir(spark, "clean-signal-job")
+    # A file topic's files carry no order among themselves, so each writer batch
+    # is read whole and ordered inside the micro-batch by arrival.
     records = read_file_stream(spark, topics).filter(F.col("topic").isin(*CLEAN_TOPICS))
     bars = decode_clean_records(records)
     order = ["kafka_timestamp", "source_topic", "source_partition", "source_offset"]

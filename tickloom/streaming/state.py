@@ -9,10 +9,11 @@ the batch jobs turn that history into signals.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -34,26 +35,30 @@ def _history_updater(order: Sequence[str], size: int):
             seen, vols, rngs, closes = state.get
         else:
             seen, vols, rngs, closes = 0, [], [], []
-        hv, hr, hc = deque(vols, maxlen=size), deque(rngs, maxlen=size), deque(closes, maxlen=size)
         bars = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
-        count, sum_v, sum_r = [], [], []
-        lags = [[] for _ in range(size)]
-        for v, r, c in zip(bars["volume"].tolist(), bars["price_range"].tolist(), bars["close"].tolist()):
-            count.append(len(hc))
-            sum_v.append(sum(hv) if hv else None)
-            sum_r.append(sum(hr) if hr else None)
-            newest_first = list(reversed(hc))
-            for k in range(size):
-                lags[k].append(newest_first[k] if k < len(newest_first) else None)
-            hv.append(v)
-            hr.append(r)
-            hc.append(c)
-        bars["hist_n"] = count
-        bars["sum_volume"] = pd.Series(sum_v, index=bars.index, dtype="float64")
-        bars["sum_price_range"] = pd.Series(sum_r, index=bars.index, dtype="float64")
-        for k in range(size):
-            bars[f"lag_close_{k + 1}"] = pd.Series(lags[k], index=bars.index, dtype="float64")
-        state.update((seen + len(bars), list(hv), list(hr), list(hc)))
+        held = len(closes)
+        pad = np.full(size, np.nan)
+
+        def windows(history, current):
+            # Row i of the result holds the ``size`` values before bar i, oldest
+            # first, NaN where the symbol had fewer bars.
+            series = np.concatenate([pad, np.asarray(history, dtype="float64"), current])
+            return sliding_window_view(series, size)[held: held + len(current)]
+
+        v = windows(vols, bars["volume"].to_numpy(dtype="float64"))
+        r = windows(rngs, bars["price_range"].to_numpy(dtype="float64"))
+        c = windows(closes, bars["close"].to_numpy(dtype="float64"))
+        count = np.minimum(held + np.arange(len(bars)), size)
+        bars["hist_n"] = count.astype("int64")
+        bars["sum_volume"] = np.where(count > 0, np.nansum(v, axis=1), np.nan)
+        bars["sum_price_range"] = np.where(count > 0, np.nansum(r, axis=1), np.nan)
+        for k in range(1, size + 1):
+            bars[f"lag_close_{k}"] = c[:, size - k]
+        tail = slice(-size, None)
+        all_v = np.concatenate([np.asarray(vols, dtype="float64"), bars["volume"].to_numpy(dtype="float64")])
+        all_r = np.concatenate([np.asarray(rngs, dtype="float64"), bars["price_range"].to_numpy(dtype="float64")])
+        all_c = np.concatenate([np.asarray(closes, dtype="float64"), bars["close"].to_numpy(dtype="float64")])
+        state.update((seen + len(bars), all_v[tail].tolist(), all_r[tail].tolist(), all_c[tail].tolist()))
         yield bars
 
     return update
