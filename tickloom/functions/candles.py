@@ -28,11 +28,18 @@ def feature_columns() -> dict[str, Column]:
     top = _null_safe_max(o, c)
     bottom = _null_safe_min(o, c)
     either_nan = F.isnan(o) | F.isnan(c)
+    null_d = F.lit(None).cast("double")
+
+    def shadow(edge: Column, value: Column) -> Column:
+        # NULL beats NaN: any missing operand leaves the feature missing.
+        missing = o.isNull() | c.isNull() | edge.isNull()
+        return F.when(missing, null_d).when(either_nan, F.lit(float("nan"))).otherwise(value)
+
     return {
         "price_range": h - l,
         "body_size": F.abs(c - o),
-        "upper_shadow": F.when(either_nan, F.lit(float("nan"))).otherwise(h - top),
-        "lower_shadow": F.when(either_nan, F.lit(float("nan"))).otherwise(bottom - l),
+        "upper_shadow": shadow(h, h - top),
+        "lower_shadow": shadow(l, bottom - l),
         "is_bullish": F.when(either_nan & o.isNotNull() & c.isNotNull(), F.lit(False)).otherwise(c > o),
     }
 

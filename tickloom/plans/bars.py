@@ -347,3 +347,85 @@ SELECT seq, symbol, time,
   CASE WHEN n >= 10 THEN ar END AS average_price_range,
   CASE WHEN n < 10 THEN CAST(n + 1 AS INTEGER) END AS candles_seen
 FROM ratios"""
+
+CANDLE_FEATURES_SQL = """
+SELECT *, high - low AS price_range, abs(close - open) AS body_size,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL
+            WHEN isnan(open) OR isnan(close) THEN 'NaN'::DOUBLE ELSE high - greatest(open, close) END AS upper_shadow,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL
+            WHEN isnan(open) OR isnan(close) THEN 'NaN'::DOUBLE ELSE least(open, close) - low END AS lower_shadow,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL
+            WHEN isnan(open) OR isnan(close) THEN false ELSE close > open END AS is_bullish
+FROM market_bars"""
+
+_ENRICHED = f"""(SELECT *, high - low AS price_range, abs(close - open) AS body_size,
+       high - greatest(open, close) AS upper_shadow, least(open, close) - low AS lower_shadow,
+       close > open AS is_bullish, {_BAR_TIME} AS time
+   FROM market_bars WHERE {_CLEAN_PREDICATE} AND {_VALIDATE_PREDICATE})"""
+
+BAR_TABLE_ROWS_SQL = f"""
+SELECT seq, time, symbol, market, open, high, low, close, price, volume, trades, vwap,
+       price_range, body_size, upper_shadow, lower_shadow, is_bullish, interval
+FROM {_ENRICHED}"""
+
+TREND_SIGNALS_SQL = f"""
+WITH scored AS (
+  SELECT * FROM {_ENRICHED}
+  WHERE time IS NOT NULL AND coalesce(closed, true)
+    AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
+), r AS (SELECT *, CASE WHEN price_range = 0 THEN 0.0 ELSE body_size / price_range END AS ratio FROM scored)
+SELECT seq, symbol, time,
+  CASE WHEN price_range = 0 THEN 'NEUTRAL'
+       WHEN ratio > 0.7 THEN 'STRONG_' || CASE WHEN is_bullish THEN 'BULLISH' ELSE 'BEARISH' END
+       WHEN ratio > 0.4 THEN 'WEAK_' || CASE WHEN is_bullish THEN 'BULLISH' ELSE 'BEARISH' END
+       ELSE 'NEUTRAL' END AS direction,
+  ratio AS confidence, ratio AS body_ratio, upper_shadow, lower_shadow
+FROM r"""
+
+LATEST_CLOSE_CHANGE_SQL = f"""
+SELECT symbol, time AS last_time, close AS last_close, close - prev AS change FROM (
+  SELECT symbol, time, close,
+         lag(close) OVER (PARTITION BY symbol ORDER BY time, seq) AS prev,
+         row_number() OVER (PARTITION BY symbol ORDER BY time DESC, seq DESC) AS rn
+  FROM {_ENRICHED} WHERE time IS NOT NULL) WHERE rn = 1"""
+
+RECENT_BARS_ALL_SYMBOLS_SQL = f"""
+SELECT symbol, seq, recency, time, open, high, low, close, volume FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY time DESC, seq DESC) AS INTEGER) AS recency
+  FROM {_ENRICHED} WHERE time IS NOT NULL) WHERE recency <= 60"""
+
+ANOMALOUS_BARS_SQL = f"""
+SELECT a.seq, a.symbol, b.market, a.time, b.close, b.volume, b.high - b.low AS price_range,
+       a.anomaly_type, a.volume_ratio, a.price_ratio, a.confidence
+FROM ({ANOMALY_SIGNALS_SQL}) a JOIN market_bars b USING (seq)
+WHERE a.direction = 'ANOMALY'"""
+
+ANOMALY_SUMMARY_BY_SYMBOL_SQL = f"""
+SELECT symbol, count(*) AS scored, count(*) FILTER (WHERE direction <> 'INSUFFICIENT_DATA') AS warm,
+  count(*) FILTER (WHERE direction = 'ANOMALY' AND anomaly_type = 'volume') AS volume_only,
+  count(*) FILTER (WHERE direction = 'ANOMALY' AND anomaly_type = 'price') AS price_only,
+  count(*) FILTER (WHERE direction = 'ANOMALY' AND anomaly_type = 'volume_and_price') AS "both",
+  CASE WHEN count(*) FILTER (WHERE direction <> 'INSUFFICIENT_DATA') > 0
+       THEN (count(*) FILTER (WHERE direction = 'ANOMALY'))::DOUBLE
+            / count(*) FILTER (WHERE direction <> 'INSUFFICIENT_DATA') END AS anomaly_share,
+  max(confidence) FILTER (WHERE direction <> 'INSUFFICIENT_DATA') AS max_confidence,
+  max(time) FILTER (WHERE direction = 'ANOMALY') AS last_anomaly
+FROM ({ANOMALY_SIGNALS_SQL}) GROUP BY symbol"""
+
+OUT_OF_ORDER_BARS_SQL = f"""
+WITH scored AS (
+  SELECT * FROM {_ENRICHED}
+  WHERE time IS NOT NULL AND coalesce(closed, true)
+    AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
+), m AS (
+  SELECT seq, symbol, time, kafka_timestamp,
+         max(time) OVER (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS newest_before
+  FROM scored)
+SELECT seq, symbol, time, kafka_timestamp, newest_before,
+       (epoch_us(kafka_timestamp) - epoch_us(time)) / 1e6 AS delay_seconds
+FROM m WHERE newest_before > time"""
+
+WATCHLIST_BARS_SQL = """
+SELECT * FROM market_bars
+WHERE symbol IN (SELECT upper(symbol) FROM watchlist WHERE list_name = 'core')"""

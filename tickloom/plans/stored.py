@@ -97,3 +97,10 @@ SELECT symbol, recency, time, signal_type, direction, confidence, predicted_pric
            direction ASC NULLS FIRST, confidence ASC NULLS FIRST, predicted_price ASC NULLS FIRST,
            details ASC NULLS FIRST) AS INTEGER) AS recency
   FROM signal_log) WHERE recency <= 20"""
+
+RECENT_SIGNALS_SQL = """
+SELECT recency, time, signal_type, direction, confidence, predicted_price, details FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY time DESC, signal_type ASC NULLS FIRST,
+           direction ASC NULLS FIRST, confidence ASC NULLS FIRST, predicted_price ASC NULLS FIRST,
+           details ASC NULLS FIRST) AS INTEGER) AS recency
+  FROM signal_log WHERE symbol = (SELECT min(symbol) FROM signal_log)) WHERE recency <= 20"""
