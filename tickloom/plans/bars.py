@@ -350,9 +350,9 @@ FROM ratios"""
 
 CANDLE_FEATURES_SQL = """
 SELECT *, high - low AS price_range, abs(close - open) AS body_size,
-       CASE WHEN open IS NULL OR close IS NULL THEN NULL
+       CASE WHEN open IS NULL OR close IS NULL OR high IS NULL THEN NULL
             WHEN isnan(open) OR isnan(close) THEN 'NaN'::DOUBLE ELSE high - greatest(open, close) END AS upper_shadow,
-       CASE WHEN open IS NULL OR close IS NULL THEN NULL
+       CASE WHEN open IS NULL OR close IS NULL OR low IS NULL THEN NULL
             WHEN isnan(open) OR isnan(close) THEN 'NaN'::DOUBLE ELSE least(open, close) - low END AS lower_shadow,
        CASE WHEN open IS NULL OR close IS NULL THEN NULL
             WHEN isnan(open) OR isnan(close) THEN false ELSE close > open END AS is_bullish
