@@ -97,3 +97,11 @@ def test_watchlist_and_market_hours(spark):
     kept = sorted(r.seq for r in feeds.market_hours(bars).collect())
     assert kept == [1, 2]
     assert sorted(r.seq for r in feeds.market_hours(bars, zone="America/New_York").collect()) == [1, 2]
+
+
+def test_boolean_price_is_not_a_number(spark):
+    # A made-up frame whose open is a JSON boolean.
+    frames = spark.createDataFrame(
+        [(1, T0, '[{"T":"b","S":"AAA","t":"2026-07-02T14:00:00Z","o":true,"h":1,"l":1,"c":1,"v":1}]')],
+        "frame_id long, received_at timestamp, payload string")
+    assert feeds.normalize_stock_frames(frames).count() == 0

@@ -72,5 +72,6 @@ def pinned(df: DataFrame, keep: list[str], derived: dict) -> DataFrame:
     re-parse the frame's JSON once per reference.  Emitting the decoded fields
     from a one-element ``inline`` makes them generator output, which filters
     cannot be pushed beneath."""
-    row = F.struct(*[c.alias(name) for name, c in derived.items()])
-    return df.select(*keep, F.inline(F.array(row)))
+    computed = df.select(*keep, *[c.alias(name) for name, c in derived.items()])
+    row = F.struct(*[F.col(name) for name in derived])
+    return computed.select(*keep, F.inline(F.array(row)))

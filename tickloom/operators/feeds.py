@@ -21,25 +21,27 @@ CRYPTO_SOURCE = "crypto"
 STOCK_INTERVAL = "1Min"
 
 
-def _stock_items(frames: DataFrame) -> DataFrame:
+def _stock_items(frames: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Every element of every stock frame that is a JSON array, with its
-    position and the decoded bar fields (NULL where a field is unusable)."""
-    parsed = frames.select("frame_id", "received_at", "payload", J.parse_variant(F.col("payload")).alias("_v"))
+    position and the decoded bar fields (NULL where a field is unusable).
+    The frame text is carried to every item only when ``keep_payload``."""
+    carried = ["frame_id", "received_at"] + (["payload"] if keep_payload else [])
+    parsed = frames.select(*carried, J.parse_variant(F.col("payload")).alias("_v"))
     v = F.col("_v")
     arr = F.try_variant_get(v, "$", "array<variant>")  # NULL unless the frame is an array
-    items = parsed.select("frame_id", "received_at", "payload", F.posexplode(arr).alias("item_pos", "item"))
+    items = parsed.select(*carried, F.posexplode(arr).alias("item_pos", "item"))
     keys = ["T", "S", "t", "n", "vw"]
     # Column names are case-insensitive, so 'T' and 't' need distinct aliases.
     alias = {k: f"_f_{k}" if k.islower() else f"_f_upper_{k.lower()}" for k in keys}
-    items = items.select("frame_id", "received_at", "payload", "item_pos", "item",
+    items = items.select(*carried, "item_pos", "item",
                          *[J.field(F.col("item"), k).alias(alias[k]) for k in keys])
     fld = {k: F.col(alias[k]) for k in keys}
     n, vw = fld["n"], fld["vw"]
-    # Prices are read straight from the item with a typed path lookup: numbers and
-    # numeric text become doubles, anything else NULL.  One small expression per
-    # use keeps the generated code compact when later filters are pushed down.
-    prices = {k: F.try_variant_get(F.col("item"), f"$.{src}", "double")
-              for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))}
+    # Numbers and numeric text become doubles, anything else NULL.
+    items = items.withColumns({
+        f"_p_{k}": J.number_or_numeric_text(J.field(F.col("item"), src))
+        for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))})
+    prices = {k: F.col(f"_p_{k}") for k in ("open", "high", "low", "close", "volume")}
     n_num = J.number_or_numeric_text(n)
     vw_num = J.number_or_numeric_text(vw)
     usable = (
@@ -49,7 +51,7 @@ def _stock_items(frames: DataFrame) -> DataFrame:
         & (n.isNull() | n_num.isNotNull())
         & (vw.isNull() | vw_num.isNotNull())
     )
-    return J.pinned(items, ["frame_id", "received_at", "payload"], {
+    return J.pinned(items, carried, {
         "item_pos": F.col("item_pos").cast("int"),
         "is_bar": F.coalesce(J.is_json_string(fld["T"]) & (J.as_string(fld["T"]) == "b"), F.lit(False)),
         "usable": usable,
@@ -90,8 +92,10 @@ def _crypto_frames(frames: DataFrame) -> DataFrame:
         J.is_json_string(F.col("_e"))
         & F.coalesce(J.as_string(F.col("_e")) == "kline", F.lit(False))
     )
-    prices = {name: F.try_variant_get(k, f"$.{src}", "double")
-              for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))}
+    staged = staged.withColumns({
+        f"_p_{name}": J.number_or_numeric_text(kf[src])
+        for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))})
+    prices = {name: F.col(f"_p_{name}") for name in ("open", "high", "low", "close", "volume")}
     n_text = J.as_string(kf["n"])
     trades = F.when(
         (J.is_json_number(kf["n"]) | J.is_json_string(kf["n"])) & J.is_integral_text(n_text),
@@ -146,7 +150,7 @@ def frame_rejects(stock_frames: DataFrame, crypto_frames: DataFrame) -> DataFram
         F.lit(STOCK_SOURCE).alias("source"), "frame_id",
         F.lit(None).cast("int").alias("item_pos"), F.lit("not_array").alias("reason"), "payload",
     )
-    bad_items = _stock_items(stock_frames).filter(F.col("is_bar") & ~F.col("usable")).select(
+    bad_items = _stock_items(stock_frames, keep_payload=True).filter(F.col("is_bar") & ~F.col("usable")).select(
         F.lit(STOCK_SOURCE).alias("source"), "frame_id", "item_pos",
         F.lit("bad_item").alias("reason"), "payload",
     )
