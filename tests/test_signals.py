@@ -148,3 +148,19 @@ def test_scored_bars_skip_forming_unparsable_and_non_finite(spark):
     df = df.withColumn("closed", F.when(F.col("seq") == 6, F.lit(None)).otherwise(F.col("closed")))
     kept = {r.seq for r in signals.scored_bars(quality.enrich_bars(df)).collect()}
     assert kept == {1, 6}
+
+
+def test_prediction_error_summary_matches_brute_force(spark, small_dir):
+    from tickloom.plans import bars
+
+    got = {r.symbol: r for r in bars.prediction_error_summary(spark, small_dir).collect()}
+    preds = bars.price_predictions(spark, small_dir).filter("window_size IS NOT NULL").toPandas()
+    closes = bars.trend_signals(spark, small_dir).select("seq").join(
+        bars.enrich_bars(spark, small_dir).select("seq", "close"), "seq").toPandas()
+    merged = preds.merge(closes, on="seq")
+    for sym, g in merged.groupby("symbol"):
+        r = got[sym]
+        assert r.estimates == len(g)
+        assert math.isclose(r.mean_abs_error, g.price_delta.abs().mean(), rel_tol=1e-9)
+        assert math.isclose(r.mean_abs_relative_error, (g.price_delta.abs() / g.close).mean(), rel_tol=1e-9)
+        assert math.isclose(r.up_share, (g.direction == "UP").mean(), rel_tol=1e-9)

@@ -206,6 +206,23 @@ def history_state_snapshot(spark: SparkSession, data_dir: str, size: int = 20) -
     )
 
 
+def prediction_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rolling regression tracks each symbol's closes: per symbol,
+    past warm-up, the number of estimates, mean absolute and mean absolute
+    relative error of the estimate against the bar's close, mean R² confidence
+    and the share of bars whose close sat below the line (UP).  One map-side
+    aggregate over the scored bars."""
+    wide = _wide(spark, data_dir).filter(~F.col("in_warm_up"))
+    err = F.abs(F.col("price_delta"))
+    return wide.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("estimates"),
+        F.avg(err).alias("mean_abs_error"),
+        F.avg(err / F.col("close")).alias("mean_abs_relative_error"),
+        F.avg("prediction_confidence").alias("mean_confidence"),
+        F.avg(F.when(F.col("prediction_direction") == "UP", 1.0).otherwise(0.0)).alias("up_share"),
+    )
+
+
 def watchlist_signals(spark: SparkSession, data_dir: str, list_name: str = "core") -> DataFrame:
     """Signals of one watchlist's symbols.  The list restricts bars before
     scoring: history is per symbol, so the values are unchanged."""
