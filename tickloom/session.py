@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; the cluster operator sets it to a
-    location every executor can reach.  Jobs never fall back to a local
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder when
+    it was set at run time); the cluster operator sets it to a location every
+    executor can reach.  Jobs never fall back to a local
     temporary folder, which would not survive the loss of a machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
