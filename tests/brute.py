@@ -1,130 +1,200 @@
-"""Plain-Python readings of the feed, contract and conformance rules, one
-record at a time, used as brute-force references for the Spark jobs."""
+"""Plain-Python readings of the feed, decoding, contract and conformance rules,
+one record at a time, used as brute-force references for the Spark jobs."""
 
 import datetime as dt
 import json
 
-def _num(x):
-    if isinstance(x, bool): return None
-    if isinstance(x, (int, float)): return float(x)
+RAW_FIELDS = ["symbol", "market", "timestamp", "open", "high", "low", "close", "price", "volume",
+              "trades", "vwap", "closed", "interval"]
+CONTRACT_KEYS = ["symbol", "market", "timestamp", "open", "high", "low", "close", "price", "volume", "interval"]
+PRICES = ["open", "high", "low", "close", "price", "volume"]
+
+
+def _is_number(x):
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
+def number_or_text(x):
+    """A JSON number, or text holding a number, as a float; else None."""
+    if _is_number(x):
+        return float(x)
     if isinstance(x, str):
-        try: return float(x)
-        except ValueError: return None
+        try:
+            return float(x)
+        except ValueError:
+            return None
     return None
 
+
+def _loads(text):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
 def stock_rows(frame_id, payload):
-    try: arr = json.loads(payload)
-    except Exception: return []
-    if not isinstance(arr, list): return []
+    arr = _loads(payload)
+    if not isinstance(arr, list):
+        return []
     out = []
-    for pos, it in enumerate(arr):
-        if not isinstance(it, dict) or it.get('T') != 'b': continue
-        if 'S' not in it or 't' not in it: continue
-        p = {k: _num(it.get(k)) if k in it else None for k in 'ohlcv'}
-        if any(v is None for v in p.values()): continue
-        if 'n' in it:
-            n = _num(it['n'])
-            if n is None: continue
+    for pos, item in enumerate(arr):
+        if not isinstance(item, dict) or item.get("T") != "b":
+            continue
+        if "S" not in item or "t" not in item:
+            continue
+        p = {k: number_or_text(item[k]) if k in item else None for k in "ohlcv"}
+        if any(v is None for v in p.values()):
+            continue
+        trades, vwap = 0, 0.0
+        if "n" in item:
+            n = number_or_text(item["n"])
+            if n is None:
+                continue
             trades = int(n)
-        else: trades = 0
-        if 'vw' in it:
-            vw = _num(it['vw'])
-            if vw is None: continue
-        else: vw = 0.0
-        S = it['S']; t = it['t']
-        sym = None if S is None else (S if isinstance(S, str) else json.dumps(S))
-        ts = None if t is None else (t if isinstance(t, str) else json.dumps(t))
-        out.append((frame_id, pos, sym, 'stock', ts, p['o'], p['h'], p['l'], p['c'], p['c'], p['v'], trades, vw, True, '1Min'))
+        if "vw" in item:
+            vwap = number_or_text(item["vw"])
+            if vwap is None:
+                continue
+        sym, ts = item["S"], item["t"]
+        sym = None if sym is None else (sym if isinstance(sym, str) else json.dumps(sym))
+        ts = None if ts is None else (ts if isinstance(ts, str) else json.dumps(ts))
+        out.append((frame_id, pos, sym, "stock", ts, p["o"], p["h"], p["l"], p["c"], p["c"], p["v"],
+                    trades, vwap, True, "1Min"))
     return out
 
-def iso(ms):
-    d = dt.datetime(1970,1,1) + dt.timedelta(milliseconds=ms)
-    s = d.strftime('%Y-%m-%dT%H:%M:%S')
-    if ms % 1000: s += '.%06d' % ((ms % 1000) * 1000)
-    return s + '+00:00'
+
+def _iso(ms):
+    moment = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+    text = moment.strftime("%Y-%m-%dT%H:%M:%S")
+    if ms % 1000:
+        text += ".%06d" % ((ms % 1000) * 1000)
+    return text + "+00:00"
+
 
 def crypto_row(frame_id, payload):
-    try: v = json.loads(payload)
-    except Exception: return None, 'bad_json'
-    if not isinstance(v, dict) or not isinstance(v.get('data'), dict) or v['data'].get('e') != 'kline':
-        return None, 'not_kline'
-    k = v['data'].get('k')
-    if not isinstance(k, dict) or any(key not in k for key in 'stiohlcvnx'): return None, 'bad_item'
-    t = k['t']
-    if isinstance(t, bool) or not isinstance(t, (int, float)): return None, 'bad_item'
-    p = {key: _num(k[key]) for key in 'ohlcv'}
-    if any(x is None for x in p.values()): return None, 'bad_item'
-    n = k['n']
-    if isinstance(n, bool) or n is None: return None, 'bad_item'
-    if isinstance(n, float) and n != int(n): return None, 'bad_item'
+    """(row, None) for a usable kline frame, else (None, reject reason)."""
+    v = _loads(payload)
+    if v is None:
+        return None, "bad_json"
+    if not isinstance(v, dict) or not isinstance(v.get("data"), dict) or v["data"].get("e") != "kline":
+        return None, "not_kline"
+    k = v["data"].get("k")
+    if not isinstance(k, dict) or any(key not in k for key in "stiohlcvnx"):
+        return None, "bad_item"
+    if not _is_number(k["t"]):
+        return None, "bad_item"
+    p = {key: number_or_text(k[key]) for key in "ohlcv"}
+    if any(x is None for x in p.values()):
+        return None, "bad_item"
+    n = k["n"]
     if isinstance(n, str):
-        try: n = int(n)
-        except ValueError: return None, 'bad_item'
-    x = k['x']
-    if not isinstance(x, bool): return None, 'bad_item'
-    s = k['s']; i = k['i']
-    return (frame_id, None if s is None else str(s), 'crypto', iso(int(t)), p['o'], p['h'], p['l'], p['c'], p['c'], p['v'], int(n), None, x, i), None
-
-KEYS = ["symbol", "market", "timestamp", "open", "high", "low", "close", "price", "volume", "interval"]
+        try:
+            n = int(n)
+        except ValueError:
+            return None, "bad_item"
+    if not _is_number(n) or n != int(n):
+        return None, "bad_item"
+    if not isinstance(k["x"], bool):
+        return None, "bad_item"
+    symbol = None if k["s"] is None else str(k["s"])
+    row = (frame_id, symbol, "crypto", _iso(int(k["t"])), p["o"], p["h"], p["l"], p["c"], p["c"], p["v"],
+           int(n), None, k["x"], k["i"])
+    return row, None
+
+
 def contract(value):
-    try: v = json.loads(value)
-    except Exception: return 'not_object'
-    if not isinstance(v, dict): return 'not_object'
-    for k in KEYS:
-        if k not in v: return f'missing:{k}'
-    for k in ["open", "high", "low", "close", "price", "volume"]:
-        x = v[k]
-        if isinstance(x, bool) or not isinstance(x, (int, float)): return f'type:{k}'
-    for k in ["symbol", "timestamp"]:
-        if not isinstance(v[k], str) or not v[k]: return f'type:{k}'
-    if v['high'] < v['low']: return 'high_below_low'
-    if v['high'] < v['open'] or v['high'] < v['close']: return 'high_below_open_close'
-    if v['low'] > v['open'] or v['low'] > v['close']: return 'low_above_open_close'
-    if v['volume'] < 0: return 'negative_volume'
-    if v['price'] <= 0: return 'price_not_positive'
+    """The first bar-contract rule a record breaks, or None."""
+    v = _loads(value)
+    if not isinstance(v, dict):
+        return "not_object"
+    for key in CONTRACT_KEYS:
+        if key not in v:
+            return f"missing:{key}"
+    for key in PRICES:
+        if not _is_number(v[key]):
+            return f"type:{key}"
+    for key in ["symbol", "timestamp"]:
+        if not isinstance(v[key], str) or not v[key]:
+            return f"type:{key}"
+    if v["high"] < v["low"]:
+        return "high_below_low"
+    if v["high"] < v["open"] or v["high"] < v["close"]:
+        return "high_below_open_close"
+    if v["low"] > v["open"] or v["low"] > v["close"]:
+        return "low_above_open_close"
+    if v["volume"] < 0:
+        return "negative_volume"
+    if v["price"] <= 0:
+        return "price_not_positive"
     return None
 
-def _strict_num(x):
-    if isinstance(x, bool): return None
-    if isinstance(x, (int, float)): return float(x)
-    if isinstance(x, str):
-        try: return float(x)
-        except ValueError: return None
-    return None
 
 def conform(value):
-    try: v = json.loads(value)
-    except Exception: return None
-    if not isinstance(v, dict): return None
+    """The typed record of a conforming value, else None."""
+    v = _loads(value)
+    if not isinstance(v, dict):
+        return None
     out = {}
-    for k in ["symbol", "market", "timestamp"]:
-        if not isinstance(v.get(k), str): return None
-        out[k] = v[k]
-    for k in ["open", "high", "low", "close", "price", "volume"]:
-        x = _strict_num(v.get(k))
-        if x is None: return None
-        out[k] = x
+    for key in ["symbol", "market", "timestamp"]:
+        if not isinstance(v.get(key), str):
+            return None
+        out[key] = v[key]
+    for key in PRICES:
+        x = number_or_text(v.get(key))
+        if x is None:
+            return None
+        out[key] = x
     t = v.get("trades")
-    if t is None: out["trades"] = None
-    elif isinstance(t, bool): return None
-    elif isinstance(t, int): out["trades"] = t
-    elif isinstance(t, float):
-        if t != int(t): return None
-        out["trades"] = int(t)
+    if t is None:
+        out["trades"] = None
     elif isinstance(t, str):
-        try: out["trades"] = int(t.strip())
-        except ValueError: return None
-    else: return None
-    for k in ["vwap", "price_range", "body_size", "upper_shadow", "lower_shadow"]:
-        x = v.get(k)
-        if x is None: out[k] = None
-        else:
-            y = _strict_num(x)
-            if y is None: return None
-            out[k] = y
+        try:
+            out["trades"] = int(t.strip())
+        except ValueError:
+            return None
+    elif _is_number(t) and t == int(t):
+        out["trades"] = int(t)
+    else:
+        return None
+    for key in ["vwap", "price_range", "body_size", "upper_shadow", "lower_shadow"]:
+        x = v.get(key)
+        out[key] = None if x is None else number_or_text(x)
+        if x is not None and out[key] is None:
+            return None
     b = v.get("is_bullish")
-    if b is None: out["is_bullish"] = None
-    elif isinstance(b, bool): out["is_bullish"] = b
-    else: return None
-    if not out["high"] >= out["low"]: return None
+    if b is not None and not isinstance(b, bool):
+        return None
+    out["is_bullish"] = b
+    if not out["high"] >= out["low"]:
+        return None
     return out
+
+
+def parse(value):
+    """The thirteen raw fields decoded from a record, or None when dropped."""
+    v = _loads(value)
+    if not isinstance(v, dict):
+        return None
+    out = []
+    for key in RAW_FIELDS:
+        x = v.get(key)
+        if key in ("symbol", "market", "timestamp", "interval"):
+            if x is None or isinstance(x, (dict, list)):
+                y = None
+            elif isinstance(x, str):
+                y = x
+            elif isinstance(x, bool):
+                y = "true" if x else "false"
+            elif isinstance(x, float) and x != x:
+                y = "NaN"
+            else:
+                y = json.dumps(x)
+        elif key == "trades":
+            y = x if isinstance(x, int) and not isinstance(x, bool) else None
+        elif key == "closed":
+            y = x if isinstance(x, bool) else None
+        else:
+            y = float(x) if _is_number(x) else None
+        out.append(y)
+    return out if out[0] is not None else None

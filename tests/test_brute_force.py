@@ -58,3 +58,14 @@ def test_contract_and_conformance(spark, duck, small_dir):
     got_rows = {(r.topic, r.partition, r.offset): _norm(tuple(r)[3:])
                 for r in envelopes.conform_bars(spark, small_dir).collect()}
     assert got_rows == want_rows
+
+
+def test_parse_bars(spark, duck, small_dir):
+    records = _read(duck, small_dir, "feed_envelopes", 'topic, "partition", "offset", decode(value)')
+    want = {}
+    for t, p, o, v in records:
+        row = brute.parse(v)
+        if row is not None:
+            want[(t, p, o)] = _norm(tuple(row))
+    got = {(r.topic, r.partition, r.offset): _norm(tuple(r)[4:]) for r in envelopes.parse_bars(spark, small_dir).collect()}
+    assert got == want
