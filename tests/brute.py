@@ -4,6 +4,8 @@ one record at a time, used as brute-force references for the Spark jobs."""
 import datetime as dt
 import json
 
+import numpy as np
+
 RAW_FIELDS = ["symbol", "market", "timestamp", "open", "high", "low", "close", "price", "volume",
               "trades", "vwap", "closed", "interval"]
 CONTRACT_KEYS = ["symbol", "market", "timestamp", "open", "high", "low", "close", "price", "volume", "interval"]
@@ -198,3 +200,31 @@ def parse(value):
             y = float(x) if _is_number(x) else None
         out.append(y)
     return out if out[0] is not None else None
+
+
+def signals_by_history(bars, key_cols, order_cols, size=20, warm_up=10):
+    """Signals per bar from a pandas frame of scored bars with features, history
+    in ``order_cols`` per symbol: {(key..., signal_type): (direction, confidence)}."""
+    out = {}
+    for _, g in bars.sort_values(order_cols, kind="mergesort").groupby("symbol", sort=False):
+        vol, rng, close = g.volume.to_numpy(), g.price_range.to_numpy(), g.close.to_numpy()
+        keys = list(g[key_cols].itertuples(index=False, name=None))
+        for i, key in enumerate(keys):
+            body, width, bull = g.body_size.iloc[i], g.price_range.iloc[i], g.is_bullish.iloc[i]
+            ratio = 0.0 if width == 0 else body / width
+            side = "BULLISH" if bull else "BEARISH"
+            trend = "NEUTRAL" if width == 0 else (
+                f"STRONG_{side}" if ratio > 0.7 else f"WEAK_{side}" if ratio > 0.4 else "NEUTRAL")
+            out[key + ("trend",)] = (trend, ratio)
+            w = min(size, i)
+            if i < warm_up:
+                continue
+            av, ar = vol[i - w:i].mean(), rng[i - w:i].mean()
+            vr = vol[i] / av if av > 0 else 0.0
+            pr = rng[i] / ar if ar > 0 else 0.0
+            out[key + ("anomaly",)] = ("ANOMALY" if vr > 3.0 or pr > 2.5 else "NORMAL", max(vr, pr))
+            y = close[i - w:i]
+            slope, icept = np.polyfit(np.arange(w), y, 1)
+            predicted = icept + slope * w
+            out[key + ("prediction",)] = ("UP" if predicted > close[i] else "DOWN", predicted - close[i])
+    return out

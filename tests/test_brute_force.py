@@ -69,3 +69,38 @@ def test_parse_bars(spark, duck, small_dir):
             want[(t, p, o)] = _norm(tuple(row))
     got = {(r.topic, r.partition, r.offset): _norm(tuple(r)[4:]) for r in envelopes.parse_bars(spark, small_dir).collect()}
     assert got == want
+
+
+def _compare_signals(got_rows, want, key_cols):
+    assert len(got_rows) == len(want)
+    for r in got_rows:
+        key = tuple(r[c] for c in key_cols) + (r.signal_type,)
+        direction, value = want[key]
+        if r.signal_type == "prediction":
+            # Near-ties may go either way; away from them the direction must agree.
+            if abs(value) > 1e-9 * abs(r.predicted_price):
+                assert r.direction == direction, key
+        else:
+            assert r.direction == direction, key
+            assert math.isclose(r.confidence, value, rel_tol=1e-9, abs_tol=1e-12), key
+
+
+def test_frames_to_signals_history_order(spark, small_dir):
+    from tickloom.operators import quality, signals
+
+    merged = feeds.feeds.closed_bars(feeds._merged(spark, small_dir))
+    scored = signals.scored_bars(quality.enrich_bars(merged)).toPandas()
+    key = ["source", "frame_id", "item_pos"]
+    want = brute.signals_by_history(scored, key, ["time", "received_at", "source", "frame_id", "item_pos"])
+    _compare_signals(feeds.frames_to_signals(spark, small_dir).collect(), want, key)
+
+
+def test_envelopes_to_signals_history_order(spark, small_dir):
+    from tickloom.operators import signals
+
+    enriched = envelopes.enriched_envelopes(spark, small_dir).filter("market IN ('stock', 'crypto')")
+    scored = signals.scored_bars(enriched).toPandas().rename(
+        columns={"topic": "source_topic", "partition": "source_partition", "offset": "source_offset"})
+    key = ["source_topic", "source_partition", "source_offset"]
+    want = brute.signals_by_history(scored, key, ["time", "kafka_timestamp"] + key)
+    _compare_signals(envelopes.envelopes_to_signals(spark, small_dir).collect(), want, key)
