@@ -1,5 +1,4 @@
 import datetime as dt
-import json
 import math
 
 from tickloom.operators import audit, serving

@@ -6,13 +6,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import parse_bar_time
 from tickloom.operators import audit, quality, serving, signals
-from tickloom.operators.feeds import closed_bars as _closed, market_hours as _market_hours
+from tickloom.operators.envelopes import raw_record
+from tickloom.operators.feeds import closed_bars as _closed
+from tickloom.operators.feeds import market_hours as _market_hours
 from tickloom.operators.feeds import watchlist_symbols
+from tickloom.session import run_dir
+from tickloom.sinks.topics import TopicTarget, append_records
 from tickloom.sources.tables import read_table
 
 
@@ -185,8 +188,6 @@ def anomaly_summary_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_state_snapshot(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """Per symbol, the trailing (volume, range, close) history the detectors hold
     after its last bar: the state a restarted signal stream resumes from."""
-    from pyspark.sql import Window
-
     scored = _scored(spark, data_dir)
     newest = Window.partitionBy("symbol").orderBy(F.col("time").desc(), F.col("seq").desc())
     last = (
@@ -234,8 +235,6 @@ def watchlist_signals(spark: SparkSession, data_dir: str, list_name: str = "core
 def symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard summary per stored symbol: bar count, last close and change, and
     the newest trend, anomaly and prediction classes."""
-    from pyspark.sql import Window
-
     stored = _stored(spark, data_dir)
     counts = stored.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
     change = serving.latest_close_change(stored)
@@ -261,10 +260,6 @@ def symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_raw(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
     """Append each raw bar to its market's raw topic as a keyed JSON record
     (NULL fields as JSON null, non-finite numbers as bare NaN / Infinity)."""
-    from tickloom.operators.envelopes import raw_record
-    from tickloom.session import run_dir
-    from tickloom.sinks.topics import TopicTarget, append_records
-
     records = raw_record(_bars(spark, data_dir), F.col("topic")).select(
         "seq", F.col("_topic").alias("topic"), F.col("_key").alias("key"), F.col("_value").alias("value"))
     target = target or TopicTarget(path=run_dir(spark, "raw-topics"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.records import JSON_OPTIONS
+from tickloom.functions.time import parse_bar_time
 from tickloom.operators import envelopes as E
 from tickloom.operators import feeds, quality, serving, signals
 from tickloom.operators.audit import utc_day
@@ -205,16 +206,19 @@ def score_bar_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink_signals(spark, data_dir)
 
 
+# Rows per archive file: a busy (market, day) folder is split into several files.
+ARCHIVE_ROWS_PER_FILE = 5_000_000
+
+
 def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched bars archived as Parquet partitioned by market and the UTC year,
     month and day of the bar time."""
-    from tickloom.functions.time import parse_bar_time
-
     out = run_dir(spark, "archive")
     day = utc_day(parse_bar_time("timestamp"))
     enriched = quality.enrich_bars(read_table(spark, data_dir, "market_bars"))
     enriched.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}) \
-        .write.partitionBy("market", "year", "month", "day").parquet(out)
+        .write.option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE) \
+        .partitionBy("market", "year", "month", "day").parquet(out)
     cols = enriched.columns + ["year", "month", "day"]
     return spark.read.parquet(out).select(*cols)
 
@@ -293,6 +297,10 @@ def stream_publish_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Database sink ---------------------------------------------------------------------
 
+# Rows per JDBC insert batch.
+JDBC_BATCH_ROWS = 10_000
+
+
 def jdbc_bar_writer(url: str, table: str, properties: dict | None = None,
                     nan_as_null: bool = False) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler appending bar-table rows over JDBC.  A retried batch
@@ -308,7 +316,7 @@ def jdbc_bar_writer(url: str, table: str, properties: dict | None = None,
                 for c, t in rows.dtypes if t == "double"})
         if rows.isEmpty():
             return
-        rows.write.jdbc(url, table, mode="append", properties=props)
+        rows.write.option("batchsize", JDBC_BATCH_ROWS).jdbc(url, table, mode="append", properties=props)
 
     return write
 
