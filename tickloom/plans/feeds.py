@@ -67,7 +67,10 @@ def frames_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole flow in batch: frames to closed, clean, enriched bars to signals.
     A symbol's history follows bar time, then frame arrival and position."""
     bars = feeds.closed_bars(_merged(spark, data_dir))
-    scored = signals.scored_bars(quality.enrich_bars(bars))
+    # The trailing window reads its input three times (bulk, heads, tails);
+    # checkpointing the scored bars to the shared folder parses each frame once
+    # and cuts the lineage, so a lost executor does not re-parse the feeds.
+    scored = signals.scored_bars(quality.enrich_bars(bars)).checkpoint()
     order = ("time", "received_at", "source", "frame_id", "item_pos")
     wide = signals.score_bars(signals.with_history(scored, order=order))
     return signals.signal_rows(wide, key=FRAME_KEY).select(
