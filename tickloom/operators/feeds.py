@@ -197,7 +197,3 @@ def market_hours(bars: DataFrame, zone: str = "-04:00",
         & (clock >= F.lit(open_at + ".000000"))
         & (clock <= F.lit(close_at + ".000000"))
     )
-
-
-def bar_time(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("time", parse_bar_time("timestamp"))
