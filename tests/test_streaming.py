@@ -58,3 +58,17 @@ def test_signal_stream_splits_with_max_files(spark):
     got = streams.stream_signals(spark, base, bars_path=f"{base}/feed", out=f"{base}/job", max_files_per_trigger=1)
     want = _key(_batch_arrival_signals(df).collect())
     assert {k: v[:2] for k, v in _key(got.collect()).items()} == {k: v[:2] for k, v in want.items()}
+
+
+def test_keyed_state_and_history_table_agree(spark):
+    df = _bars(spark, 70)
+    want = _key(_batch_arrival_signals(df).collect())
+    for state in ["keyed", "table"]:
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for lo, hi in [(0, 5), (5, 33), (33, 70)]:
+            df.filter((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1) \
+                .write.mode("append").parquet(f"{base}/feed")
+            result = streams.stream_signals(spark, base, bars_path=f"{base}/feed", out=f"{base}/job",
+                                            state=state)
+        got = _key(result.collect())
+        assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}, state

@@ -19,6 +19,7 @@ from tickloom.functions.time import parse_bar_time
 from tickloom.operators import envelopes as E
 from tickloom.operators import feeds, quality, serving, signals
 from tickloom.operators.audit import utc_day
+from tickloom.operators.ordered import number_bucket, time_bucket
 from tickloom.plans import feeds as feed_plans
 from tickloom.plans.bars import _wide
 from tickloom.schemas import (
@@ -33,6 +34,7 @@ from tickloom.schemas import (
 from tickloom.session import run_dir
 from tickloom.sources.tables import read_table, table_path
 from tickloom.streaming.sources import TopicSource, read_file_stream, read_topic_stream
+from tickloom.streaming.history_table import scored_batches
 from tickloom.streaming.state import attach_stream_history
 
 RAW_TOPICS = [RAW_STOCK_TOPIC, RAW_CRYPTO_TOPIC]
@@ -228,43 +230,72 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_BAR_COLUMNS = ["symbol", "market", "time", "open", "high", "low", "close", "volume",
                       "price_range", "body_size", "upper_shadow", "lower_shadow", "is_bullish"]
 
+# Files per micro-batch for the signal streams: a bounded micro-batch bounds the
+# rows one symbol's state update handles at once.
+SIGNAL_FILES_PER_TRIGGER = 16
+
 
-def signal_stream(scored: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Streaming scored bars to the wide signal columns, history in ``order``."""
+def run_signal_stream(scored: DataFrame, key: list[str], order: list[str], bucket, out: str,
+                      shape: Callable[[DataFrame], DataFrame], state: str = "table") -> DataFrame:
+    """Run a signal stream to the end of its input and return its output table.
+
+    ``state="table"`` keeps each symbol's history in a versioned table and scores
+    every micro-batch with the batch operator (a hot symbol is split by arrival
+    range); ``state="keyed"`` keeps it in Spark's keyed state store.  ``shape``
+    turns the wide signal columns into the output rows."""
     slim = scored.select(*dict.fromkeys(key + order + STREAM_BAR_COLUMNS))
-    return signals.score_bars(attach_stream_history(slim, order))
+    if state == "keyed":
+        rows = shape(signals.score_bars(attach_stream_history(slim, order)))
+        run_available_now(append_parquet(rows, f"{out}/output", f"{out}/checkpoint"))
+        return spark_of(scored).read.parquet(f"{out}/output")
 
+    def emit(wide: DataFrame, batch_id: int) -> None:
+        shape(wide).write.mode("overwrite").parquet(f"{out}/output/batch_id={batch_id}")
 
-# Files per micro-batch for the stateful signal streams: a bounded micro-batch
-# bounds the rows one symbol's state update handles at once.
-SIGNAL_FILES_PER_TRIGGER = 16
+    handler = scored_batches(order, bucket, f"{out}/state", emit)
+    run_available_now(append_batches(slim, handler, f"{out}/checkpoint"))
+    return spark_of(scored).read.parquet(f"{out}/output").drop("batch_id")
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
+def _signal_table_rows(wide: DataFrame) -> DataFrame:
+    return signals.signal_rows(wide).select("seq", *SIGNAL_OUT)
 
 
 def stream_signals(spark: SparkSession, data_dir: str, bars_path: str | None = None,
-                   out: str | None = None, max_files_per_trigger: int | None = SIGNAL_FILES_PER_TRIGGER) -> DataFrame:
-    """Score bars as they arrive, keeping each symbol's last 20 bars as state.
-    History follows arrival order (seq)."""
+                   out: str | None = None, max_files_per_trigger: int | None = SIGNAL_FILES_PER_TRIGGER,
+                   state: str = "table") -> DataFrame:
+    """Score bars as they arrive, keeping each symbol's last 20 bars as state
+    between micro-batches.  History follows arrival order (seq)."""
     out = out or run_dir(spark, "signal-stream")
     bars = read_file_stream(spark, bars_path or table_path(data_dir, "market_bars"), max_files_per_trigger)
-    wide = signal_stream(signals.scored_bars(quality.enrich_bars(bars)), ["seq"], ["seq"])
-    rows = signals.signal_rows(wide).select("seq", *SIGNAL_OUT)
-    run_available_now(append_parquet(rows, f"{out}/signals", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/signals")
+    scored = signals.scored_bars(quality.enrich_bars(bars))
+    return run_signal_stream(scored, ["seq"], ["seq"], number_bucket, out, _signal_table_rows, state)
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _alert_rows(wide: DataFrame) -> DataFrame:
+    return wide.filter(F.col("anomaly_direction") == "ANOMALY").select(
+        "seq", "symbol", "market", "time", "anomaly_type",
+        F.col("anomaly_confidence").alias("confidence"), "volume_ratio", "price_ratio")
+
+
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str, state: str = "table") -> DataFrame:
     """Alert stream: anomalous bars as they arrive, with their ratios."""
     out = run_dir(spark, "alerts")
     bars = read_file_stream(spark, table_path(data_dir, "market_bars"), SIGNAL_FILES_PER_TRIGGER)
-    wide = signal_stream(signals.scored_bars(quality.enrich_bars(bars)), ["seq"], ["seq"])
-    alerts = wide.filter(F.col("anomaly_direction") == "ANOMALY").select(
-        "seq", "symbol", "market", "time", "anomaly_type",
-        F.col("anomaly_confidence").alias("confidence"), "volume_ratio", "price_ratio")
-    run_available_now(append_parquet(alerts, f"{out}/alerts", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/alerts")
+    scored = signals.scored_bars(quality.enrich_bars(bars))
+    return run_signal_stream(scored, ["seq"], ["seq"], number_bucket, out, _alert_rows, state)
+
+
+def _clean_topic_rows(wide: DataFrame) -> DataFrame:
+    return signals.signal_rows(wide, key=SOURCE_ID).select(
+        *SOURCE_ID, "signal_type", *[c for c in SIGNAL_OUT if c != "signal_type"])
 
 
-def clean_topic_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_topic_signal_job(spark: SparkSession, data_dir: str, state: str = "table") -> DataFrame:
     """Signal stream job: read both clean topics, score bars in arrival order and
     append signals to the signal table.  The clean topics are filled first by
     the bar stream job."""
@@ -274,13 +305,9 @@ def clean_topic_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # A file topic's files carry no order among themselves, so each writer batch
     # is read whole and ordered inside the micro-batch by arrival.
     records = read_file_stream(spark, topics).filter(F.col("topic").isin(*CLEAN_TOPICS))
-    bars = decode_clean_records(records)
+    scored = signals.scored_bars(decode_clean_records(records))
     order = ["kafka_timestamp", "source_topic", "source_partition", "source_offset"]
-    wide = signal_stream(signals.scored_bars(bars), SOURCE_ID, order)
-    rows = signals.signal_rows(wide, key=SOURCE_ID).select(*SOURCE_ID, "signal_type", *[
-        c for c in SIGNAL_OUT if c != "signal_type"])
-    run_available_now(append_parquet(rows, f"{out}/signals", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/signals")
+    return run_signal_stream(scored, SOURCE_ID, order, time_bucket, out, _clean_topic_rows, state)
 
 
 # Vendor ingest as a stream ---------------------------------------------------------
