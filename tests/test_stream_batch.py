@@ -1,5 +1,7 @@
 """Each stream job over the whole table equals its batch counterpart."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from tickloom.operators import quality, serving, signals
@@ -7,6 +9,7 @@ from tickloom.operators.ordered import number_bucket
 from tickloom.plans import bars, envelopes, feeds
 from tickloom.sources.tables import read_table
 from tickloom.streaming import jobs as streams
+from tickloom.streaming.sources import TopicSource
 
 
 def _same(a, b):
@@ -36,13 +39,27 @@ def test_vendor_stream_equals_batch(spark, small_dir):
     _same(streams.stream_publish_vendor_bars(spark, small_dir), feeds.publish_vendor_bars(spark, small_dir))
 
 
+def _clean_topics(spark, small_dir):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/topics"
+    streams.sink_clean_topics(spark, small_dir, topics_path=path)
+    return TopicSource(path=path)
+
+
 def test_clean_topic_signals_cover_the_same_bars_as_batch(spark, small_dir):
-    got = streams.clean_topic_signal_job(spark, small_dir)
+    got = streams.clean_topic_signal_job(spark, _clean_topics(spark, small_dir))
     want = envelopes.envelopes_to_signals(spark, small_dir)
     key = ["source_topic", "source_partition", "source_offset", "signal_type"]
     _same(got.select(*key), want.select(*key))
 
 
+def test_clean_topic_scan_equals_enriched_stock_bars(spark, small_dir):
+    got = streams.scan_clean_stream(spark, _clean_topics(spark, small_dir))
+    enriched = envelopes.enriched_envelopes(spark, small_dir).filter(F.col("market") == "stock")
+    want = enriched.withColumnsRenamed(
+        {"topic": "source_topic", "partition": "source_partition", "offset": "source_offset"})
+    _same(got, want.select(*got.columns))
+
+
 def test_signal_table_round_trip(spark, small_dir):
     written = streams.sink_signals(spark, small_dir)
     _same(written, bars.all_signals(spark, small_dir).select(*written.columns))

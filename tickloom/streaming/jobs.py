@@ -120,18 +120,22 @@ def sink_clean_topics(spark: SparkSession, data_dir: str, source: TopicSource |
 
 
 def decode_clean_records(records: DataFrame) -> DataFrame:
-    """Clean-topic records back to enriched bars (fields omitted by the writer are NULL)."""
+    """Clean-topic records back to enriched bars (fields omitted by the writer are
+    NULL).  File topics carry the source envelope's identity; on a broker the
+    record's own topic, partition and offset identify it."""
     bar = F.from_json(F.col("value").cast("string"), ENRICHED_SCHEMA, JSON_OPTIONS)
-    return records.select(*SOURCE_ID, bar.alias("bar")).select(*SOURCE_ID, "bar.*")
+    if all(c in records.columns for c in SOURCE_ID):
+        ids = [F.col(c) for c in SOURCE_ID]
+    else:
+        ids = [F.col(c).alias(a) for c, a in zip(["topic", "partition", "offset"], SOURCE_ID)]
+    return records.select(*ids, bar.alias("bar")).select(*SOURCE_ID, "bar.*")
 
 
-def scan_clean_stream(spark: SparkSession, data_dir: str, topic: str = CLEAN_STOCK_TOPIC) -> DataFrame:
-    """Read one clean topic as a stream and decode its enriched bars.  The topic
-    is filled first by the bar stream job (``sink_clean_topics``)."""
-    topics = run_dir(spark, "clean-topics-src")
-    sink_clean_topics(spark, data_dir, topics_path=topics)
+def scan_clean_stream(spark: SparkSession, source: TopicSource, topic: str = CLEAN_STOCK_TOPIC) -> DataFrame:
+    """Read one clean topic as a stream from its earliest record and decode its
+    enriched bars; returns the decoded table once the stream has caught up."""
     out = run_dir(spark, "clean-scan")
-    stream = read_file_stream(spark, topics).filter(F.col("topic") == topic)
+    stream = read_topic_stream(spark, source, [topic])
     run_available_now(append_parquet(decode_clean_records(stream), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table")
 
@@ -295,16 +299,15 @@ def _clean_topic_rows(wide: DataFrame) -> DataFrame:
         *SOURCE_ID, "signal_type", *[c for c in SIGNAL_OUT if c != "signal_type"])
 
 
-def clean_topic_signal_job(spark: SparkSession, data_dir: str, state: str = "table") -> DataFrame:
+def clean_topic_signal_job(spark: SparkSession, source: TopicSource, state: str = "table") -> DataFrame:
     """Signal stream job: read both clean topics, score bars in arrival order and
-    append signals to the signal table.  The clean topics are filled first by
-    the bar stream job."""
-    topics = run_dir(spark, "clean-topics-src")
-    sink_clean_topics(spark, data_dir, topics_path=topics)
+    append signals to the signal table (returned once the stream has caught up).
+
+    Arrival order is the order of micro-batches and, inside one, of (record
+    timestamp, source topic, partition, offset); a file topic's files carry no
+    order among themselves, so read them without a per-trigger file limit."""
     out = run_dir(spark, "clean-signal-job")
-    # A file topic's files carry no order among themselves, so each writer batch
-    # is read whole and ordered inside the micro-batch by arrival.
-    records = read_file_stream(spark, topics).filter(F.col("topic").isin(*CLEAN_TOPICS))
+    records = read_topic_stream(spark, source, CLEAN_TOPICS)
     scored = signals.scored_bars(decode_clean_records(records))
     order = ["kafka_timestamp", "source_topic", "source_partition", "source_offset"]
     return run_signal_stream(scored, SOURCE_ID, order, time_bucket, out, _clean_topic_rows, state)
