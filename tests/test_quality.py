@@ -6,7 +6,7 @@ from tickloom.operators import quality
 
 from .helpers import bar, bars_df
 
-# One field of the reference bar (100/110/90/108, volume 1000) changed per case:
+# One field of the base bar (100/110/90/108, volume 1000) changed per case:
 # (field, value, kept by cleaning, kept by cleaning and validation).
 CASES = [
     ("open", None, False, False),
