@@ -216,17 +216,33 @@ def score_bar_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_ROWS_PER_FILE = 5_000_000
 
 
-def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_columns(enriched: DataFrame) -> DataFrame:
+    """Enriched bars with the UTC year, month and day of their bar time."""
+    day = utc_day(parse_bar_time("timestamp"))
+    return enriched.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
+
+
+ARCHIVE_PARTITIONS = ["market", "year", "month", "day"]
+
+
+def sink_partitioned(spark: SparkSession, data_dir: str, streamed: bool = True) -> DataFrame:
     """Enriched bars archived as Parquet partitioned by market and the UTC year,
-    month and day of the bar time."""
+    month and day of the bar time; unparsable times and missing markets land in
+    the null partition.  Streamed (the default) the archive is a file sink with
+    its own checkpoint; otherwise one batch write.  Returns the archive read
+    back with its partition columns."""
     out = run_dir(spark, "archive")
-    day = utc_day(parse_bar_time("timestamp"))
-    enriched = quality.enrich_bars(read_table(spark, data_dir, "market_bars"))
-    enriched.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}) \
-        .write.option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE) \
-        .partitionBy("market", "year", "month", "day").parquet(out)
-    cols = enriched.columns + ["year", "month", "day"]
-    return spark.read.parquet(out).select(*cols)
+    if streamed:
+        bars = read_file_stream(spark, table_path(data_dir, "market_bars"))
+        rows = archive_columns(quality.enrich_bars(bars))
+        writer = append_parquet(rows, f"{out}/table", f"{out}/checkpoint", ARCHIVE_PARTITIONS) \
+            .option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE)
+        run_available_now(writer)
+    else:
+        rows = archive_columns(quality.enrich_bars(read_table(spark, data_dir, "market_bars")))
+        rows.write.option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE) \
+            .partitionBy(*ARCHIVE_PARTITIONS).parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").select(*rows.columns)
 
 
 # Signal stream ------------------------------------------------------------------
