@@ -54,7 +54,6 @@ def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
