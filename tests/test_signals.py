@@ -164,3 +164,11 @@ def test_prediction_error_summary_matches_brute_force(spark, small_dir):
         assert math.isclose(r.mean_abs_error, g.price_delta.abs().mean(), rel_tol=1e-9)
         assert math.isclose(r.mean_abs_relative_error, (g.price_delta.abs() / g.close).mean(), rel_tol=1e-9)
         assert math.isclose(r.up_share, (g.direction == "UP").mean(), rel_tol=1e-9)
+
+
+def test_trend_classifier_is_pluggable(spark):
+    rows = [bar(i, minute=i) for i in range(3)]
+    scored = signals.scored_bars(quality.enrich_bars(bars_df(spark, rows)))
+    wide = signals.score_bars(signals.with_history(scored),
+                              trend=lambda ratio: F.when(ratio > 0.3, F.lit("UP")).otherwise(F.lit("FLAT")))
+    assert {r.trend_direction for r in wide.collect()} == {"UP"}

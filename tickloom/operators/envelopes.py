@@ -165,25 +165,25 @@ def conform_bars(envelopes: DataFrame) -> DataFrame:
     return J.pinned(staged, ["topic", "partition", "offset"], derived).filter(F.col("_ok")).drop("_ok")
 
 
-def clean_topic(market: Column) -> Column:
+def clean_topic(market: Column, dead_letter: str = DEAD_LETTER_TOPIC) -> Column:
     return (
         F.when(market == "stock", F.lit(CLEAN_STOCK_TOPIC))
         .when(market == "crypto", F.lit(CLEAN_CRYPTO_TOPIC))
-        .otherwise(F.lit(DEAD_LETTER_TOPIC))
+        .otherwise(F.lit(dead_letter))
     )
 
 
 ENRICHED_RECORD_FIELDS = ["kafka_timestamp"] + RAW_BAR_FIELDS + FEATURE_FIELDS
 
 
-def route_bars(enriched: DataFrame) -> DataFrame:
+def route_bars(enriched: DataFrame, dead_letter: str = DEAD_LETTER_TOPIC) -> DataFrame:
     """Keyed JSON records for the clean topic of each bar's market; other markets
-    go to the dead-letter topic.  NULL fields are omitted from the JSON."""
+    go to the ``dead_letter`` topic.  NULL fields are omitted from the JSON."""
     return enriched.select(
         F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
-        clean_topic(F.col("market")).alias("topic"),
+        clean_topic(F.col("market"), dead_letter).alias("topic"),
         F.col("symbol").alias("key"),
         json_object(ENRICHED_RECORD_FIELDS, keep_nulls=False, double_fields=ENRICHED_DOUBLE_FIELDS).alias("value"),
     )

@@ -8,7 +8,7 @@ stateless; anomaly and prediction wait for ten bars of history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,15 @@ def score_bars(
     range_multiple: float = S.RANGE_MULTIPLE,
     warm_up: int = S.WARM_UP,
     size: int = S.HISTORY_SIZE,
+    trend: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add every detector's columns to bars carrying history statistics.
 
+    ``trend`` replaces the candle classifier: it maps the body-to-range ratio
+    column to a direction column (the default is the strong/weak/neutral rule).
     Built in stages so each intermediate (means, regression sums) is computed
     once per row rather than once per use."""
+    classify = trend or (lambda ratio: S.trend_direction(ratio, strong, weak))
     n = F.col("hist_n")
     lags = [F.col(f"lag_close_{k}") for k in range(1, size + 1)]
     first, z_names = S.regression_inputs(n, lags)
@@ -84,7 +88,7 @@ def score_bars(
     kind = S.anomaly_type(F.col("volume_ratio"), F.col("price_ratio"), volume_multiple, range_multiple)
     stage3 = stage2.withColumns({
         "anomaly_type": kind,
-        "trend_direction": S.trend_direction(F.col("trend_confidence"), strong, weak),
+        "trend_direction": classify(F.col("trend_confidence")),
         "anomaly_direction": F.when(warm, F.lit(WARM_UP_DIRECTION))
         .when(kind.isNotNull(), F.lit("ANOMALY")).otherwise(F.lit("NORMAL")),
         "anomaly_confidence": F.when(warm, F.lit(0.0)).otherwise(

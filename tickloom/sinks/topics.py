@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Producer settings for Kafka writes: wait for all replicas, compress batches,
+# and give the producer a short window to fill them.
+KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.compression.type": "gzip", "kafka.linger.ms": "10"}
+
+
 @dataclass(frozen=True)
 class TopicTarget:
     path: str | None = None
     bootstrap_servers: str | None = None
-    options: dict = field(default_factory=dict)
+    options: dict = field(default_factory=lambda: dict(KAFKA_PRODUCER_OPTIONS))
 
 
 def _as_binary(c: str) -> F.Column:
