@@ -7,4 +7,3 @@ Every function takes and returns DataFrames, so the same code runs over
 historical tables and Structured Streaming sources.
 """
 
-__all__ = ["schemas"]
