@@ -51,6 +51,17 @@ def run_available_now(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_all_available_now(writers) -> None:
+    """Start several streams together (as one job runs its queries side by side),
+    wait for all of them, and surface the first error."""
+    started = [w.trigger(availableNow=True).start() for w in writers]
+    for query in started:
+        query.awaitTermination()
+    for query in started:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+
+
 def append_parquet(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
     """Parquet file sink: exactly-once per micro-batch, thanks to its commit log."""
     writer = stream.writeStream.format("parquet").outputMode("append") \
@@ -187,8 +198,7 @@ def ingest_clean_bars(spark: SparkSession, data_dir: str, source: TopicSource |
     running market count.  Returns the stored bar table."""
     out = out or run_dir(spark, "ingest")
     raw = read_topic_stream(spark, _envelope_source(spark, data_dir, source), RAW_TOPICS)
-    for writer in ingest_queries(spark, raw, out):
-        run_available_now(writer)
+    run_all_available_now(ingest_queries(spark, raw, out))
     return read_bar_table(spark, f"{out}/bar_table").select(*SOURCE_ID, *BAR_TABLE_COLUMNS)
 
 
