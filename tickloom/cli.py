@@ -1,4 +1,4 @@
-"""Run one named job and write its result: ``spark-submit -m tickloom JOB DATA_DIR OUTPUT``.
+"""Run one named job and write its result: ``python -m tickloom JOB DATA_DIR OUTPUT``.
 
 Batch jobs write their DataFrame to OUTPUT (Parquet by default).  Stream jobs
 run until they have consumed their input, keep their checkpoints under the
