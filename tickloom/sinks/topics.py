@@ -47,3 +47,17 @@ def read_file_topic(spark, path: str, topics: list[str] | None = None) -> DataFr
     """Batch read of a file topic, restricted to ``topics`` by partition pruning."""
     df = spark.read.parquet(path)
     return df if topics is None else df.filter(F.col("topic").isin(*topics))
+
+
+def append_records_stream(records: DataFrame, target: TopicTarget, checkpoint: str):
+    """A stream writer appending ``records`` to the topics they name, with its
+    own checkpoint: Kafka's sink when servers are given, else a file topic
+    (exactly once per micro-batch thanks to the file sink's commit log)."""
+    if target.bootstrap_servers:
+        return (records.select("topic", _as_binary("key").alias("key"), _as_binary("value").alias("value"))
+                .writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", target.bootstrap_servers)
+                .options(**target.options)
+                .option("checkpointLocation", checkpoint))
+    return (records.writeStream.format("parquet").outputMode("append").partitionBy("topic")
+            .option("path", target.path).option("checkpointLocation", checkpoint))

@@ -20,8 +20,8 @@ from tickloom.operators import envelopes as E
 from tickloom.operators import feeds, quality, serving, signals
 from tickloom.operators.audit import utc_day
 from tickloom.operators.ordered import number_bucket, time_bucket
+from tickloom.plans import bars as bar_plans
 from tickloom.plans import feeds as feed_plans
-from tickloom.plans.bars import _wide
 from tickloom.schemas import (
     BAR_TABLE_COLUMNS,
     CLEAN_CRYPTO_TOPIC,
@@ -32,9 +32,10 @@ from tickloom.schemas import (
     SIGNAL_COLUMNS,
 )
 from tickloom.session import run_dir
+from tickloom.sinks.topics import TopicTarget, append_records_stream
 from tickloom.sources.tables import read_table, table_path
-from tickloom.streaming.sources import TopicSource, read_file_stream, read_topic_stream
 from tickloom.streaming.history_table import scored_batches
+from tickloom.streaming.sources import TopicSource, read_file_stream, read_topic_stream
 from tickloom.streaming.state import attach_stream_history
 
 RAW_TOPICS = [RAW_STOCK_TOPIC, RAW_CRYPTO_TOPIC]
@@ -121,13 +122,16 @@ def _routed_stream(spark, data_dir, source) -> DataFrame:
 
 
 def sink_clean_topics(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
-                      topics_path: str | None = None) -> DataFrame:
-    """Stream enriched bars to the clean topic each record names (a file topic
-    partitioned by topic), with the sink's own checkpoint."""
+                      topics_path: str | None = None, target: TopicTarget | None = None) -> DataFrame:
+    """Stream enriched bars to the clean topic each record names, with the sink's
+    own checkpoint.  Returns what a file topic holds (or the records, on Kafka)."""
     out = run_dir(spark, "clean-topics")
-    path = topics_path or f"{out}/topics"
-    run_available_now(append_parquet(_routed_stream(spark, data_dir, source), path, f"{out}/checkpoint", ["topic"]))
-    return spark.read.parquet(path).select(*SOURCE_ID, "topic", "key", "value")
+    target = target or TopicTarget(path=topics_path or f"{out}/topics")
+    routed = _routed_stream(spark, data_dir, source)
+    run_available_now(append_records_stream(routed, target, f"{out}/checkpoint"))
+    if target.bootstrap_servers:
+        return E.route_bars(quality.enrich_bars(E.parse_bars(read_table(spark, data_dir, "feed_envelopes"))))
+    return spark.read.parquet(target.path).select(*SOURCE_ID, "topic", "key", "value")
 
 
 def decode_clean_records(records: DataFrame) -> DataFrame:
@@ -186,7 +190,8 @@ def ingest_queries(spark: SparkSession, raw: DataFrame, out: str):
     parsed = E.parse_bars(raw)
     enriched = quality.enrich_bars(parsed)
     counts = market_count_query(parsed, f"{out}/market_counts", f"{out}/checkpoints/market_counts")
-    topics = append_parquet(E.route_bars(enriched), f"{out}/clean_topics", f"{out}/checkpoints/clean_topics", ["topic"])
+    topics = append_records_stream(E.route_bars(enriched), TopicTarget(path=f"{out}/clean_topics"),
+                                   f"{out}/checkpoints/clean_topics")
     table = append_batches(_with_source_id(enriched), bar_table_writer(f"{out}/bar_table", tuple(SOURCE_ID)),
                            f"{out}/checkpoints/bar_table")
     return counts, topics, table
@@ -212,7 +217,7 @@ def write_signal_table(rows: DataFrame, path: str) -> None:
 def sink_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """all_signals over market_bars appended to the signal table, read back."""
     out = run_dir(spark, "signal-table")
-    write_signal_table(signals.signal_rows(_wide(spark, data_dir)).select("seq", *SIGNAL_COLUMNS), out)
+    write_signal_table(bar_plans.all_signals(spark, data_dir).select("seq", *SIGNAL_COLUMNS), out)
     return spark.read.parquet(out)
 
 
@@ -341,14 +346,19 @@ def clean_topic_signal_job(spark: SparkSession, source: TopicSource, state: str
 
 # Vendor ingest as a stream ---------------------------------------------------------
 
-def stream_publish_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor frames arriving over time, normalised and published to the raw topics."""
+def stream_publish_vendor_bars(spark: SparkSession, data_dir: str, target: TopicTarget | None = None) -> DataFrame:
+    """Vendor frames arriving over time, normalised, forming candles dropped, and
+    published to the raw topics with the stream's own checkpoint.  Bad frames
+    yield nothing and never stop the stream."""
     out = run_dir(spark, "vendor-stream")
+    target = target or TopicTarget(path=f"{out}/topics")
     stock = feeds.normalize_stock_frames(read_file_stream(spark, table_path(data_dir, "stock_frames")))
     crypto = feeds.normalize_crypto_frames(read_file_stream(spark, table_path(data_dir, "crypto_frames")))
     records = feed_plans.vendor_records(feeds.merge_feeds(stock, crypto))
-    run_available_now(append_parquet(records, f"{out}/topics", f"{out}/checkpoint", ["topic"]))
-    return spark.read.parquet(f"{out}/topics").select(*feed_plans.FRAME_KEY, "topic", "key", "value")
+    run_available_now(append_records_stream(records, target, f"{out}/checkpoint"))
+    if target.bootstrap_servers:
+        return feed_plans.vendor_records(feed_plans._merged(spark, data_dir))
+    return spark.read.parquet(target.path).select(*feed_plans.FRAME_KEY, "topic", "key", "value")
 
 
 # Database sink ---------------------------------------------------------------------
