@@ -88,7 +88,7 @@ def _compare_signals(got_rows, want, key_cols):
 def test_frames_to_signals_history_order(spark, small_dir):
     from tickloom.operators import quality, signals
 
-    merged = feeds.feeds.closed_bars(feeds._merged(spark, small_dir))
+    merged = feeds.feeds.closed_bars(feeds.merged_bars(spark, small_dir))
     scored = signals.scored_bars(quality.enrich_bars(merged)).toPandas()
     key = ["source", "frame_id", "item_pos"]
     want = brute.signals_by_history(scored, key, ["time", "received_at", "source", "frame_id", "item_pos"])

@@ -15,7 +15,8 @@ from tickloom.sources.tables import read_table
 FRAME_KEY = ["source", "frame_id", "item_pos"]
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' raw bars with frame identity and arrival time."""
     return feeds.merge_feeds(
         feeds.normalize_stock_frames(read_table(spark, data_dir, "stock_frames")),
         feeds.normalize_crypto_frames(read_table(spark, data_dir, "crypto_frames")),
@@ -36,7 +37,7 @@ def normalize_crypto_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds as one raw bar set, repeats kept."""
-    return _merged(spark, data_dir).select(*FRAME_KEY, *RAW_BAR_FIELDS)
+    return merged_bars(spark, data_dir).select(*FRAME_KEY, *RAW_BAR_FIELDS)
 
 
 def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def vendor_records(merged: DataFrame) -> DataFrame:
 def publish_vendor_bars(spark: SparkSession, data_dir: str, target: TopicTarget | None = None) -> DataFrame:
     """Ingest job: normalise both feeds, drop forming candles, append each bar to
     its feed's raw topic.  Returns the topic contents written by this run."""
-    records = vendor_records(_merged(spark, data_dir))
+    records = vendor_records(merged_bars(spark, data_dir))
     target = target or TopicTarget(path=run_dir(spark, "raw-topics"))
     append_records(records, target)
     if target.bootstrap_servers:
@@ -66,7 +67,7 @@ def publish_vendor_bars(spark: SparkSession, data_dir: str, target: TopicTarget
 def frames_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole flow in batch: frames to closed, clean, enriched bars to signals.
     A symbol's history follows bar time, then frame arrival and position."""
-    bars = feeds.closed_bars(_merged(spark, data_dir))
+    bars = feeds.closed_bars(merged_bars(spark, data_dir))
     # The trailing window reads its input three times (bulk, heads, tails);
     # checkpointing the scored bars to the shared folder parses each frame once
     # and cuts the lineage, so a lost executor does not re-parse the feeds.

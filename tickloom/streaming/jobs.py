@@ -357,7 +357,7 @@ def stream_publish_vendor_bars(spark: SparkSession, data_dir: str, target: Topic
     records = feed_plans.vendor_records(feeds.merge_feeds(stock, crypto))
     run_available_now(append_records_stream(records, target, f"{out}/checkpoint"))
     if target.bootstrap_servers:
-        return feed_plans.vendor_records(feed_plans._merged(spark, data_dir))
+        return feed_plans.vendor_records(feed_plans.merged_bars(spark, data_dir))
     return spark.read.parquet(target.path).select(*feed_plans.FRAME_KEY, "topic", "key", "value")
 
 
