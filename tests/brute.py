@@ -29,6 +29,8 @@ def number_or_text(x):
 
 
 def _loads(text):
+    if text is None:
+        return None
     try:
         return json.loads(text)
     except ValueError:
