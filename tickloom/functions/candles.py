@@ -49,30 +49,35 @@ def _present(c: Column) -> Column:
 
 
 def clean_rule_columns() -> dict[str, Column]:
-    """Cleaning rules, in order; each column is true when the bar passes the rule.
+    """Cleaning rules, in order; each column is true when the bar passes the rule
+    and false or NULL when it fails (a NULL comparison is a failure).
 
-    Spark orders NaN above every number, so a NaN volume passes ``volume >= 0``.
-    A NULL comparison counts as a failure.
+    Spark orders NaN above every number, so a NaN price or volume passes
+    ``> 0`` / ``>= 0``.  That is spelled out with ``isnan``, which also keeps
+    these comparisons out of Parquet row-group pruning: file statistics leave
+    NaN out of their min/max and could otherwise skip a group holding NaN rows.
     """
+    price, volume = F.col("price"), F.col("volume")
     return {
         "clean_missing": F.col("symbol").isNotNull()
         & _present(F.col("open")) & _present(F.col("high"))
         & _present(F.col("low")) & _present(F.col("close")),
-        "clean_price": F.coalesce(F.col("price") > 0, F.lit(False)),
-        "clean_volume": F.coalesce(F.col("volume") >= 0, F.lit(False)),
-        "clean_range": F.coalesce(F.col("high") >= F.col("low"), F.lit(False)),
+        "clean_price": (price > 0) | F.isnan(price),
+        "clean_volume": (volume >= 0) | F.isnan(volume),
+        "clean_range": F.col("high") >= F.col("low"),
     }
 
 
 def validate_rule_columns(tolerance: float = TOLERANCE) -> dict[str, Column]:
-    """Validation rules, in order, with tolerance ``t``; true when the bar passes."""
+    """Validation rules, in order, with tolerance ``t``; true when the bar passes,
+    false or NULL when it fails."""
     t = F.lit(tolerance)
     o, h, l, c, p, v = (F.col(n) for n in ("open", "high", "low", "close", "price", "volume"))
     return {
-        "validate_high": F.coalesce((h >= o - t) & (h >= c - t) & (h >= l - t), F.lit(False)),
-        "validate_low": F.coalesce((l <= o + t) & (l <= c + t) & (l <= h + t), F.lit(False)),
-        "validate_price": F.coalesce(F.abs(p - c) < t, F.lit(False)),
-        "validate_volume": F.coalesce(v > 0, F.lit(False)),
+        "validate_high": (h >= o - t) & (h >= c - t) & (h >= l - t),
+        "validate_low": (l <= o + t) & (l <= c + t) & (l <= h + t),
+        "validate_price": F.abs(p - c) < t,
+        "validate_volume": (v > 0) | F.isnan(v),
     }
 
 

@@ -52,7 +52,8 @@ def quality_outcome(tolerance: float = TOLERANCE):
     rules = all_rules(tolerance)
     outcome = F.lit("kept")
     for name, passes in reversed(list(rules.items())):
-        outcome = F.when(~passes, F.lit(name)).otherwise(outcome)
+        # Here a NULL comparison must read as a failure, not as unknown.
+        outcome = F.when(~F.coalesce(passes, F.lit(False)), F.lit(name)).otherwise(outcome)
     return outcome
 
 
