@@ -172,3 +172,21 @@ def test_trend_classifier_is_pluggable(spark):
     wide = signals.score_bars(signals.with_history(scored),
                               trend=lambda ratio: F.when(ratio > 0.3, F.lit("UP")).otherwise(F.lit("FLAT")))
     assert {r.trend_direction for r in wide.collect()} == {"UP"}
+
+
+def test_symbol_overview_classes_are_the_newest_signals(spark, small_dir):
+    from pyspark.sql import Window
+
+    from tickloom.plans import bars
+
+    newest = Window.partitionBy("symbol").orderBy(F.col("time").desc(), F.col("seq").desc())
+
+    def last(df, name):
+        return (df.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1")
+                .select("symbol", F.col("direction").alias(name), *(["predicted_price"] if name == "prediction" else [])))
+
+    want = (last(bars.trend_signals(spark, small_dir), "trend")
+            .join(last(bars.anomaly_signals(spark, small_dir), "anomaly"), "symbol")
+            .join(last(bars.price_predictions(spark, small_dir), "prediction"), "symbol"))
+    got = bars.symbol_overview(spark, small_dir).select(*want.columns).dropna(subset=["trend"])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -232,15 +232,26 @@ def watchlist_signals(spark: SparkSession, data_dir: str, list_name: str = "core
     return signals.signal_rows(_wide(spark, data_dir, bars.join(names, "symbol", "left_semi")))
 
 
-def symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_overview(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """Dashboard summary per stored symbol: bar count, last close and change, and
-    the newest trend, anomaly and prediction classes."""
+    the newest trend, anomaly and prediction classes.
+
+    Only each symbol's newest bar is classified, and its signals need only the
+    ``size`` bars before it, so just the newest ``size + 1`` scored bars per
+    symbol are kept (a map-side group limit) and scored; the warm-up state
+    follows from how many of them there are."""
     stored = _stored(spark, data_dir)
     counts = stored.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
     change = serving.latest_close_change(stored)
     newest = Window.partitionBy("symbol").orderBy(F.col("time").desc(), F.col("seq").desc())
+    tail = (
+        _scored(spark, data_dir)
+        .withColumn("_rn", F.row_number().over(newest))
+        .filter(F.col("_rn") <= size + 1)
+        .drop("_rn")
+    )
     latest = (
-        _wide(spark, data_dir)
+        signals.score_bars(signals.with_history(tail, size=size), size=size)
         .withColumn("_rn", F.row_number().over(newest))
         .filter(F.col("_rn") == 1)
         .select("symbol",
