@@ -59,3 +59,35 @@ def test_regression_matches_polyfit(spark, closes):
     ss_tot = float(((np.array(closes) - np.mean(closes)) ** 2).sum())
     if ss_tot > 1e-6 * max(closes) ** 2:
         assert math.isclose(row.r2, 1 - ss_res / ss_tot, abs_tol=1e-6)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 3), st.integers(1, 50)),
+                  min_size=1, max_size=150),
+    max_rows=st.integers(2, 8),
+)
+def test_heavy_buckets_are_cut_without_changing_results(spark, rows, max_rows):
+    from tickloom.operators.ordered import split_heavy_buckets
+
+    # Many rows share a bucket and even a time (copies), so cuts must fall between them.
+    data = [(seq, sym, t, float(v)) for seq, (sym, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, symbol string, t long, v double")
+    got = trailing_window(df, "symbol", ["t", "seq"], F.lit(0), size=4, sums=["v"], lags=["v"],
+                          max_bucket_rows=max_rows, split_samples=3)
+    seen: dict[str, list[float]] = {}
+    want = {}
+    for seq, sym, _, v in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        tail = seen.setdefault(sym, [])[-4:]
+        want[seq] = (len(tail), list(reversed(tail)) + [None] * (4 - len(tail)))
+        seen[sym].append(v)
+    cut = split_heavy_buckets(df, "symbol", ["t", "seq"], F.lit(0), max_rows, 3).collect()
+    if max_rows <= 3 and any(len([r for r in data if r[1] == s]) > 3 for s in ("A", "B")):
+        # Every row is sampled at this size, so a heavy symbol is always cut.
+        assert len({r._bucket for r in cut}) > 1
+    out = got.collect()
+    assert len(out) == len(data)
+    for r in out:
+        n, lags = want[r.seq]
+        assert r.hist_n == n
+        assert [r[f"lag_v_{k}"] for k in range(1, 5)] == lags

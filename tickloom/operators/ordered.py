@@ -35,6 +35,55 @@ def number_bucket(n: Column | str, width: int = 1_000_000) -> Column:
     return F.floor(c / F.lit(width))
 
 
+def split_heavy_buckets(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    bucket: Column,
+    max_rows: int,
+    samples_per_split: int = 64,
+    seed: int = 17,
+) -> DataFrame:
+    """Add ``_bucket``: ``bucket``, with any (key, bucket) of more than
+    ``max_rows`` rows cut into contiguous ranges of ``order`` of about
+    ``max_rows`` rows each.
+
+    A symbol-day can still be huge (say, many copies of one bar).  Bucket sizes
+    are counted map-side and the (small) list of heavy buckets is checkpointed;
+    when it is empty, as it usually is, the buckets stay as they are.  Otherwise
+    the heavy buckets are sampled, every ``samples_per_split``-th sampled
+    position becomes a cut (also checkpointed), and each row's range is the
+    number of cuts at or before it (tuples of the order columns compare
+    lexicographically).  Light buckets join an empty cut list."""
+    base = df.withColumn("_base", bucket)
+    heavy = (
+        base.groupBy(key, "_base").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > max_rows).select(key, "_base")
+        .checkpoint()
+    )
+    if heavy.isEmpty():
+        return base.withColumnRenamed("_base", BUCKET)
+    point = F.struct(*[F.col(c) for c in order])
+    rate = min(1.0, samples_per_split / max_rows)
+    sample = base.sample(fraction=rate, seed=seed).join(heavy, [key, "_base"], "left_semi")
+    nth = Window.partitionBy(key, "_base").orderBy("_p")
+    cuts = (
+        sample.select(key, "_base", point.alias("_p"))
+        .withColumn("_i", F.row_number().over(nth))
+        .filter(F.col("_i") % samples_per_split == 0)
+        .groupBy(key, "_base")
+        .agg(F.sort_array(F.collect_list("_p")).alias("_cuts"))
+        .checkpoint()
+    )
+    part = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter(F.col("_cuts"), lambda cut: cut <= point)))
+    return (
+        base.join(cuts, [key, "_base"], "left")
+        .withColumn(BUCKET, F.col("_base") * F.lit(1 << 20) + part)
+        .drop("_base", "_cuts")
+    )
+
+
 def trailing_window(
     df: DataFrame,
     key: str,
@@ -43,6 +92,8 @@ def trailing_window(
     size: int = 20,
     sums: Sequence[str] = (),
     lags: Sequence[str] = (),
+    max_bucket_rows: int | None = 2_000_000,
+    split_samples: int = 64,
 ) -> DataFrame:
     """Add statistics of the previous min(size, n) rows of the same key in
     ``order`` (a total order): ``hist_n`` (how many), ``sum_<c>`` for each column
@@ -50,7 +101,8 @@ def trailing_window(
     history) for k = 1..size and each column in ``lags``.  A NULL in a lag
     column is kept as a value, so ``lags`` columns should not hold NULLs.
 
-    ``bucket`` must never decrease along ``order`` within a key.
+    ``bucket`` must never decrease along ``order`` within a key.  Buckets of
+    more than ``max_bucket_rows`` rows are cut further (``split_heavy_buckets``).
 
     * Bulk: one shuffle on (key, bucket) and a window inside each bucket.  A row
       at position ``size`` or later in its bucket has its whole history there.
@@ -85,7 +137,10 @@ def trailing_window(
         }
         return frame.withColumns(lag_cols).drop(*[f"_hist_{c}" for c in lags])
 
-    bucketed = df.withColumn(BUCKET, bucket)
+    if max_bucket_rows is None:
+        bucketed = df.withColumn(BUCKET, bucket)
+    else:
+        bucketed = split_heavy_buckets(df, key, order, bucket, max_bucket_rows, split_samples)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(*ordering)
     bulk = (
         bucketed.withColumn(POS, F.row_number().over(in_bucket))
