@@ -91,3 +91,20 @@ def test_heavy_buckets_are_cut_without_changing_results(spark, rows, max_rows):
         n, lags = want[r.seq]
         assert r.hist_n == n
         assert [r[f"lag_v_{k}"] for k in range(1, 5)] == lags
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(0, 40)), min_size=1, max_size=100),
+    width=st.integers(1, 15),
+)
+def test_running_max_before_matches_brute_force(spark, rows, width):
+    from tickloom.operators.ordered import running_max_before
+
+    data = [(seq, sym, t) for seq, (sym, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, symbol string, t long")
+    got = {r.seq: r.m for r in running_max_before(df, "symbol", "seq", "t", number_bucket("seq", width), "m").collect()}
+    best: dict[str, int] = {}
+    for seq, sym, t in data:
+        assert got[seq] == best.get(sym), seq
+        best[sym] = max(best.get(sym, t), t)
