@@ -72,3 +72,17 @@ def test_keyed_state_and_history_table_agree(spark):
                                             state=state)
         got = _key(result.collect())
         assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}, state
+
+
+def test_later_bars_never_change_earlier_arrival_signals(spark):
+    df = _bars(spark, 80)
+    full = _key(_batch_arrival_signals(df).collect())
+    prefix = _key(_batch_arrival_signals(df.filter(F.col("seq") < 50)).collect())
+    assert prefix and all(full[k][:2] == v[:2] for k, v in prefix.items())
+
+
+def test_repartitioning_changes_nothing(spark):
+    df = _bars(spark, 80)
+    once = _key(_batch_arrival_signals(df).collect())
+    again = _key(_batch_arrival_signals(df.repartition(7, "seq")).collect())
+    assert once == again
