@@ -1,4 +1,7 @@
-"""Builders for small hand-made bar tables."""
+"""Builders for small hand-made bar tables.
+
+Every bar built here is made up for the tests: a base candle of 100 / 110 /
+90 / 108 with volume 1000 at 2026-07-02 14:00 UTC, changed per case."""
 
 from __future__ import annotations
 
