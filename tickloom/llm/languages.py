@@ -72,22 +72,25 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
     the text.  Without any training text the model answers `und` throughout.
     """
     chosen = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    languages = max(1, chosen.select("lang").distinct().count())
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    rows = chosen.withColumn("place", order).where(F.col("place") <= max(1, limit // languages)).drop("place")
+    sizes = chosen.groupBy("lang").agg(F.count("*").alias("size"))
+    share = max(1, limit // max(1, sizes.count()))
+    # A hash thins every language to about twice its share first, so that a frequent one is not sorted in one task.
+    thinned = chosen.join(sizes, "lang").where(F.pmod("hash", F.lit(1 << 20)) * F.col("size") <= 2 * share * (1 << 20))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    rows = thinned.withColumn("place", place).where(F.col("place") <= share).select("lang", "text", "hash")
     found = rows.toPandas().drop_duplicates(["lang", "text"]).sort_values(["hash", "lang"])
     found = found[[bool(LETTER.search(t)) for t in found["text"]]]
     if not len(found):
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
     names = sorted(found["lang"].unique())
-    x = presence(found["text"].tolist())
-    landmarks = x[:LANDMARKS]
+    texts = found["text"].tolist()
+    landmarks = presence(texts[:LANDMARKS])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
     root = vectors[:, kept] / np.sqrt(values[kept])  # the landmarks' kernel to the power -1/2
-    features = (x @ landmarks.T) @ root
+    features = np.vstack([presence(texts[at : at + 128]) @ landmarks.T for at in range(0, len(texts), 128)]) @ root
     targets = np.where(found["lang"].to_numpy()[:, None] == np.array(names, object), 1.0, -1.0)
-    weights = np.linalg.solve(features.T @ features + RIDGE * len(x) * np.eye(features.shape[1]), features.T @ targets)
+    weights = np.linalg.solve(features.T @ features + RIDGE * len(texts) * np.eye(features.shape[1]), features.T @ targets)
     return LanguageModel(names, (landmarks.T @ (root @ weights)).astype(np.float32))
 
 

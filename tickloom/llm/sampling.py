@@ -37,19 +37,16 @@ def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
         """The sum of two exponential variates: a gamma variate of shape 2."""
         return -F.ln(uniform(draw, 0, 20) * uniform(draw, 20, 20))
 
-    # A pass shares each word's step width and shift; every sample draws a cost of its own.
-    draw = F.xxhash64("term", "pass")
     passes = terms.select(*keys, "term", "weight", F.explode(F.array(*map(F.lit, range(SAMPLES // PASS)))).alias("pass"))
-    passes = passes.select(*keys, "term", "pass", "weight", gamma(draw).alias("width"), uniform(draw, 40, 24).alias("shift"))
-    step = F.floor(F.col("weight") / F.col("width") + F.col("shift"))
-    passes = passes.select(*keys, "term", "pass", "width", "shift", step.alias("step")).select(
-        *keys, "pass", F.xxhash64("term", "pass", "step").alias("sample"), "term", F.exp(-F.col("width") * (F.col("step") - F.col("shift") + 1)).alias("factor")
-    )
 
     def least(k: int) -> Column:
-        # The value in the upper bits of a long, so that the least long brings its sample along.
-        value = (gamma(F.xxhash64("term", "pass", F.lit(k))) * F.col("factor") * F.lit(2.0**36)).cast("long")
-        return F.min(F.shiftleft(value, 4 * DIGITS).bitwiseOR(F.col("sample").bitwiseAND(F.lit(16**DIGITS - 1)))).alias(f"s{k}")
+        draw = F.xxhash64("term", "pass", F.lit(2 * k))
+        width, shift = gamma(draw), uniform(draw, 40, 24)
+        step = F.floor(F.col("weight") / width + shift)
+        value = F.ln(gamma(F.xxhash64("term", "pass", F.lit(2 * k + 1)))) - width * (step - shift + 1)
+        # The value, above -64, in the upper bits of a long, so that the least long brings its word and step along.
+        upper = F.shiftleft(((value + 64) * F.lit(2.0**40)).cast("long"), 4 * DIGITS)
+        return F.min(upper.bitwiseOR(F.col("term").bitwiseXOR(step).bitwiseAND(F.lit(16**DIGITS - 1)))).alias(f"s{k}")
 
     samples = passes.groupBy(*keys, "pass").agg(*map(least, range(PASS)))
     digits = (F.lpad(F.hex(F.col(f"s{k}").bitwiseAND(F.lit(16**DIGITS - 1))), DIGITS, "0") for k in range(PASS))

@@ -112,10 +112,11 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
     """Learn a lexicon from rows with text and toxic (0 or 1); others are left out.
 
     Uses at most `limit` rows, chosen by a hash of the text.  Texts that share their
-    longest word are near copies of each other and count once, so that one
+    three longest words are taken for near copies and count once, so that one
     often copied document does not bring its vocabulary in.
     """
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w).alias("size"), w.alias("word"))))
+    words = F.transform(F.array_distinct(F.split("text", r"\s+")), lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))
+    longest = F.slice(F.sort_array(words, asc=False), 1, 3)
     sample = (
         labelled.where("text is not null and toxic in (0, 1)")
         .select("text", F.col("toxic").cast("int").alias("toxic"))
