@@ -3,6 +3,7 @@ one record at a time, used as brute-force references for the Spark jobs."""
 
 import datetime as dt
 import json
+import re
 
 import numpy as np
 
@@ -20,19 +21,20 @@ def number_or_text(x):
     """A JSON number, or text holding a number, as a float; else None."""
     if _is_number(x):
         return float(x)
-    if isinstance(x, str):
-        try:
-            return float(x)
-        except ValueError:
-            return None
+    if isinstance(x, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", x, re.ASCII):
+        return float(x)
     return None
 
 
+def _no_constant(token):
+    raise ValueError(f"{token} is not JSON")
+
+
 def _loads(text):
     if text is None:
         return None
     try:
-        return json.loads(text)
+        return json.loads(text, parse_constant=_no_constant)
     except ValueError:
         return None
 

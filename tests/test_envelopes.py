@@ -37,7 +37,7 @@ VALUES = [
     (10, _with(volume=-1), "negative_volume"),
     (11, _with(price=0), "price_not_positive"),
     (12, _with(volume=0, price=1), None),
-    (13, '{"symbol":NaN}', "missing:market"),
+    (13, '{"symbol":NaN}', "not_object"),
     (14, _with(trades=5.5), None),
 ]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -55,9 +56,9 @@ def as_string(v: Column) -> Column:
 def number_or_numeric_text(v: Column) -> Column:
     """A double from a JSON number or from text holding a decimal number; NULL
     for anything else (booleans, objects, non-numeric text, null, absent)."""
-    # A variant cast reads both numbers and numeric text; only booleans, which
-    # it would turn into 1.0 / 0.0, need excluding.  Containers and null give NULL.
-    return F.when(type_name(v) != "BOOLEAN", F.try_variant_get(v, "$", "double"))
+    # A cast alone would also take text such as "NaN", "Infinity" or "1.5d".
+    decimal = is_json_string(v) & as_string(v).rlike(DECIMAL_TEXT)
+    return F.when(is_json_number(v) | decimal, F.try_variant_get(v, "$", "double"))
 
 
 def is_integral_text(text: Column) -> Column:

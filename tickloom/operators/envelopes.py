@@ -39,7 +39,9 @@ def parse_bars(envelopes: DataFrame) -> DataFrame:
     A field that is absent, null or of the wrong JSON type becomes NULL while
     the others keep their values; records without a symbol (broken JSON,
     non-objects) are dropped.  Repeated messages stay."""
-    data = F.from_json(_value_text(), RAW_BAR_SCHEMA)
+    # The reader takes the texts "NaN" and "Infinity" for numbers; a number sent as text is NULL.
+    doubles = "|".join(f.name for f in RAW_BAR_SCHEMA.fields if f.dataType.typeName() == "double")
+    data = F.from_json(F.regexp_replace(_value_text(), rf'"({doubles})"(\s*):\s*"[^"\\]*"', '"$1"$2:null'), RAW_BAR_SCHEMA)
     decoded = envelopes.select(
         "topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), data.alias("bar")
     ).select("topic", "partition", "offset", "kafka_timestamp", "bar.*").filter(F.col("symbol").isNotNull())
@@ -53,10 +55,8 @@ def parse_bars(envelopes: DataFrame) -> DataFrame:
 
 
 def _parsed_object(text: Column) -> Column:
-    # Python-style encoders write non-finite numbers as bare NaN / Infinity, which
-    # strict JSON rejects; read such a value as null so the record stays judgeable.
-    cleaned = F.regexp_replace(text, r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,\]}])", "$1null$3")
-    return J.parse_variant(cleaned)
+    # JSON has no NaN or Infinity: a record with such a bare token is no object.
+    return J.parse_variant(text)
 
 
 def _stage_fields(df: DataFrame, keys) -> DataFrame:
@@ -192,7 +192,7 @@ def route_bars(enriched: DataFrame, dead_letter: str = DEAD_LETTER_TOPIC) -> Dat
 def routing_audit(routed: DataFrame) -> DataFrame:
     """Routed records in total, per topic, and per (topic, market read back from
     the JSON), in one rollup pass."""
-    market = F.get_json_object(F.col("value"), "$.market")
+    market = F.from_json(F.col("value").cast("string"), "market string")["market"]  # takes a bare NaN beside it
     rolled = routed.select("topic", market.alias("market")).rollup("topic", "market").agg(
         F.count(F.lit(1)).alias("records"), F.grouping_id().alias("_gid")
     )

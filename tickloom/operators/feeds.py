@@ -102,7 +102,7 @@ def _crypto_frames(frames: DataFrame) -> DataFrame:
         n_text.try_cast("int"),
     )
     start_ms = F.when(J.is_json_number(kf["t"]), F.try_variant_get(kf["t"], "$", "bigint"))
-    closed = F.try_variant_get(kf["x"], "$", "boolean")
+    closed = F.when(J.type_name(kf["x"]) == "BOOLEAN", F.try_variant_get(kf["x"], "$", "boolean"))
     staged = staged.withColumns({"_trades": trades, "_start": start_ms, "_closed": closed})
     trades, start_ms, closed = F.col("_trades"), F.col("_start"), F.col("_closed")
     usable = (

@@ -44,7 +44,7 @@ def split_heavy_buckets(
     samples_per_split: int = 64,
     seed: int = 17,
 ) -> DataFrame:
-    """Add ``_bucket``: ``bucket``, with any (key, bucket) of more than
+    """Add ``_bucket``, a pair of ``bucket`` and a range number, with any (key, bucket) of more than
     ``max_rows`` rows cut into contiguous ranges of ``order`` of about
     ``max_rows`` rows each.
 
@@ -62,7 +62,7 @@ def split_heavy_buckets(
         .checkpoint()
     )
     if heavy.isEmpty():
-        return base.withColumnRenamed("_base", BUCKET)
+        return base.withColumn(BUCKET, F.struct("_base", F.lit(0).alias("_part"))).drop("_base")
     point = F.struct(*[F.col(c) for c in order])
     rate = min(1.0, samples_per_split / max_rows)
     sample = base.sample(fraction=rate, seed=seed).join(heavy, [key, "_base"], "left_semi")
@@ -79,7 +79,7 @@ def split_heavy_buckets(
         F.size(F.filter(F.col("_cuts"), lambda cut: cut <= point)))
     return (
         base.join(cuts, [key, "_base"], "left")
-        .withColumn(BUCKET, F.col("_base") * F.lit(1 << 20) + part)
+        .withColumn(BUCKET, F.struct("_base", part.alias("_part")))
         .drop("_base", "_cuts")
     )
 
@@ -106,12 +106,10 @@ def trailing_window(
 
     * Bulk: one shuffle on (key, bucket) and a window inside each bucket.  A row
       at position ``size`` or later in its bucket has its whole history there.
-    * Edges: the first and last ``size`` rows of every bucket, found with
-      ``row_number() <= size`` filters that Spark turns into map-side group
-      limits, so only a few rows per bucket and task cross the network.  That
-      set holds every true predecessor of each bucket's first ``size`` rows;
-      a window over it per key repairs those rows.  It has at most 2·size rows
-      per bucket however many bars a key has.
+    * Edges: the first and last ``size`` rows of every bucket, from the same
+      shuffle.  That set holds every true predecessor of each bucket's first
+      ``size`` rows; a window over it per key repairs those rows.  It has at most
+      2·size rows per bucket however many bars a key has.
 
     Lags are read from one collected frame with ``element_at``, which stays
     inside generated code.
@@ -142,23 +140,14 @@ def trailing_window(
     else:
         bucketed = split_heavy_buckets(df, key, order, bucket, max_bucket_rows, split_samples)
     in_bucket = Window.partitionBy(key, BUCKET).orderBy(*ordering)
-    bulk = (
-        bucketed.withColumn(POS, F.row_number().over(in_bucket))
-        .withColumns(stats(in_bucket))
-        .filter(F.col(POS) > size)
-    )
-    heads = bucketed.withColumn(POS, F.row_number().over(in_bucket)).filter(F.col(POS) <= size)
-    from_end = Window.partitionBy(key, BUCKET).orderBy(*descending)
-    counts = bucketed.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias(LEN))
-    tails = (
-        bucketed.withColumn("_from_end", F.row_number().over(from_end))
-        .filter(F.col("_from_end") <= size)
-        .join(counts, [key, BUCKET])
-        .withColumn(POS, F.col(LEN) - F.col("_from_end") + 1)
-        .filter(F.col(POS) > size)
-        .drop("_from_end", LEN)
-    )
-    edges = heads.unionByName(tails)
+    placed = bucketed.withColumns({
+        POS: F.row_number().over(in_bucket),
+        LEN: F.count(F.lit(1)).over(Window.partitionBy(key, BUCKET)),
+    })
+    bulk = placed.withColumns(stats(in_bucket)).filter(F.col(POS) > size)
+    # One condition for both edges: a plain row_number() limit would be planned
+    # before the shuffle, and the two branches could not share it.
+    edges = placed.filter((F.col(POS) <= size) | (F.col(POS) > F.col(LEN) - size))
     repaired = edges.withColumns(stats(Window.partitionBy(key).orderBy(*ordering))).filter(F.col(POS) <= size)
     keep = cols + list(stats(in_bucket).keys())
     return unpack(bulk.select(*keep).unionByName(repaired.select(*keep)))

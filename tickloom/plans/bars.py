@@ -218,7 +218,7 @@ def prediction_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("estimates"),
         F.avg(err).alias("mean_abs_error"),
-        F.avg(err / F.col("close")).alias("mean_abs_relative_error"),
+        F.avg(F.try_divide(err, F.col("close"))).alias("mean_abs_relative_error"),
         F.avg("prediction_confidence").alias("mean_confidence"),
         F.avg(F.when(F.col("prediction_direction") == "UP", 1.0).otherwise(0.0)).alias("up_share"),
     )

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.records import JSON_OPTIONS
 from tickloom.functions.time import parse_bar_time
@@ -52,10 +54,11 @@ def run_available_now(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def run_all_available_now(writers) -> None:
+def run_all(writers, every: str | None = None) -> None:
     """Start several streams together (as one job runs its queries side by side),
-    wait for all of them, and surface the first error."""
-    started = [w.trigger(availableNow=True).start() for w in writers]
+    wait for all of them, and surface the first error.  They process what is
+    there and end, or start a micro-batch ``every`` so often until stopped."""
+    started = [(w.trigger(processingTime=every) if every else w.trigger(availableNow=True)).start() for w in writers]
     for query in started:
         query.awaitTermination()
     for query in started:
@@ -63,6 +66,16 @@ def run_all_available_now(writers) -> None:
             raise RuntimeError(str(query.exception()))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream wrote, in its declared types; an empty table if no row survived."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_parquet(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
     """Parquet file sink: exactly-once per micro-batch, thanks to its commit log."""
     writer = stream.writeStream.format("parquet").outputMode("append") \
@@ -131,7 +144,7 @@ def sink_clean_topics(spark: SparkSession, data_dir: str, source: TopicSource |
     run_available_now(append_records_stream(routed, target, f"{out}/checkpoint"))
     if target.bootstrap_servers:
         return E.route_bars(quality.enrich_bars(E.parse_bars(read_table(spark, data_dir, "feed_envelopes"))))
-    return spark.read.parquet(target.path).select(*SOURCE_ID, "topic", "key", "value")
+    return read_written(spark, target.path, routed.schema).select(*SOURCE_ID, "topic", "key", "value")
 
 
 def decode_clean_records(records: DataFrame) -> DataFrame:
@@ -171,8 +184,10 @@ def bar_table_writer(path: str, keep: tuple[str, ...]) -> Callable[[DataFrame, i
     return write
 
 
-def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+def read_bar_table(spark: SparkSession, path: str, enriched: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The stored bar table that a stream of ``enriched`` bars filled."""
+    rows = serving.bar_table_rows(enriched, keep=keep)
+    return read_written(spark, path, rows.schema).select(*keep, *BAR_TABLE_COLUMNS)
 
 
 def sink_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,30 +196,38 @@ def sink_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "bar-table")
     stream = quality.enrich_bars(read_file_stream(spark, table_path(data_dir, "market_bars")))
     run_available_now(append_batches(stream, bar_table_writer(f"{out}/table", ("seq",)), f"{out}/checkpoint"))
-    return read_bar_table(spark, f"{out}/table").select("seq", *BAR_TABLE_COLUMNS)
+    return read_bar_table(spark, f"{out}/table", stream, ("seq",))
 
 
-def ingest_queries(spark: SparkSession, raw: DataFrame, out: str):
+def ingest_queries(spark: SparkSession, raw: DataFrame, out: str, target: TopicTarget | None = None,
+                   write_bars: Callable[[DataFrame, int], None] | None = None):
     """The main bar stream's three queries over one parsed stream: running
-    market counts, clean-topic records, and the stored bar table."""
+    market counts, clean-topic records, and the stored bar table.  The records
+    go to ``target`` and the bars to ``write_bars``; both default to files under ``out``."""
     parsed = E.parse_bars(raw)
     enriched = quality.enrich_bars(parsed)
     counts = market_count_query(parsed, f"{out}/market_counts", f"{out}/checkpoints/market_counts")
-    topics = append_records_stream(E.route_bars(enriched), TopicTarget(path=f"{out}/clean_topics"),
+    topics = append_records_stream(E.route_bars(enriched), target or TopicTarget(path=f"{out}/clean_topics"),
                                    f"{out}/checkpoints/clean_topics")
-    table = append_batches(_with_source_id(enriched), bar_table_writer(f"{out}/bar_table", tuple(SOURCE_ID)),
-                           f"{out}/checkpoints/bar_table")
+    write_bars = write_bars or bar_table_writer(f"{out}/bar_table", tuple(SOURCE_ID))
+    table = append_batches(_with_source_id(enriched), write_bars, f"{out}/checkpoints/bar_table")
     return counts, topics, table
 
 
 def ingest_clean_bars(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
-                      out: str | None = None) -> DataFrame:
+                      out: str | None = None, target: TopicTarget | None = None,
+                      write_bars: Callable[[DataFrame, int], None] | None = None, every: str | None = None) -> DataFrame:
     """Main stream job: raw topics to clean topics and the stored bar table, with a
-    running market count.  Returns the stored bar table."""
+    running market count.  Returns the stored bar table.
+
+    With ``every`` (such as "10 seconds") it starts a micro-batch at that pace and
+    runs until it is stopped; without, it takes what is there and ends.  Bars
+    that ``write_bars`` stores elsewhere (see ``jdbc_bar_writer``) are not returned."""
     out = out or run_dir(spark, "ingest")
     raw = read_topic_stream(spark, _envelope_source(spark, data_dir, source), RAW_TOPICS)
-    run_all_available_now(ingest_queries(spark, raw, out))
-    return read_bar_table(spark, f"{out}/bar_table").select(*SOURCE_ID, *BAR_TABLE_COLUMNS)
+    run_all(ingest_queries(spark, raw, out, target, write_bars), every)
+    enriched = _with_source_id(quality.enrich_bars(E.parse_bars(raw)))
+    return read_bar_table(spark, f"{out}/bar_table", enriched, tuple(SOURCE_ID))
 
 
 # Signal table -------------------------------------------------------------------
@@ -234,7 +257,7 @@ ARCHIVE_ROWS_PER_FILE = 5_000_000
 def archive_columns(enriched: DataFrame) -> DataFrame:
     """Enriched bars with the UTC year, month and day of their bar time."""
     day = utc_day(parse_bar_time("timestamp"))
-    return enriched.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
+    return enriched.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day), "market_text": F.col("market")})
 
 
 ARCHIVE_PARTITIONS = ["market", "year", "month", "day"]
@@ -255,9 +278,10 @@ def sink_partitioned(spark: SparkSession, data_dir: str, streamed: bool = True)
         run_available_now(writer)
     else:
         rows = archive_columns(quality.enrich_bars(read_table(spark, data_dir, "market_bars")))
-        rows.write.option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE) \
+        rows.hint("rebalance", *ARCHIVE_PARTITIONS).write.option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE) \
             .partitionBy(*ARCHIVE_PARTITIONS).parquet(f"{out}/table")
-    return spark.read.parquet(f"{out}/table").select(*rows.columns)
+    # A folder name cannot tell an empty market from none, so the market is also a column of the files.
+    return read_written(spark, f"{out}/table", rows.schema).withColumn("market", F.col("market_text")).drop("market_text")
 
 
 # Signal stream ------------------------------------------------------------------
@@ -265,11 +289,6 @@ def sink_partitioned(spark: SparkSession, data_dir: str, streamed: bool = True)
 STREAM_BAR_COLUMNS = ["symbol", "market", "time", "open", "high", "low", "close", "volume",
                       "price_range", "body_size", "upper_shadow", "lower_shadow", "is_bullish"]
 
-# Files per micro-batch for the signal streams: a bounded micro-batch bounds the
-# rows one symbol's state update handles at once.
-SIGNAL_FILES_PER_TRIGGER = 16
-
-
 def run_signal_stream(scored: DataFrame, key: list[str], order: list[str], bucket, out: str,
                       shape: Callable[[DataFrame], DataFrame], state: str = "table") -> DataFrame:
     """Run a signal stream to the end of its input and return its output table.
@@ -282,7 +301,7 @@ def run_signal_stream(scored: DataFrame, key: list[str], order: list[str], bucke
     if state == "keyed":
         rows = shape(signals.score_bars(attach_stream_history(slim, order)))
         run_available_now(append_parquet(rows, f"{out}/output", f"{out}/checkpoint"))
-        return spark_of(scored).read.parquet(f"{out}/output")
+        return read_written(spark_of(scored), f"{out}/output", rows.schema)
 
     def emit(wide: DataFrame, batch_id: int) -> None:
         shape(wide).write.mode("overwrite").parquet(f"{out}/output/batch_id={batch_id}")
@@ -301,10 +320,13 @@ def _signal_table_rows(wide: DataFrame) -> DataFrame:
 
 
 def stream_signals(spark: SparkSession, data_dir: str, bars_path: str | None = None,
-                   out: str | None = None, max_files_per_trigger: int | None = SIGNAL_FILES_PER_TRIGGER,
+                   out: str | None = None, max_files_per_trigger: int | None = None,
                    state: str = "table") -> DataFrame:
     """Score bars as they arrive, keeping each symbol's last 20 bars as state
-    between micro-batches.  History follows arrival order (seq)."""
+    between micro-batches.  History follows arrival order (seq).
+
+    Files carry no order among themselves, so by default one micro-batch takes all
+    that are there; set a limit only for files that arrive in ``seq`` order."""
     out = out or run_dir(spark, "signal-stream")
     bars = read_file_stream(spark, bars_path or table_path(data_dir, "market_bars"), max_files_per_trigger)
     scored = signals.scored_bars(quality.enrich_bars(bars))
@@ -320,7 +342,7 @@ def _alert_rows(wide: DataFrame) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, state: str = "table") -> DataFrame:
     """Alert stream: anomalous bars as they arrive, with their ratios."""
     out = run_dir(spark, "alerts")
-    bars = read_file_stream(spark, table_path(data_dir, "market_bars"), SIGNAL_FILES_PER_TRIGGER)
+    bars = read_file_stream(spark, table_path(data_dir, "market_bars"))
     scored = signals.scored_bars(quality.enrich_bars(bars))
     return run_signal_stream(scored, ["seq"], ["seq"], number_bucket, out, _alert_rows, state)
 
@@ -368,14 +390,15 @@ JDBC_BATCH_ROWS = 10_000
 
 
 def jdbc_bar_writer(url: str, table: str, properties: dict | None = None,
-                    nan_as_null: bool = False) -> Callable[[DataFrame, int], None]:
+                    nan_as_null: bool = False, keep: tuple[str, ...] = ("seq",)) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler appending bar-table rows over JDBC.  A retried batch
     is appended again (at-least-once); ``batch_id`` is stored so readers can
-    drop repeats.  ``nan_as_null`` serves databases without IEEE NaN."""
+    drop repeats.  ``keep`` names the columns that identify a bar's message.
+    ``nan_as_null`` serves databases without IEEE NaN."""
     props = dict(properties or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = serving.bar_table_rows(batch, keep=("seq",)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = serving.bar_table_rows(batch, keep=keep).withColumn("batch_id", F.lit(batch_id).cast("long"))
         if nan_as_null:
             rows = rows.withColumns({
                 c: F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), F.col(c))
@@ -387,7 +410,8 @@ def jdbc_bar_writer(url: str, table: str, properties: dict | None = None,
     return write
 
 
-def jdbc_sink_retries(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def jdbc_sink_retries(spark: SparkSession, data_dir: str, url: str | None = None,
+                      table: str = "stored_bars") -> DataFrame:
     """Stored bar table in a database, appended per micro-batch.  Without a URL it
     uses an in-process Derby database, visible only to this Spark process."""
     import uuid
@@ -397,6 +421,6 @@ def jdbc_sink_retries(spark: SparkSession, data_dir: str, url: str | None = None
     derby = url.startswith("jdbc:derby")
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if derby else {}
     stream = quality.enrich_bars(read_file_stream(spark, table_path(data_dir, "market_bars")))
-    writer = jdbc_bar_writer(url, "OHLCV_TICKS", props, nan_as_null=derby)
+    writer = jdbc_bar_writer(url, table, props, nan_as_null=derby)
     run_available_now(append_batches(stream, writer, f"{out}/checkpoint"))
-    return spark.read.jdbc(url, "OHLCV_TICKS", properties=props)
+    return spark.read.jdbc(url, table, properties=props)
