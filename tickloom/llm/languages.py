@@ -25,6 +25,8 @@ PLACES = 1 << 15
 #: Labelled texts that the regression is fitted on, and landmarks among them, at most.
 TRAINING_ROWS = 4000
 LANDMARKS = 400
+#: Languages that are told apart, the most frequent ones, at most.
+LANGUAGES = 1000
 RIDGE = 1e-3
 #: How steeply the regressions' lead over each other turns into a score.
 STEEPNESS = 8.0
@@ -72,10 +74,10 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
     the text.  Without any training text the model answers `und` throughout.
     """
     chosen = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    sizes = chosen.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = chosen.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES)
     share = max(1, limit // max(1, sizes.count()))
     # A hash thins every language to about twice its share first, so that a frequent one is not sorted in one task.
-    thinned = chosen.join(sizes, "lang").where(F.pmod("hash", F.lit(1 << 20)) * F.col("size") <= 2 * share * (1 << 20))
+    thinned = chosen.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1 << 20)) * F.col("size") <= 2 * share * (1 << 20))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     rows = thinned.withColumn("place", place).where(F.col("place") <= share).select("lang", "text", "hash")
     found = rows.toPandas().drop_duplicates(["lang", "text"]).sort_values(["hash", "lang"])

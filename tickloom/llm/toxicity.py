@@ -117,10 +117,11 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
     """
     words = F.transform(F.array_distinct(F.split("text", r"\s+")), lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))
     longest = F.slice(F.sort_array(words, asc=False), 1, 3)
+    known = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("hash"))
+    # The hash thins the rows to about twice the limit first, so that the limit's one task reads no more of a larger table.
+    thinned = known.where(F.pmod("hash", F.lit(1 << 30)) <= (1 << 30) * min(1.0, 2 * limit / max(1, known.count())))
     sample = (
-        labelled.where("text is not null and toxic in (0, 1)")
-        .select("text", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("text"), "toxic").limit(limit)
+        thinned.orderBy("hash", "toxic").limit(limit)
         .withColumn("longest", longest).dropDuplicates(["longest", "toxic"]).select("text", "toxic").repartition(TASKS, "text").checkpoint()
     )
     counts = _counts(sample, lambda: _beginnings, "term").checkpoint()
