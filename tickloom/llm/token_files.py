@@ -33,7 +33,7 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
 
     Null texts count as empty.  Rows go in ascending order of doc_id, null ids
     first, rows with equal ids by text; other columns are left out.  Under `path`
-    lie `blocks` and the `frequencies` that reading needs.
+    lie `blocks` and what reading needs besides: `starts` and `frequencies`.
     """
     spark = docs.sparkSession
     raw_schema, block_schema = _arrow("part block docs lengths ids"), _arrow("part block docs lengths segments")
@@ -71,6 +71,13 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
     raw = spark.read.parquet(raw_path)
     # A row per id of the vocabulary at most.
     raw.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).coalesce(1).write.parquet(f"{path}/frequencies")
+    # Where each block begins: sums within a part, then over the parts, which are as many as the writer had tasks.
+    # A small table of its own, so that reading can place the blocks without moving them.
+    sizes = raw.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(before.orderBy("part")), F.lit(0)).alias("parts"))
+    inside = F.coalesce(F.sum("size").over(before.partitionBy("part").orderBy("block")), F.lit(0))
+    sizes.withColumn("inside", inside).join(earlier, "part").select("part", "block", (F.col("parts") + F.col("inside")).alias("begin")).write.parquet(f"{path}/starts")
     table = read_table(spark, path)
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +101,6 @@ def read_table(spark: SparkSession, path: str) -> rans.Table:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Per document: doc_id, start (ids of all documents before it), n_tokens and ids, from the files alone."""
     table = read_table(spark, path)
-    blocks = spark.read.parquet(f"{path}/blocks")
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,17 +110,12 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * len(ends), pa.int32()), pa.array([row["block"]] * len(ends), pa.int32()), pa.array(row["docs"], pa.int64()), pa.array(starts, pa.int64()), pa.array(row["lengths"], pa.int64()), pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)], pa.binary())],
-                    ["part", "block", "doc_id", "inside", "n_tokens", "ids"],
+                    [pa.array(row["docs"], pa.int64()), pa.array(row["begin"] + starts, pa.int64()), pa.array(row["lengths"], pa.int64()), pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)], pa.binary())],
+                    ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    # Where each block begins: sums within a part, then over the parts, which are as many as the writer had tasks.
-    sizes = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(before.orderBy("part")), F.lit(0)).alias("parts"))
-    begins = sizes.select("part", "block", F.coalesce(F.sum("size").over(before.partitionBy("part").orderBy("block")), F.lit(0)).alias("blocks")).join(earlier, "part")
-    found = blocks.mapInArrow(expand, "part int, block int, doc_id long, inside long, n_tokens long, ids binary")
-    return found.join(begins, ["part", "block"]).select("doc_id", (F.col("parts") + F.col("blocks") + F.col("inside")).alias("start"), "n_tokens", "ids")
+    placed = spark.read.parquet(f"{path}/blocks").join(spark.read.parquet(f"{path}/starts"), ["part", "block"])
+    return placed.select("docs", "lengths", "segments", "begin").mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def checksums(found: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ class ByteEncoder(PieceEncoder):
         return [(first,), *rest]
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # the only call that keeps no offsets
+        return np.array(found.ids, "<u4")
 
     def encode_new(self, pieces: list[Hashable]) -> list[bytes]:
         """Encodes all plain pieces as one text; each begins where a token begins with a space."""
