@@ -83,7 +83,10 @@ class WordBpe(PieceEncoder):
             sound[i] &= sound[self.left[i]] and sound[self.right[i]]
         self.vocab = {t: i for t, i in vocab.items() if sound[i]}
         self.base = vocab
-        self.longest = max(map(len, self.vocab))
+        #: Length of the longest token that begins with these two letters.
+        self.reach: dict[str, int] = {}
+        for token in self.vocab:
+            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
 
     def _own(self, token: str) -> str:
         return token[: -len(self.suffix)] + END if token.endswith(self.suffix) else token
@@ -112,9 +115,9 @@ class WordBpe(PieceEncoder):
 
     def guess(self, word: str) -> list[int]:
         """Cover a word from the left with the longest tokens."""
-        out, at, end, vocab = [], 0, len(word), self.vocab
+        out, at, end, vocab, reach = [], 0, len(word), self.vocab, self.reach
         while at < end:
-            stop = min(end, at + self.longest)
+            stop = min(end, at + reach.get(word[at : at + 2], 1))
             while True:
                 if stop != end - 1 and (i := vocab.get(word[at:stop])) is not None:  # the end mark never stands alone
                     break
