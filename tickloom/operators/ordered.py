@@ -84,6 +84,34 @@ def split_heavy_buckets(
     )
 
 
+def _history(spec, size: int, sums: Sequence[str], lags: Sequence[str]) -> dict[str, Column]:
+    # One sliding frame for every statistic: Spark evaluates aggregates that
+    # share a frame together, once per row.
+    frame = spec.rowsBetween(-size, -1)
+    out = {"hist_n": F.count(F.lit(1)).over(frame)}
+    out.update({f"sum_{c}": F.sum(c).over(frame) for c in sums})
+    out.update({f"_hist_{c}": F.collect_list(c).over(frame) for c in lags})
+    return out
+
+
+def _spread_lags(frame: DataFrame, size: int, lags: Sequence[str]) -> DataFrame:
+    n = F.col("hist_n").cast("int")
+    lag_cols = {
+        f"lag_{c}_{k}": F.when(n >= k, F.element_at(F.col(f"_hist_{c}"), -k))
+        for c in lags for k in range(1, size + 1)
+    }
+    return frame.withColumns(lag_cols).drop(*[f"_hist_{c}" for c in lags])
+
+
+def short_trailing_window(
+    df: DataFrame, key: str, order: Sequence[str], size: int = 20, sums: Sequence[str] = (), lags: Sequence[str] = ()
+) -> DataFrame:
+    """``trailing_window`` for rows of which every key has a bounded few, such as
+    its newest ones: one plain window per key, and the input is read once."""
+    spec = Window.partitionBy(key).orderBy(*order)
+    return _spread_lags(df.withColumns(_history(spec, size, sums, lags)), size, lags)
+
+
 def trailing_window(
     df: DataFrame,
     key: str,
@@ -116,24 +144,9 @@ def trailing_window(
     """
     cols = list(df.columns)
     ordering = [F.col(c) for c in order]
-    descending = [F.col(c).desc() for c in order]
 
     def stats(spec) -> dict[str, Column]:
-        # One sliding frame for every statistic: Spark evaluates aggregates that
-        # share a frame together, once per row.
-        frame = spec.rowsBetween(-size, -1)
-        out = {"hist_n": F.count(F.lit(1)).over(frame)}
-        out.update({f"sum_{c}": F.sum(c).over(frame) for c in sums})
-        out.update({f"_hist_{c}": F.collect_list(c).over(frame) for c in lags})
-        return out
-
-    def unpack(frame: DataFrame) -> DataFrame:
-        n = F.col("hist_n").cast("int")
-        lag_cols = {
-            f"lag_{c}_{k}": F.when(n >= k, F.element_at(F.col(f"_hist_{c}"), -k))
-            for c in lags for k in range(1, size + 1)
-        }
-        return frame.withColumns(lag_cols).drop(*[f"_hist_{c}" for c in lags])
+        return _history(spec, size, sums, lags)
 
     if max_bucket_rows is None:
         bucketed = df.withColumn(BUCKET, bucket)
@@ -150,7 +163,7 @@ def trailing_window(
     edges = placed.filter((F.col(POS) <= size) | (F.col(POS) > F.col(LEN) - size))
     repaired = edges.withColumns(stats(Window.partitionBy(key).orderBy(*ordering))).filter(F.col(POS) <= size)
     keep = cols + list(stats(in_bucket).keys())
-    return unpack(bulk.select(*keep).unionByName(repaired.select(*keep)))
+    return _spread_lags(bulk.select(*keep).unionByName(repaired.select(*keep)), size, lags)
 
 
 def running_max_before(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import signals as S
 from tickloom.functions.candles import finite
 from tickloom.functions.time import parse_bar_time
-from tickloom.operators.ordered import time_bucket, trailing_window
+from tickloom.operators.ordered import short_trailing_window, time_bucket, trailing_window
 
 WARM_UP_DIRECTION = "INSUFFICIENT_DATA"
 
@@ -37,15 +37,17 @@ def with_history(
     order: Sequence[str] = ("time", "seq"),
     bucket: Column | None = None,
     size: int = S.HISTORY_SIZE,
+    few_bars: bool = False,
 ) -> DataFrame:
     """Attach each bar's trailing history statistics: count, volume and range
-    sums, and the previous closes (``lag_close_1`` is one bar back)."""
+    sums, and the previous closes (``lag_close_1`` is one bar back).  Set
+    ``few_bars`` if the input holds only a bounded few bars of each symbol."""
+    statistics = {"size": size, "sums": ["volume", "price_range"], "lags": ["close"]}
+    if few_bars:
+        return short_trailing_window(scored, "symbol", order, **statistics)
     if bucket is None:
         bucket = time_bucket(order[0])
-    return trailing_window(
-        scored, "symbol", order, bucket=bucket, size=size,
-        sums=["volume", "price_range"], lags=["close"],
-    )
+    return trailing_window(scored, "symbol", order, bucket=bucket, **statistics)
 
 
 def score_bars(

@@ -251,7 +251,7 @@ def symbol_overview(spark: SparkSession, data_dir: str, size: int = 20) -> DataF
         .drop("_rn")
     )
     latest = (
-        signals.score_bars(signals.with_history(tail, size=size), size=size)
+        signals.score_bars(signals.with_history(tail, size=size, few_bars=True), size=size)
         .withColumn("_rn", F.row_number().over(newest))
         .filter(F.col("_rn") == 1)
         .select("symbol",
