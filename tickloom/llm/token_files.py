@@ -24,7 +24,7 @@ SEGMENTS = "array<struct<words: binary, states: binary, ids: bigint, crc: bigint
 def _arrow(schema: str) -> pa.Schema:
     """The Arrow form of this module's few column kinds."""
     segment = pa.struct([("words", pa.binary()), ("states", pa.binary()), ("ids", pa.int64()), ("crc", pa.int64())])
-    kinds = {"part": pa.int32(), "block": pa.int32(), "docs": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "ids": pa.binary(), "segments": pa.list_(segment)}
+    kinds = {"part": pa.int32(), "block": pa.int32(), "docs": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "used": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "ids": pa.binary(), "segments": pa.list_(segment)}
     return pa.schema([(name, kinds[name]) for name in schema.split()])
 
 
@@ -36,7 +36,7 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
     lie `blocks` and what reading needs besides: `starts` and `frequencies`.
     """
     spark = docs.sparkSession
-    raw_schema, block_schema = _arrow("part block docs lengths ids"), _arrow("part block docs lengths segments")
+    raw_schema, block_schema = _arrow("part block docs lengths used counts ids"), _arrow("part block docs lengths segments")
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, block = byte_encoder(vocabulary), TaskContext.get().partitionId(), 0
@@ -44,7 +44,12 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
         size = 0
 
         def close() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"part": part, "block": block, "docs": [d for d, _ in held], "lengths": [len(i) // 4 for _, i in held], "ids": b"".join(i for _, i in held)}], raw_schema)
+            ids = b"".join(i for _, i in held)
+            counts = np.bincount(np.frombuffer(ids, "<u4"))
+            used = np.flatnonzero(counts)
+            return pa.RecordBatch.from_pylist(
+                [{"part": part, "block": block, "docs": [d for d, _ in held], "lengths": [len(i) // 4 for _, i in held], "used": used, "counts": counts[used], "ids": ids}], raw_schema
+            )
 
         for some in rows(batches, "doc_id", "text"):
             for (doc, _), ids in zip(some, encoder.encode([t for _, t in some]), strict=True):
@@ -56,21 +61,13 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
         if held:
             yield close()
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for some in rows(batches, "ids", size=1):
-            found = np.bincount(np.frombuffer(some[0][0], "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "count"])
-
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
     raw_path = run_dir(spark, "token-ids")
-    ordered.mapInArrow(tokenize, f"{INDEX}, ids binary").write.option("compression", "zstd").parquet(raw_path)
+    ordered.mapInArrow(tokenize, f"{INDEX}, used array<bigint>, counts array<bigint>, ids binary").write.option("compression", "zstd").parquet(raw_path)
     raw = spark.read.parquet(raw_path)
     # A row per id of the vocabulary at most.
-    raw.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).coalesce(1).write.parquet(f"{path}/frequencies")
+    used = raw.select(F.inline(F.arrays_zip("used", "counts"))).toDF("id", "count")
+    used.groupBy("id").agg(F.sum("count").alias("count")).coalesce(1).write.parquet(f"{path}/frequencies")
     # Where each block begins: sums within a part, then over the parts, which are as many as the writer had tasks.
     # A small table of its own, so that reading can place the blocks without moving them.
     sizes = raw.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
@@ -87,7 +84,7 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
                 row["segments"] = rans.encode(np.frombuffer(row.pop("ids"), "<u4"), table)
                 yield pa.RecordBatch.from_pylist([row], block_schema)
 
-    raw.mapInArrow(compress, f"{INDEX}, segments {SEGMENTS}").write.option("compression", "none").parquet(f"{path}/blocks")
+    raw.drop("used", "counts").mapInArrow(compress, f"{INDEX}, segments {SEGMENTS}").write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_table(spark: SparkSession, path: str) -> rans.Table:
