@@ -11,8 +11,6 @@ with a suffix and drop white space.
 
 from __future__ import annotations
 
-import json
-import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,16 +18,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tokens import PieceEncoder, rows
+from tickloom.llm.tokens import WordEncoder, rows
 
 #: Stands for the word-end suffix inside this module; no byte is written as a line feed.
 END = "\n"
 NEVER = np.iinfo(np.int64).max
-SPACES = regex.compile(r"\s+", regex.V1)
 
 
 def byte_letters() -> list[str]:
@@ -39,27 +35,15 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
 
-class WordBpe(PieceEncoder):
+class WordBpe(WordEncoder):
     """Encoder and decoder for one vocabulary file."""
 
-    def __init__(self, path: str) -> None:
-        super().__init__()
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
-        self.suffix = model["end_of_word_suffix"]
-        if not self.suffix or spec["decoder"] or split["behavior"] != "Removed":
-            raise ValueError(f"{path}: only vocabularies with a word-end suffix and no decoder are supported")
-        self.words = regex.compile(split["pattern"]["Regex"], regex.V1)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = special
-        self.specials = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
+    def prepare(self, path: str, model: dict) -> None:
         self.letters = byte_letters()
-
         vocab = {self._own(t): i for t, i in model["vocab"].items()}
-        size = max([*vocab.values(), *special.values()]) + 1
+        size = max([*vocab.values(), *self.special.values()]) + 1
         self.text = [""] * size
-        for token, i in [*model["vocab"].items(), *special.items()]:
+        for token, i in [*model["vocab"].items(), *self.special.items()]:
             self.text[i] = token
         # How each token arises: by which merge (its rank), and of which two tokens.
         self.born = np.full(size, -1, np.int64)
@@ -143,39 +127,18 @@ class WordBpe(PieceEncoder):
                 found[at] = ranks.get((out[at], out[at + 1]), none)
         return out
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        guesses = [self.guess(w) for w in words]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Guess all words, check all boundaries at once, and merge the words that fail."""
+        spelt = [(w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode()))) + END for w in words]
+        guesses = [self.guess(w) for w in spelt]
         sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
         flat = np.fromiter((i for g in guesses for i in g), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(words)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         wrong = inner[~self.apart(flat[inner], flat[inner + 1])]
         for k in np.unique(owner[wrong]):
-            guesses[k] = self.merge(words[k])
-        return {w: array("I", g).tobytes() for w, g in zip(words, guesses, strict=True)}
-
-    def split(self, text: str) -> list[str | int]:
-        """A text's words in byte letters with end marks, and its special tokens as ids."""
-        if text.isascii() and text.isprintable() and not self.specials.search(text):  # the usual case, in which nothing needs folding
-            return [w + END for w in self.words.findall(text.lower())]
-        out: list[str | int] = []
-        at = 0
-        for m in [*self.specials.finditer(text), None]:
-            part = SPACES.sub(" ", unicodedata.normalize("NFC", text[at : m.start() if m else None]))
-            part = "".join(map(str.lower, part))  # letter by letter: a word's end changes no letter
-            out += ["".join(map(self.letters.__getitem__, w.encode())) + END for w in self.words.findall(part)]
-            if m:
-                out.append(self.special[m[0]])
-                at = m.end()
-        return out
-
-    def pieces(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
-
-    def encode_new(self, pieces: list[str]) -> list[bytes]:
-        split = [self.split(p) for p in pieces]
-        known = self.encode_words(list({w for words in split for w in words if type(w) is str}))
-        return [b"".join(known[w] if type(w) is str else array("I", [w]).tobytes() for w in words) for words in split]
+            guesses[k] = self.merge(spelt[k])
+        return [array("I", g).tobytes() for g in guesses]
 
     def decode(self, ids: bytes) -> str:
         """Tokens as the vocabulary writes them, joined by spaces, special ones included."""

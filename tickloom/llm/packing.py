@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.bpe import word_bpe
-from tickloom.llm.tokens import rows
+from tickloom.llm.tokens import rows, word_encoder
 
 #: Pieces that one island packs at a time.
 SHARD_PIECES = 4096
@@ -40,10 +39,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, width = word_bpe(vocabulary), 4 * capacity
+        encoder, width = word_encoder(vocabulary), 4 * capacity
         for part in rows(batches, "doc_id", "text"):
             found = []
-            for (doc, _), ids in zip(part, bpe.encode([t for _, t in part]), strict=True):
+            for (doc, _), ids in zip(part, encoder.encode([t for _, t in part]), strict=True):
                 ids += bytes(4)
                 cuts = range(0, len(ids), width)
                 found += [(doc, k, at // 4, len(cut := ids[at : at + width]) // 4, zlib.crc32(cut)) for k, at in enumerate(cuts)]
