@@ -96,9 +96,10 @@ class ByteEncoder(PieceEncoder):
         return [library_ids(self.tokenizer, first).tobytes() + ids for (first, _, _), ids in zip(cut, rest, strict=True)]
 
     def encode_new(self, pieces: list[str]) -> list[bytes]:
-        """Encodes all plain pieces, each after a space, as one text; each begins where a token begins with a space."""
+        """Encodes plain pieces, each after a space, many as one text; each begins where a token begins with a space."""
         plain = [p for p in pieces if p and not p[0].isspace()]
-        ids = library_ids(self.tokenizer, "".join(f" {p}" for p in plain))
+        # The library is fastest on texts of a few thousand letters.
+        ids = np.concatenate([np.zeros(0, "<u4"), *(library_ids(self.tokenizer, " " + " ".join(plain[at : at + 256])) for at in range(0, len(plain), 256))])
         data, cuts = ids.tobytes(), [*(np.flatnonzero(self.spaced[ids]) * 4).tolist(), len(ids) * 4]
         found = dict(zip(plain, (data[a:b] for a, b in pairwise(cuts)), strict=True))
         return [found[p] if p in found else library_ids(self.tokenizer, f" {p}").tobytes() for p in pieces]
