@@ -92,7 +92,7 @@ def test_languages_on_held_out_texts(spark):
     text = lambda lang: " ".join(rng.choices(words[lang], k=12))
     model = languages.fit(spark.createDataFrame([(l, text(l)) for l in words for _ in range(60)] + [(None, "x"), ("aa", None), ("aa", "12")], "lang string, text string"))
     assert [model.predict([text(l)])[0][0] for l in ("aa", "bb") * 10] == ["aa", "bb"] * 10
-    assert model.predict([None, "", "12 !?"]) == [("und", 0.0)] * 3
+    assert model.predict([None, "", "12 !?", "\u00bd \u2167"]) == [("und", 0.0)] * 4
     assert languages.fit(spark.createDataFrame([], "lang string, text string")).predict(["abc"]) == [("und", 0.0)]
 
 

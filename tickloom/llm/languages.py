@@ -10,12 +10,12 @@ matrix, and a batch of texts is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,7 +31,7 @@ RIDGE = 1e-3
 #: How steeply the regressions' lead over each other turns into a score.
 STEEPNESS = 8.0
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")  # fractions and Roman numerals are no letters
 
 
 def presence(texts: list[str]) -> np.ndarray:
