@@ -21,6 +21,8 @@ def folder(spark, tmp_path_factory):
     rising = [bar(100 + i, "BBB", minute=i, v=1000.0 + i) for i in range(22)]
     bars_df(spark, steady + rising).write.parquet(f"{path}/market_bars.parquet")
 
+    spark.createDataFrame([("core", "bbb"), ("core", " AAA"), ("other", "AAA")], "list_name string, symbol string").write.parquet(f"{path}/watchlist.parquet")
+
     at = dt.datetime(2026, 7, 2, 14, 0)
     values = [json.dumps(RECORD), json.dumps(RECORD | {"volume": -1.0}), json.dumps(RECORD | {"market": "crypto"}), "no json"]
     records = [(b"AAA", v.encode(), "raw.stocks", 0, i, at, 0) for i, v in enumerate(values)]
@@ -41,6 +43,23 @@ def test_signal_class_counts(spark, folder):
                    ("prediction", "INSUFFICIENT_DATA", None): 20, ("prediction", "DOWN", None): 14}
 
 
+def test_watchlist_signals(spark, folder):
+    """Entries are upper-cased but not trimmed, so the core list names BBB alone; its first ten bars have a trend only."""
+    got = bars.watchlist_signals(spark, folder).collect()
+    scored = {(100 + i, t) for i in range(10, 22) for t in ("anomaly", "prediction")}
+    assert sorted((r.seq, r.signal_type) for r in got) == sorted(scored | {(100 + i, "trend") for i in range(22)})
+    assert {round(r.predicted_price, 9) for r in got if r.signal_type == "prediction"} == {108.0}
+
+
+def test_score_bar_signals(spark, folder):
+    """The written table holds three signals for each bar, but only a trend for a symbol's first ten."""
+    got = {(r.seq, r.signal_type): r for r in jobs.score_bar_signals(spark, folder).collect()}
+    assert len(got) == 34 + 2 * (2 + 12)
+    assert not any((i, t) in got for i in range(10) for t in ("anomaly", "prediction"))
+    last = got[11, "prediction"]
+    assert (last.time, last.symbol, last.market, last.direction, last.predicted_price) == (dt.datetime(2026, 7, 2, 14, 11), "AAA", "stock", "DOWN", 108.0)
+
+
 def test_history_state_snapshot(spark, folder):
     got = {r.symbol: r for r in bars.history_state_snapshot(spark, folder).collect()}
     assert (got["AAA"].bars_seen, got["BBB"].bars_seen) == (12, 22)
