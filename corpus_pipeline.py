@@ -22,9 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages learnt; null texts and texts without a letter go."""
+    """Keep documents written in a language, also where no label teaches which; null texts and texts without a letter go."""
     found = languages.language(F.col("text"), queries.language_model(docs))
-    return docs.where(found["lang_pred"] != languages.UNKNOWN)
+    return docs.where(found["has_letter"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,6 +34,10 @@ UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")  # fractions and Roman numerals are no letters
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text and LETTER.search(text))
+
+
 def presence(texts: list[str]) -> np.ndarray:
     """A row per text of length 1, equal and above 0 at each n-gram that the text contains."""
     out = np.zeros((len(texts), PLACES), np.float32)
@@ -56,7 +60,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language and a score from 0 to 1; `und` and 0 for texts without a letter."""
-        known = [k for k, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [k for k, t in enumerate(texts) if has_letter(t)]
         out = [(UNKNOWN, 0.0)] * len(texts)
         if known and self.languages:
             leads = presence([texts[k] for k in known]) @ self.weights
@@ -97,13 +101,16 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """A struct of lang_pred and score for each text."""
+    """A struct of lang_pred, score and has_letter for each text.
+
+    Where lang_pred is `und`, has_letter tells a text that the model knows no language for from one in no language.
+    """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, has_letter boolean")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             values = texts.tolist()
             found = [x for at in range(0, len(values), 64) for x in model.predict(values[at : at + 64])]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+            yield pd.DataFrame(found, columns=["lang_pred", "score"]).assign(has_letter=[has_letter(t) for t in values])
 
     return run(text)
