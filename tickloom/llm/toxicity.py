@@ -32,8 +32,10 @@ SHORTEST, LONGEST = 4, 14
 TRAINING_ROWS = 10_000
 #: Tasks that read them.
 TASKS = 24
-#: An entry must stand in so many toxic documents, and be so many times as frequent in their words as in others'.
-LEAST_DOCUMENTS, LEAST_RATIO = 8, 20
+#: An entry must be so many times as frequent in toxic documents' words as in others'.
+LEAST_RATIO = 20
+#: The documents it stands in must be so many times likelier with its own share of toxic ones than with everyone's.
+LEAST_EVIDENCE = 250
 #: An exception phrase must stand in so many clean documents, and in no toxic one.
 LEAST_EXCEPTIONS = 5
 MOST_ENTRIES = 5_000
@@ -111,27 +113,41 @@ def _beginnings(folded: str) -> Iterator[str]:
 def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
     """Learn a lexicon from rows with text and toxic (0 or 1); others are left out.
 
-    Uses at most `limit` rows, chosen by a hash of the text.  Texts that share their
-    three longest words are taken for near copies and count once, so that one
-    often copied document does not bring its vocabulary in.
+    Texts that share their three longest words are taken for near copies and count
+    once, so that one often copied document does not bring its vocabulary in.  Uses
+    at most `limit` of the texts left, chosen by a hash.  Toxic ones fill up to half
+    of them, however rare they are; the curve is then set back to their true share.
     """
     words = F.transform(F.array_distinct(F.split("text", r"\s+")), lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))
-    longest = F.slice(F.sort_array(words, asc=False), 1, 3)
+    longest = F.xxhash64(F.slice(F.sort_array(words, asc=False), 1, 3))
     known = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("hash"))
-    # The hash thins the rows to about twice the limit first, so that the limit's one task reads no more of a larger table.
-    thinned = known.where(F.pmod("hash", F.lit(1 << 30)) <= (1 << 30) * min(1.0, 2 * limit / max(1, known.count())))
+    different = known.groupBy(longest.alias("longest"), "toxic").agg(F.min("hash").alias("hash")).checkpoint()
+    sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in different.groupBy("toxic").count().collect()}
+    if not all(sizes.values()):
+        return Lexicon({})
+    toxic_share = min(sizes[1], max(limit // 2, limit - sizes[0]))
+    shares = {0: min(sizes[0], limit - toxic_share), 1: toxic_share}
+
+    def chosen(toxic: int) -> DataFrame:
+        # The hash thins the texts to about twice their share first, so that the limit's one task reads no more of a larger table.
+        rate = min(1.0, (2 * shares[toxic] + 50) / sizes[toxic])
+        thinned = different.where((F.col("toxic") == toxic) & (F.pmod("longest", F.lit(1 << 30)) <= (1 << 30) * rate))
+        return thinned.orderBy("longest").limit(shares[toxic]).select("hash", "toxic")
+
     sample = (
-        thinned.orderBy("hash", "toxic").limit(limit)
-        .withColumn("longest", longest).dropDuplicates(["longest", "toxic"]).select("text", "toxic").repartition(TASKS, "text").checkpoint()
+        known.join(F.broadcast(chosen(0).union(chosen(1))), ["hash", "toxic"])
+        .dropDuplicates(["hash", "toxic"]).select("text", "toxic").repartition(TASKS, "text").checkpoint()
     )
     counts = _counts(sample, lambda: _beginnings, "term").checkpoint()
     all_words = counts.where("term = ''").first()
-    if all_words is None or not all_words["toxic_docs"] or not all_words["clean_docs"]:
-        return Lexicon({})
+    toxic_part = shares[1] / sum(shares.values())
     weight = F.log((F.col("toxic_hits") + 0.5) / all_words["toxic_hits"]) - F.log((F.col("clean_hits") + 0.5) / all_words["clean_hits"])
+    docs = F.col("toxic_docs") + F.col("clean_docs")
+    evidence = F.col("toxic_docs") * F.log(F.col("toxic_docs") / docs / toxic_part)
+    evidence += F.when(F.col("clean_docs") > 0, F.col("clean_docs") * F.log(F.col("clean_docs") / docs / (1 - toxic_part))).otherwise(0.0)
     best = (
         counts.where(F.col("term") != "").withColumn("weight", weight)
-        .where((F.col("toxic_docs") >= LEAST_DOCUMENTS) & (F.col("weight") >= float(np.log(LEAST_RATIO))))
+        .where((F.col("toxic_docs") > 0) & (evidence >= float(np.log(LEAST_EVIDENCE))) & (F.col("weight") >= float(np.log(LEAST_RATIO))))
         .orderBy(F.desc(F.col("toxic_docs") * F.col("weight")), F.desc(F.length("term")), "term").limit(MOST_ENTRIES)
     )
     weights: dict[str, float] = {}
@@ -159,14 +175,15 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
     exceptions = frozenset(r["phrase"] for r in found.orderBy(F.desc("clean_docs"), "phrase").limit(MOST_ENTRIES).select("phrase").collect())
     lexicon = Lexicon(weights, exceptions)
 
-    def evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for part in rows(batches, "text", "toxic"):
             found = [(*lexicon.evidence(text, automaton), toxic) for text, toxic in part]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64()) for c in zip(*found)], ["density", "total", "toxic"])
 
-    seen = sample.mapInArrow(evidence, "density double, total double, toxic double").toPandas()
-    return Lexicon(weights, exceptions, logistic(seen[["density", "total"]].to_numpy(), seen["toxic"].to_numpy()))
+    seen = sample.mapInArrow(measure, "density double, total double, toxic double").toPandas()
+    density, total, base = logistic(seen[["density", "total"]].to_numpy(), seen["toxic"].to_numpy())
+    return Lexicon(weights, exceptions, (density, total, base + float(np.log(sizes[1] / shares[1]) - np.log(sizes[0] / shares[0]))))
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
