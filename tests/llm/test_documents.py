@@ -79,6 +79,19 @@ def test_toxicity_learns_words_and_folds_disguises(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).weights == {}
 
 
+def test_toxicity_learns_insults_that_are_rare(spark):
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
+    text = lambda *more: " ".join(rng.sample(plain, 20) + [*more])
+    rows = [(text(), 0) for _ in range(1500)] + [(text("grumblo"), 1) for _ in range(12)] + [(text("snorkle"), 1) for _ in range(4)]
+    rows += [("one copied text of zwiebelo", 1)] * 1000  # counts once
+    lexicon = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), limit=200)
+    assert {"grum", "snor"} <= {w[:4] for w in lexicon.weights} and "zwie" not in {w[:4] for w in lexicon.weights}
+    tests = [text("grumblo"), text("snorkle"), text()]
+    scores = [r.s for r in spark.createDataFrame([*enumerate(tests)], "i int, text string").select("i", toxicity.score(F.col("text"), lexicon).alias("s")).orderBy("i").collect()]
+    assert min(scores[:2]) > 10 * scores[2]
+
+
 def test_exception_phrases_spare_an_entry():
     lexicon = toxicity.Lexicon({"clown": 5.0}, frozenset({"clown fish"}))
     automaton = lexicon.automaton()
@@ -96,6 +109,17 @@ def test_languages_on_held_out_texts(spark):
     assert languages.fit(spark.createDataFrame([], "lang string, text string")).predict(["abc"]) == [("und", 0.0)]
 
 
+def test_languages_learn_from_different_texts(spark):
+    rng = random.Random(9)
+    words = {"aa": ["stra", "gen", "icht", "und", "der"], "bb": ["ella", "cion", "que", "los", "una"]}
+    text = lambda lang: " ".join(rng.choices(words[lang], k=12))
+    few = [text("aa") for _ in range(3)]
+    rows = [("aa", t) for t in few * 2000] + [("bb", text("bb")) for _ in range(100)] + [("bb", str(k)) for k in range(2000)]
+    model = languages.fit(spark.createDataFrame(rows, "lang string, text string"), limit=40)
+    assert model.languages == ["aa", "bb"]
+    assert [model.predict([text(l)])[0][0] for l in ("aa", "bb") * 5] == ["aa", "bb"] * 5
+
+
 def test_likeness_estimates_weighted_jaccard(spark):
     rng = random.Random(7)
     words = sorted({"".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(900)})

@@ -77,15 +77,15 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
     Uses at most `limit` different texts, evenly from all languages by a hash of
     the text.  Without any training text the model answers `und` throughout.
     """
-    chosen = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    sizes = chosen.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES)
+    known = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
+    different = known.select("lang", "hash").distinct().checkpoint()
+    sizes = different.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES)
     share = max(1, limit // max(1, sizes.count()))
     # A hash thins every language to about twice its share first, so that a frequent one is not sorted in one task.
-    thinned = chosen.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1 << 20)) * F.col("size") <= 2 * share * (1 << 20))
+    thinned = different.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1 << 20)) * F.col("size") <= (2 * share + 50) * (1 << 20))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    rows = thinned.withColumn("place", place).where(F.col("place") <= share).select("lang", "text", "hash")
-    found = rows.toPandas().drop_duplicates(["lang", "text"]).sort_values(["hash", "lang"])
-    found = found[[bool(LETTER.search(t)) for t in found["text"]]]
+    chosen = thinned.withColumn("place", place).where(F.col("place") <= share).select("lang", "hash")
+    found = known.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).toPandas().sort_values(["hash", "lang"])
     if not len(found):
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
     names = sorted(found["lang"].unique())
