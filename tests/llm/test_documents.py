@@ -135,11 +135,23 @@ def test_likeness_estimates_weighted_jaccard(spark):
     likeness = found.groupBy("i").agg(side(0).alias("a"), side(1).alias("b")).select("i", sampling.likeness("a", "b").alias("l")).orderBy("i").collect()
     errors = np.array([r.l for r in likeness]) - true
     assert abs(errors.mean()) < 0.03 and errors.std() < 0.1
-    odd = spark.createDataFrame([(0, None), (1, ""), (2, "b a"), (3, "a b a")], "i int, text string")
+    odd = spark.createDataFrame([(0, None), (1, ""), (2, "a b a"), (3, "b A\na")], "i int, text string")
     prints = [r.fingerprint for r in sampling.fingerprints(odd, "i").orderBy("i").collect()]
     assert prints[0] == prints[1] and prints[2] == prints[3]
 
 
+def test_likeness_counts_repeated_words(spark):
+    rng = random.Random(10)
+    words = [f"{k:04}" for k in range(400)]
+    line, rest = " ".join(words[:40]), " ".join(words[40:])
+    pairs = [(f"{line} {rest}", " ".join([line] * 91 + [rest]), 0.1), (" ".join(words * 2), " ".join(rng.sample(words * 2, 800)), 1.0), (" ".join(words), " ".join(words * 2), 0.5)]
+    rows = [(i, side, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
+    found = sampling.fingerprints(spark.createDataFrame(rows, "i int, side int, text string"), "i", "side")
+    side = lambda k: F.max(F.when(F.col("side") == k, F.col("fingerprint")))
+    likeness = [r.l for r in found.groupBy("i").agg(side(0).alias("a"), side(1).alias("b")).select("i", sampling.likeness("a", "b").alias("l")).orderBy("i").collect()]
+    assert likeness[1] == 1 and all(abs(l - true) < 0.25 for l, (_, _, true) in zip(likeness, pairs))
+
+
 def test_neighbours_reach_most_of_the_true_ones(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)

@@ -1,6 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words, each weighted with its length.  For each of `SAMPLES` positions every word draws two gamma variates and a uniform
+A text is a set of words, each weighted with its length and how often it occurs.
+For each of `SAMPLES` positions every word draws two gamma variates and a uniform
 one, fixed by the word alone, and the word with the least value is the sample,
 together with the step of its weight.  Two texts agree at a position with a
 probability equal to their generalised Jaccard similarity: the sum of the
@@ -25,9 +26,9 @@ def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
     Rows with equal keys count as one text.  Null, empty and blank texts share one
     fingerprint.  If the rows are already partitioned by one of the keys, nothing is shuffled.
     """
-    # A repeated word has the same values, so the least of them needs no counting.
-    words = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"))
-    terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"), F.ln(F.length("word") + F.lit(1.0)).alias("weight"))
+    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")
+    counted = texts.select(*keys, F.explode(words).alias("word")).groupBy(*keys, F.xxhash64("word").alias("term"), F.length("word").alias("size")).count()
+    terms = counted.select(*keys, "term", F.ln((F.col("size") + F.lit(1.0)) * F.col("count")).alias("weight"))
 
     def uniform(draw: Column, at: int, bits: int) -> Column:
         """A number between 0 and 1 from some bits of a hash."""
