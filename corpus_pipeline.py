@@ -28,9 +28,17 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near copies: the one with the smallest id, null after all others.
+
+    Rows with the same id, or none, are documents of their own; of equal ids in a group, one row stays.
+    """
+    path = run_dir(spark, "numbered")  # written, as numbers could differ when rows are read again
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(numbered.select("row_number", "doc_id"), "row_number")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
+    return numbered.join(first.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

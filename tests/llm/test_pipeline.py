@@ -15,3 +15,12 @@ def test_documents_stay_without_a_usable_language_label(spark, lang):
     kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, HELD_OUT]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(50))
+    rows = [(None, text("a")), (7, text("b")), (7, text("b")), (7, text("c")), (None, text("d")), (9, text("d")), (8, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", None), ("b", 7), ("c", 7), ("d", 8)]
