@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, languages, neighbours, packing, simhash, token_files, toxicity, warc
+from tickloom.llm import bpe, divergence, languages, minhash, neighbours, packing, simhash, token_files, toxicity, warc
 from tickloom.llm.tokens import tokenizer_path
 from tickloom.session import run_dir
 from tickloom.sources.tables import read_table
@@ -76,3 +76,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), languages.language(F.col("text"), language_model(docs)).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents of which four fifths of the four-word shingles agree."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from those of its language and of the language's other sources."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
