@@ -67,16 +67,43 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def labelled(spark, rows):
+    """Documents and their labels from rows of text and toxic; documents have columns that labels and the fit use too."""
+    docs = spark.createDataFrame([(k, text, "x", 3) for k, (text, _) in enumerate(rows)], "doc_id long, text string, hash string, toxic int")
+    return docs, spark.createDataFrame([(k, toxic, "y") for k, (_, toxic) in enumerate(rows)], "doc_id long, toxic int, text string")
+
+
+def test_lexicon_hits_equal_a_plain_scan():
+    rng = random.Random(12)
+    for _ in range(300):
+        text = "".join(rng.choices("ab b", k=60))
+        weights = {"".join(rng.choices("ab", k=rng.randint(1, 3))): 1.0 for _ in range(3)}
+        spared = {"".join(rng.choices("ab b", k=4)).strip() or "a" for _ in range(2)} - {*weights}
+        lexicon = toxicity.Lexicon(weights, frozenset(spared))
+        begins = lambda at: at == 0 or not text[at - 1].isalpha()
+        inside = {k for at in range(60) for p in spared if begins(at) and text.startswith(p, at) and not text[at + len(p) : at + len(p) + 1].isalpha() for k in range(at, at + len(p))}
+        expected = sorted(at for at in range(60) for w in weights if begins(at) and text.startswith(w, at) and at not in inside)
+        assert sorted(at for at, _ in lexicon.hits(text, lexicon.automaton())) == expected
+
+
+def test_exception_phrases_hold_whole_neighbouring_words(spark):
+    rng = random.Random(13)
+    plain = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
+    long = "z" * 60  # a word longer than any usual one
+    rows = [(" ".join([*rng.sample(plain, 30), *(["grumblo"] * 2 if k % 4 == 0 else [long, "grumblo"] if k % 40 == 1 else [])]), int(k % 4 == 0)) for k in range(400)]
+    assert f"{long} grumblo" in toxicity.fit(*labelled(spark, rows)).exceptions
+
+
 def test_toxicity_learns_words_and_folds_disguises(spark):
     rng = random.Random(4)
     plain = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
     rows = [(" ".join(rng.sample(plain, 30) + ["grumblo"] * (2 * (k % 4 == 0))), int(k % 4 == 0)) for k in range(400)]
-    lexicon = toxicity.fit(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    lexicon = toxicity.fit(*labelled(spark, [*rows, (None, 1), ("x", None)]))
     assert "grumblo" in lexicon.weights
     tests = ["you grumblo grumblo", "you grуmbl0 GRUMBLO", " ".join(plain[:30]), "", None]
     scores = [r.s for r in spark.createDataFrame([(i, t) for i, t in enumerate(tests)], "i int, text string").select("i", toxicity.score(F.col("text"), lexicon).alias("s")).orderBy("i").collect()]
     assert min(scores[:2]) > 0.7 > max(scores[2:])
-    assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).weights == {}
+    assert toxicity.fit(*labelled(spark, [])).weights == {}
 
 
 def test_toxicity_learns_insults_that_are_rare(spark):
@@ -85,7 +112,7 @@ def test_toxicity_learns_insults_that_are_rare(spark):
     text = lambda *more: " ".join(rng.sample(plain, 20) + [*more])
     rows = [(text(), 0) for _ in range(1500)] + [(text("grumblo"), 1) for _ in range(12)] + [(text("snorkle"), 1) for _ in range(4)]
     rows += [("one copied text of zwiebelo", 1)] * 1000  # counts once
-    lexicon = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), limit=200)
+    lexicon = toxicity.fit(*labelled(spark, rows), limit=200)
     assert {"grum", "snor"} <= {w[:4] for w in lexicon.weights} and "zwie" not in {w[:4] for w in lexicon.weights}
     tests = [text("grumblo"), text("snorkle"), text()]
     scores = [r.s for r in spark.createDataFrame([*enumerate(tests)], "i int, text string").select("i", toxicity.score(F.col("text"), lexicon).alias("s")).orderBy("i").collect()]
@@ -130,14 +157,17 @@ def test_likeness_estimates_weighted_jaccard(spark):
         rows += [(i, 0, " ".join(one)), (i, 1, " ".join(other))]
         weight = lambda ws: sum(len(w) + 1 for w in ws)
         true.append(weight(one & other) / weight(one | other))
-    found = sampling.fingerprints(spark.createDataFrame(rows, "i int, side int, text string"), "i", "side")
-    side = lambda k: F.max(F.when(F.col("side") == k, F.col("fingerprint")))
-    likeness = found.groupBy("i").agg(side(0).alias("a"), side(1).alias("b")).select("i", sampling.likeness("a", "b").alias("l")).orderBy("i").collect()
+    found = sampling.fingerprints(spark.createDataFrame(rows, "i int, side int, text string"), "i", version="side", versions=2)
+    sides = found.select("i", *(F.col("fingerprints")[k].alias(name) for k, name in enumerate("ab")))
+    likeness = sides.select("i", sampling.likeness("a", "b").alias("l")).orderBy("i").collect()
     errors = np.array([r.l for r in likeness]) - true
     assert abs(errors.mean()) < 0.03 and errors.std() < 0.1
     odd = spark.createDataFrame([(0, None), (1, ""), (2, "a b a"), (3, "b A\na")], "i int, text string")
-    prints = [r.fingerprint for r in sampling.fingerprints(odd, "i").orderBy("i").collect()]
+    prints = [r.fingerprints for r in sampling.fingerprints(odd, "i").orderBy("i").collect()]
     assert prints[0] == prints[1] and prints[2] == prints[3]
+    # A text's fingerprint is the same by itself and beside another version, and a version can be missing.
+    both = sampling.fingerprints(odd.where("i > 0").selectExpr("i div 2 as k", "i % 2 as v", "text"), "k", version="v", versions=2).orderBy("k").collect()
+    assert [r.fingerprints for r in both] == [[None, prints[1][0]], [prints[2][0], prints[3][0]]]
 
 
 def test_likeness_counts_repeated_words(spark):
@@ -146,9 +176,9 @@ def test_likeness_counts_repeated_words(spark):
     line, rest = " ".join(words[:40]), " ".join(words[40:])
     pairs = [(f"{line} {rest}", " ".join([line] * 91 + [rest]), 0.1), (" ".join(words * 2), " ".join(rng.sample(words * 2, 800)), 1.0), (" ".join(words), " ".join(words * 2), 0.5)]
     rows = [(i, side, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
-    found = sampling.fingerprints(spark.createDataFrame(rows, "i int, side int, text string"), "i", "side")
-    side = lambda k: F.max(F.when(F.col("side") == k, F.col("fingerprint")))
-    likeness = [r.l for r in found.groupBy("i").agg(side(0).alias("a"), side(1).alias("b")).select("i", sampling.likeness("a", "b").alias("l")).orderBy("i").collect()]
+    found = sampling.fingerprints(spark.createDataFrame(rows, "i int, side int, text string"), "i", version="side", versions=2)
+    sides = found.select("i", *(F.col("fingerprints")[k].alias(name) for k, name in enumerate("ab")))
+    likeness = [r.l for r in sides.select("i", sampling.likeness("a", "b").alias("l")).orderBy("i").collect()]
     assert likeness[1] == 1 and all(abs(l - true) < 0.25 for l, (_, _, true) in zip(likeness, pairs))
 
 
@@ -185,6 +215,16 @@ def test_archives_round_trip_with_segments_and_revisits(spark):
         assert (row.record_type, row.refers_to) == (("revisit", 8) if page in (6, 7) else ("response", None))
 
 
+def test_repeated_rows_of_a_long_page_are_archived_each(spark):
+    path = run_dir(spark, "warc")
+    pages = spark.createDataFrame([(4, None, "long page " * 9000, 1)] * 2 + [(5, None, "x", 1)], "page_id long, url string, html string, row int")
+    warc.write(pages, path)
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in warc.page_digests(warc.read(spark, path)).collect()) == [(4, 90_000, "response")] * 2 + [(5, 1, "response")]
+    empty = run_dir(spark, "warc")
+    warc.write(pages.limit(0), empty)
+    assert warc.read(spark, empty).count() == 0
+
+
 def test_a_damaged_chunk_or_length_is_reported():
     with pytest.raises(ValueError):
         warc.unchunk(b"5\r\nabc\r\n0\r\n\r\n")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -114,18 +115,24 @@ class WordBpe(WordEncoder):
 
     def merge(self, word: str) -> list[int]:
         """Merge a word's letters pair by pair, lowest rank first, leftmost among equals."""
-        out = [self.base[c] for c in [*word[:-2], word[-2:]]]
-        ranks, none = self.ranks, (NEVER, 0)
-        found = [ranks.get(p, none) for p in pairwise(out)]
-        while found and (best := min(found)) is not none:
-            at = found.index(best)
-            out[at : at + 2] = [best[1]]
-            del found[at]
-            if at:
-                found[at - 1] = ranks.get((out[at - 1], out[at]), none)
-            if at < len(found):
-                found[at] = ranks.get((out[at], out[at + 1]), none)
-        return out
+        ids = [self.base[c] for c in [*word[:-2], word[-2:]]]
+        size, ranks = len(ids), self.ranks
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]  # neighbours that are left
+        heap = [(*found, at, ids[at], ids[at + 1]) for at in range(size - 1) if (found := ranks.get((ids[at], ids[at + 1])))]
+        heapify(heap)
+        while heap:
+            _, whole, at, left, right = heappop(heap)
+            other = after[at]
+            if other == size or ids[at] != left or ids[other] != right:  # merged with something else meanwhile
+                continue
+            ids[at], ids[other] = whole, -1
+            after[at] = end = after[other]
+            if end < size:
+                before[end] = at
+            for a, b in ((before[at], at), (at, end)):
+                if a >= 0 and b < size and (found := ranks.get((ids[a], ids[b]))):
+                    heappush(heap, (*found, a, ids[a], ids[b]))
+        return [i for i in ids if i >= 0]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Guess all words, check all boundaries at once, and merge the words that fail."""

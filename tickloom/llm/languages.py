@@ -25,8 +25,6 @@ PLACES = 1 << 15
 #: Labelled texts that the regression is fitted on, and landmarks among them, at most.
 TRAINING_ROWS = 4000
 LANDMARKS = 400
-#: Languages that are told apart, the most frequent ones, at most.
-LANGUAGES = 1000
 RIDGE = 1e-3
 #: How steeply the regressions' lead over each other turns into a score.
 STEEPNESS = 8.0
@@ -79,7 +77,7 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
     """
     known = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
     different = known.select("lang", "hash").distinct().checkpoint()
-    sizes = different.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES)
+    sizes = different.groupBy("lang").agg(F.count("*").alias("size"))
     share = max(1, limit // max(1, sizes.count()))
     # A hash thins every language to about twice its share first, so that a frequent one is not sorted in one task.
     thinned = different.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1 << 20)) * F.col("size") <= (2 * share + 50) * (1 << 20))

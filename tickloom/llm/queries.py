@@ -43,8 +43,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_lexicon(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.Lexicon:
     """Learn a lexicon from the labelled documents outside the held-out third."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").where(_fold(3) != 1).join(labels, "doc_id"))
+    return toxicity.fit(docs.where(_fold(3) != 1), read_table(spark, data_dir, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

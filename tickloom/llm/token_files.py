@@ -61,7 +61,7 @@ def write(docs: DataFrame, vocabulary: str, path: str) -> None:
         if held:
             yield close()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     raw_path = run_dir(spark, "token-ids")
     ordered.mapInArrow(tokenize, f"{INDEX}, used array<bigint>, counts array<bigint>, ids binary").write.option("compression", "zstd").parquet(raw_path)
     raw = spark.read.parquet(raw_path)

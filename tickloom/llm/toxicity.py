@@ -25,7 +25,7 @@ from tickloom.llm.tokens import rows
 
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs written for letters.
 LOOKALIKES = str.maketrans("аеорсухіјѕԁһӏαορνικτυ" + "013457@$", "aeopcyxijsdhlaopviktu" + "oieastas")
-WORD = re.compile(r"[^\W\d_]+")
+WORD, NEXT_WORD = re.compile(r"[^\W\d_]+"), re.compile(r" [^\W\d_]+")
 SHORTEST, LONGEST = 4, 14
 
 #: Labelled documents that the lexicon is learnt from, at most.
@@ -38,7 +38,6 @@ LEAST_RATIO = 20
 LEAST_EVIDENCE = 250
 #: An exception phrase must stand in so many clean documents, and in no toxic one.
 LEAST_EXCEPTIONS = 5
-MOST_ENTRIES = 5_000
 
 
 def fold(text: str) -> str:
@@ -110,8 +109,8 @@ def _beginnings(folded: str) -> Iterator[str]:
             yield word[:k]
 
 
-def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
-    """Learn a lexicon from rows with text and toxic (0 or 1); others are left out.
+def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
+    """Learn a lexicon from the texts of `docs` (doc_id, text) and their `labels` (doc_id, toxic: 0 or 1); rows without either are left out.
 
     Texts that share their three longest words are taken for near copies and count
     once, so that one often copied document does not bring its vocabulary in.  Uses
@@ -120,8 +119,11 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
     """
     words = F.transform(F.array_distinct(F.split("text", r"\s+")), lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))
     longest = F.xxhash64(F.slice(F.sort_array(words, asc=False), 1, 3))
-    known = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("hash"))
-    different = known.groupBy(longest.alias("longest"), "toxic").agg(F.min("hash").alias("hash")).checkpoint()
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    # Only ids and hashes are joined with the labels; the chosen texts are fetched afterwards.
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = texts.select("doc_id", "hash", longest.alias("longest")).join(marked, "doc_id")
+    different = known.groupBy("longest", "toxic").agg(F.min(F.struct("hash", "doc_id")).alias("first")).select("longest", "toxic", "first.*").checkpoint()
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in different.groupBy("toxic").count().collect()}
     if not all(sizes.values()):
         return Lexicon({})
@@ -132,10 +134,10 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
         # The hash thins the texts to about twice their share first, so that the limit's one task reads no more of a larger table.
         rate = min(1.0, (2 * shares[toxic] + 50) / sizes[toxic])
         thinned = different.where((F.col("toxic") == toxic) & (F.pmod("longest", F.lit(1 << 30)) <= (1 << 30) * rate))
-        return thinned.orderBy("longest").limit(shares[toxic]).select("hash", "toxic")
+        return thinned.orderBy("longest").limit(shares[toxic]).select("doc_id", "hash", "toxic")
 
     sample = (
-        known.join(F.broadcast(chosen(0).union(chosen(1))), ["hash", "toxic"])
+        texts.join(F.broadcast(chosen(0).union(chosen(1))), ["doc_id", "hash"])
         .dropDuplicates(["hash", "toxic"]).select("text", "toxic").repartition(TASKS, "text").checkpoint()
     )
     counts = _counts(sample, lambda: _beginnings, "term").checkpoint()
@@ -148,7 +150,7 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
     best = (
         counts.where(F.col("term") != "").withColumn("weight", weight)
         .where((F.col("toxic_docs") > 0) & (evidence >= float(np.log(LEAST_EVIDENCE))) & (F.col("weight") >= float(np.log(LEAST_RATIO))))
-        .orderBy(F.desc(F.col("toxic_docs") * F.col("weight")), F.desc(F.length("term")), "term").limit(MOST_ENTRIES)
+        .orderBy(F.desc(F.col("toxic_docs") * F.col("weight")), F.desc(F.length("term")), "term")
     )
     weights: dict[str, float] = {}
     for row in best.select("term", "weight").collect():
@@ -164,15 +166,16 @@ def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> Lexicon:
             for at, _ in plain.hits(folded, automaton):
                 word = WORD.match(folded, at)[0]
                 yield word
-                if before := re.search(r"\S+ $", folded[max(0, at - 40) : at]):
-                    yield before[0] + word
-                if after := re.match(r" [^\W\d_]+", folded[at + len(word) : at + len(word) + 40]):
+                before = folded[1 + max(folded.rfind(c, 0, max(at - 1, 0)) for c in " \t\r\n") : at]
+                if len(before) > 1 and before[-1] == " ":
+                    yield before + word
+                if after := NEXT_WORD.match(folded, at + len(word)):
                     yield word + after[0]
 
         return find
 
     found = _counts(sample, phrases, "phrase").where(f"toxic_docs = 0 and clean_docs >= {LEAST_EXCEPTIONS}")
-    exceptions = frozenset(r["phrase"] for r in found.orderBy(F.desc("clean_docs"), "phrase").limit(MOST_ENTRIES).select("phrase").collect())
+    exceptions = frozenset(r["phrase"] for r in found.select("phrase").collect())
     lexicon = Lexicon(weights, exceptions)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

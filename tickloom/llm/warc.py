@@ -38,9 +38,9 @@ def record(fields: dict[str, object], block: str) -> str:
     return f"{VERSION}{head}Content-Length: {len(block.encode())}\r\n\r\n{block}"
 
 
-def page_records(page: int, url: str | None, html: str, digest: str, refers_to: int | None) -> Iterator[str]:
-    """A page's response, cut into segments if long, or its revisit record."""
-    name = f"urn:page:{page}"
+def page_records(page: int, url: str | None, html: str, digest: str, refers_to: int | None, row: int) -> Iterator[str]:
+    """A page's response, cut into segments if long, or its revisit record; `row` tells repeated rows of a page apart."""
+    name = f"urn:page:{page}/{row}"
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{name}>", "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": quote(url or "about:blank", safe="%/:?#[]@!$&'()*+,;=~"), "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response",
@@ -69,8 +69,8 @@ def write(pages: DataFrame, path: str, revisit_bytes: int = 1000) -> None:
 
     The payload is the html in UTF-8, null counting as empty.  Of pages with equal
     payloads of at least `revisit_bytes`, that with the largest page_id is a
-    response and the others refer to it.  page_ids must be unique; a null url
-    becomes about:blank; other columns are left out.
+    response and the others refer to it.  Repeated rows are records of their own; a
+    null url becomes about:blank; other columns are left out.
     """
     read = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"))
     read = read.withColumn("digest", F.sha1(F.col("html").cast("binary")))
@@ -78,10 +78,10 @@ def write(pages: DataFrame, path: str, revisit_bytes: int = 1000) -> None:
     refers_to = F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in rows(batches, "page_id", "url", "html", "digest", "refers_to"):
+        for part in rows(batches, "page_id", "url", "html", "digest", "refers_to", "row"):
             yield pa.RecordBatch.from_arrays([pa.array([r for page in part for r in page_records(*page)], pa.string())], ["value"])
 
-    records = read.join(copied.select("digest", "kept"), "digest", "left").select("page_id", "url", "html", "digest", refers_to).mapInArrow(run, "value string")
+    records = read.join(copied.select("digest", "kept"), "digest", "left").select("page_id", "url", "html", "digest", refers_to, F.monotonically_increasing_id().alias("row")).mapInArrow(run, "value string")
     records.write.option("lineSep", BREAK).option("compression", "gzip").text(path)
 
 
@@ -160,7 +160,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
 def page_digests(records: DataFrame) -> DataFrame:
     """Per page: page_id, the payload's length and SHA-1, the record's type and the page it refers to."""
-    page = lambda c: F.regexp_extract(c, r"\Aurn:page:(-?\d+)\z", 1)
+    page = lambda c: F.regexp_extract(c, r"\Aurn:page:(-?\d+)(?:/\d+)?\z", 1)
     digest = F.when(F.col("type") == "revisit", F.col("digest")).otherwise(F.sha1("payload"))
     return records.select(
         page("record_id").cast("long").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), F.col("type").alias("record_type"),
