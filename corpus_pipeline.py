@@ -14,17 +14,27 @@ from tickloom.llm.tokens import tokenizer_path
 from tickloom.session import run_dir
 from tickloom.sources.tables import read_table
 
+#: Languages that the corpus is to hold.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, made longer until no column has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents with a toxicity score under 0.7."""
+    """Keep documents with a toxicity score under 0.7; null texts count as texts without words."""
     lexicon = queries.toxicity_lexicon(spark, data_dir, docs)
     return docs.where(toxicity.score(F.col("text"), lexicon) < queries.TOXIC_SCORE)
 
 
-def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in a language, also where no label teaches which; null texts and texts without a letter go."""
+def drop_unwanted_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep documents in one of `LANGUAGES`, or in any language where no label teaches which; null texts and texts without a letter go."""
     found = languages.language(F.col("text"), queries.language_model(docs))
-    return docs.where(found["has_letter"])
+    return docs.where(found["lang_pred"].isin(*LANGUAGES) | ((found["lang_pred"] == languages.UNKNOWN) & found["has_letter"]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,12 +43,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows with the same id, or none, are documents of their own; of equal ids in a group, one row stays.
     """
     path = run_dir(spark, "numbered")  # written, as numbers could differ when rows are read again
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    row = unused_name(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    groups = simhash.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
-    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(numbered.select("row_number", "doc_id"), "row_number")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
-    return numbered.join(first.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
+    groups = simhash.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(numbered.select(row, "doc_id"), row)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    return numbered.join(first.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_unknown_language),
+    ("language", drop_unwanted_languages),
     ("near_duplicates", drop_near_duplicates),
     ("packing", pack_sequences),
 ]
