@@ -6,8 +6,9 @@ import os
 import duckdb
 import pytest
 
-from tickloom.plans import bars, stored
+from tickloom.plans import bars, series, stored
 from tickloom.sql import ORACLE_SQL
+from tickloom.streaming import platform
 
 JOBS = {
     "clean_bars": bars.clean_bars,
@@ -32,6 +33,9 @@ JOBS = {
     "stored_signal_summary": stored.stored_signal_summary,
     "latest_signal_per_type": stored.latest_signal_per_type,
     "recent_signals_all_symbols": stored.recent_signals_all_symbols,
+    "rollup_candles": series.rollup_candles,
+    "intraday_vwap_drift": series.intraday_vwap_drift,
+    "compact_bar_table": platform.compact_bar_table,
 }
 TABLES = ["market_bars", "signal_log", "watchlist"]
 

@@ -16,7 +16,7 @@ from tickloom.operators.feeds import market_hours as _market_hours
 from tickloom.operators.feeds import watchlist_symbols
 from tickloom.session import run_dir
 from tickloom.sinks.topics import TopicTarget, append_records
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_written
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def publish_raw(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
     append_records(records, target)
     if target.bootstrap_servers:
         return records
-    return spark.read.parquet(target.path).select("seq", "topic", "key", "value")
+    return read_written(spark, target.path, records.schema)
 
 
 # Reference SQL (DuckDB dialect) stating what some of the jobs above return,
@@ -381,7 +381,7 @@ SELECT *, high - low AS price_range, abs(close - open) AS body_size,
             WHEN isnan(open) OR isnan(close) THEN false ELSE close > open END AS is_bullish
 FROM market_bars"""
 
-_ENRICHED = f"""(SELECT *, high - low AS price_range, abs(close - open) AS body_size,
+ENRICHED_SQL = f"""(SELECT *, high - low AS price_range, abs(close - open) AS body_size,
        high - greatest(open, close) AS upper_shadow, least(open, close) - low AS lower_shadow,
        close > open AS is_bullish, {_BAR_TIME} AS time
    FROM market_bars WHERE {_CLEAN_PREDICATE} AND {_VALIDATE_PREDICATE})"""
@@ -389,11 +389,11 @@ _ENRICHED = f"""(SELECT *, high - low AS price_range, abs(close - open) AS body_
 BAR_TABLE_ROWS_SQL = f"""
 SELECT seq, time, symbol, market, open, high, low, close, price, volume, trades, vwap,
        price_range, body_size, upper_shadow, lower_shadow, is_bullish, interval
-FROM {_ENRICHED}"""
+FROM {ENRICHED_SQL}"""
 
 TREND_SIGNALS_SQL = f"""
 WITH scored AS (
-  SELECT * FROM {_ENRICHED}
+  SELECT * FROM {ENRICHED_SQL}
   WHERE time IS NOT NULL AND coalesce(closed, true)
     AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
 ), r AS (SELECT *, CASE WHEN price_range = 0 THEN 0.0 ELSE body_size / price_range END AS ratio FROM scored)
@@ -410,12 +410,12 @@ SELECT symbol, time AS last_time, close AS last_close, close - prev AS change FR
   SELECT symbol, time, close,
          lag(close) OVER (PARTITION BY symbol ORDER BY time, seq) AS prev,
          row_number() OVER (PARTITION BY symbol ORDER BY time DESC, seq DESC) AS rn
-  FROM {_ENRICHED} WHERE time IS NOT NULL) WHERE rn = 1"""
+  FROM {ENRICHED_SQL} WHERE time IS NOT NULL) WHERE rn = 1"""
 
 RECENT_BARS_ALL_SYMBOLS_SQL = f"""
 SELECT symbol, seq, recency, time, open, high, low, close, volume FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY time DESC, seq DESC) AS INTEGER) AS recency
-  FROM {_ENRICHED} WHERE time IS NOT NULL) WHERE recency <= 60"""
+  FROM {ENRICHED_SQL} WHERE time IS NOT NULL) WHERE recency <= 60"""
 
 ANOMALOUS_BARS_SQL = f"""
 SELECT a.seq, a.symbol, b.market, a.time, b.close, b.volume, b.high - b.low AS price_range,
@@ -437,7 +437,7 @@ FROM ({ANOMALY_SIGNALS_SQL}) GROUP BY symbol"""
 
 OUT_OF_ORDER_BARS_SQL = f"""
 WITH scored AS (
-  SELECT * FROM {_ENRICHED}
+  SELECT * FROM {ENRICHED_SQL}
   WHERE time IS NOT NULL AND coalesce(closed, true)
     AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
 ), m AS (

@@ -10,7 +10,7 @@ from tickloom.operators.envelopes import raw_record
 from tickloom.schemas import RAW_BAR_FIELDS, RAW_CRYPTO_TOPIC, RAW_STOCK_TOPIC
 from tickloom.session import run_dir
 from tickloom.sinks.topics import TopicTarget, append_records
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_written
 
 FRAME_KEY = ["source", "frame_id", "item_pos"]
 
@@ -61,7 +61,7 @@ def publish_vendor_bars(spark: SparkSession, data_dir: str, target: TopicTarget
     append_records(records, target)
     if target.bootstrap_servers:
         return records
-    return spark.read.parquet(target.path).select(*FRAME_KEY, "topic", "key", "value")
+    return read_written(spark, target.path, records.schema)
 
 
 def frames_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:

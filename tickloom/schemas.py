@@ -72,6 +72,16 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# A record of a clean topic kept as files, with the identity of the raw record it came from.
+CLEAN_RECORD_SCHEMA = T.StructType([
+    T.StructField("source_topic", T.StringType()),
+    T.StructField("source_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("topic", T.StringType()),
+])
+
 # Topic names of the pipeline.
 RAW_STOCK_TOPIC = "raw.stocks"
 RAW_CRYPTO_TOPIC = "raw.crypto"

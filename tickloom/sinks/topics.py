@@ -30,11 +30,18 @@ def _as_binary(c: str) -> F.Column:
     return F.col(c).cast("binary")
 
 
+def broker_record(records: DataFrame) -> DataFrame:
+    """Records as the Kafka sink takes them; columns beside topic, key and value travel as headers."""
+    rest = [c for c in records.columns if c not in ("topic", "key", "value")]
+    headers = [F.array(*(F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in rest)).alias("headers")] if rest else []
+    return records.select("topic", _as_binary("key").alias("key"), _as_binary("value").alias("value"), *headers)
+
+
 def append_records(records: DataFrame, target: TopicTarget) -> None:
     """Append ``records`` (``topic``, ``key``, ``value`` plus any identity
     columns) to the topics they name.  Kafka writes are at-least-once."""
     if target.bootstrap_servers:
-        (records.select("topic", _as_binary("key").alias("key"), _as_binary("value").alias("value"))
+        (broker_record(records)
          .write.format("kafka")
          .option("kafka.bootstrap.servers", target.bootstrap_servers)
          .options(**target.options)
@@ -54,7 +61,7 @@ def append_records_stream(records: DataFrame, target: TopicTarget, checkpoint: s
     own checkpoint: Kafka's sink when servers are given, else a file topic
     (exactly once per micro-batch thanks to the file sink's commit log)."""
     if target.bootstrap_servers:
-        return (records.select("topic", _as_binary("key").alias("key"), _as_binary("value").alias("value"))
+        return (broker_record(records)
                 .writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", target.bootstrap_servers)
                 .options(**target.options)

@@ -1,6 +1,6 @@
 """Every reference SQL statement, by job name (DuckDB dialect)."""
 
-from tickloom.plans import bars, stored
+from tickloom.plans import bars, series, stored
 
 ORACLE_SQL = {
     "clean_bars": bars.CLEAN_BARS_SQL,
@@ -25,4 +25,7 @@ ORACLE_SQL = {
     "stored_signal_summary": stored.STORED_SIGNAL_SUMMARY_SQL,
     "latest_signal_per_type": stored.LATEST_SIGNAL_PER_TYPE_SQL,
     "recent_signals_all_symbols": stored.RECENT_SIGNALS_ALL_SYMBOLS_SQL,
+    "rollup_candles": series.ROLLUP_CANDLES_SQL,
+    "intraday_vwap_drift": series.INTRADAY_VWAP_DRIFT_SQL,
+    "compact_bar_table": series.COMPACT_BAR_TABLE_SQL,
 }

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.records import JSON_OPTIONS
 from tickloom.functions.time import parse_bar_time
@@ -35,7 +33,7 @@ from tickloom.schemas import (
 )
 from tickloom.session import run_dir
 from tickloom.sinks.topics import TopicTarget, append_records_stream
-from tickloom.sources.tables import read_table, table_path
+from tickloom.sources.tables import read_table, read_written, table_path
 from tickloom.streaming.history_table import scored_batches
 from tickloom.streaming.sources import TopicSource, read_file_stream, read_topic_stream
 from tickloom.streaming.state import attach_stream_history
@@ -66,16 +64,6 @@ def run_all(writers, every: str | None = None) -> None:
             raise RuntimeError(str(query.exception()))
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What a stream wrote, in its declared types; an empty table if no row survived."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def append_parquet(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
     """Parquet file sink: exactly-once per micro-batch, thanks to its commit log."""
     writer = stream.writeStream.format("parquet").outputMode("append") \
@@ -149,11 +137,15 @@ def sink_clean_topics(spark: SparkSession, data_dir: str, source: TopicSource |
 
 def decode_clean_records(records: DataFrame) -> DataFrame:
     """Clean-topic records back to enriched bars (fields omitted by the writer are
-    NULL).  File topics carry the source envelope's identity; on a broker the
-    record's own topic, partition and offset identify it."""
+    NULL).  File topics carry the source envelope's identity in columns, a broker's
+    records in their headers; without either, a record's own place identifies it."""
     bar = F.from_json(F.col("value").cast("string"), ENRICHED_SCHEMA, JSON_OPTIONS)
     if all(c in records.columns for c in SOURCE_ID):
         ids = [F.col(c) for c in SOURCE_ID]
+    elif "headers" in records.columns:
+        carried = F.map_from_entries(F.transform(F.coalesce("headers", F.array()), lambda h: F.struct(h["key"], h["value"].cast("string"))))
+        records = records.withColumn("_ids", carried)
+        ids = [F.coalesce(F.col("_ids")[c].cast(t), F.col(own)).alias(c) for c, t, own in zip(SOURCE_ID, ["string", "int", "long"], ["topic", "partition", "offset"])]
     else:
         ids = [F.col(c).alias(a) for c, a in zip(["topic", "partition", "offset"], SOURCE_ID)]
     return records.select(*ids, bar.alias("bar")).select(*SOURCE_ID, "bar.*")
@@ -164,8 +156,9 @@ def scan_clean_stream(spark: SparkSession, source: TopicSource, topic: str = CLE
     enriched bars; returns the decoded table once the stream has caught up."""
     out = run_dir(spark, "clean-scan")
     stream = read_topic_stream(spark, source, [topic])
-    run_available_now(append_parquet(decode_clean_records(stream), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    bars = decode_clean_records(stream)
+    run_available_now(append_parquet(bars, f"{out}/table", f"{out}/checkpoint"))
+    return read_written(spark, f"{out}/table", bars.schema)
 
 
 # Bar table ----------------------------------------------------------------------
@@ -281,7 +274,8 @@ def sink_partitioned(spark: SparkSession, data_dir: str, streamed: bool = True)
         rows.hint("rebalance", *ARCHIVE_PARTITIONS).write.option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE) \
             .partitionBy(*ARCHIVE_PARTITIONS).parquet(f"{out}/table")
     # A folder name cannot tell an empty market from none, so the market is also a column of the files.
-    return read_written(spark, f"{out}/table", rows.schema).withColumn("market", F.col("market_text")).drop("market_text")
+    found = read_written(spark, f"{out}/table", rows.schema).withColumn("market", F.col("market_text"))
+    return found.select(*[c for c in rows.columns if c != "market_text"])
 
 
 # Signal stream ------------------------------------------------------------------
@@ -308,7 +302,10 @@ def run_signal_stream(scored: DataFrame, key: list[str], order: list[str], bucke
 
     handler = scored_batches(order, bucket, f"{out}/state", emit)
     run_available_now(append_batches(slim, handler, f"{out}/checkpoint"))
-    return spark_of(scored).read.parquet(f"{out}/output").drop("batch_id")
+    # What a scored batch looks like, also if there was none.
+    spark = spark_of(scored)
+    rows = shape(signals.score_bars(signals.with_history(spark.createDataFrame([], slim.schema), order, few_bars=True)))
+    return read_written(spark, f"{out}/output", rows.schema).select(*rows.columns)
 
 
 def spark_of(df: DataFrame) -> SparkSession:
@@ -352,6 +349,9 @@ def _clean_topic_rows(wide: DataFrame) -> DataFrame:
         *SOURCE_ID, "signal_type", *[c for c in SIGNAL_OUT if c != "signal_type"])
 
 
+CLEAN_ORDER = ["kafka_timestamp", "source_topic", "source_partition", "source_offset"]
+
+
 def clean_topic_signal_job(spark: SparkSession, source: TopicSource, state: str = "table") -> DataFrame:
     """Signal stream job: read both clean topics, score bars in arrival order and
     append signals to the signal table (returned once the stream has caught up).
@@ -362,8 +362,15 @@ def clean_topic_signal_job(spark: SparkSession, source: TopicSource, state: str
     out = run_dir(spark, "clean-signal-job")
     records = read_topic_stream(spark, source, CLEAN_TOPICS)
     scored = signals.scored_bars(decode_clean_records(records))
-    order = ["kafka_timestamp", "source_topic", "source_partition", "source_offset"]
-    return run_signal_stream(scored, SOURCE_ID, order, time_bucket, out, _clean_topic_rows, state)
+    return run_signal_stream(scored, SOURCE_ID, CLEAN_ORDER, time_bucket, out, _clean_topic_rows, state)
+
+
+def clean_signal_query(records: DataFrame, out: str, write: Callable[[DataFrame, int], None]):
+    """The signal job over clean-topic ``records`` as a stream to start: each
+    micro-batch's signals go to ``write`` with the batch's number."""
+    slim = signals.scored_bars(decode_clean_records(records)).select(*dict.fromkeys(SOURCE_ID + CLEAN_ORDER + STREAM_BAR_COLUMNS))
+    handler = scored_batches(CLEAN_ORDER, time_bucket, f"{out}/state", lambda wide, batch_id: write(_clean_topic_rows(wide), batch_id))
+    return append_batches(slim, handler, f"{out}/checkpoint")
 
 
 # Vendor ingest as a stream ---------------------------------------------------------
@@ -380,7 +387,7 @@ def stream_publish_vendor_bars(spark: SparkSession, data_dir: str, target: Topic
     run_available_now(append_records_stream(records, target, f"{out}/checkpoint"))
     if target.bootstrap_servers:
         return feed_plans.vendor_records(feed_plans.merged_bars(spark, data_dir))
-    return spark.read.parquet(target.path).select(*feed_plans.FRAME_KEY, "topic", "key", "value")
+    return read_written(spark, target.path, records.schema)
 
 
 # Database sink ---------------------------------------------------------------------

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,8 @@ class TopicSource:
     bootstrap_servers: str | None = None
     max_files_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
+    #: Columns of a file topic; needed to read one that holds nothing yet.
+    schema: StructType | None = None
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str]) -> DataFrame:
@@ -32,19 +35,23 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")
+            .option("includeHeaders", "true")
             .options(**source.options)
             .load()
         )
-    return read_file_stream(spark, source.path, source.max_files_per_trigger).filter(F.col("topic").isin(*topics))
+    return read_file_stream(spark, source.path, source.max_files_per_trigger, source.schema).filter(F.col("topic").isin(*topics))
 
 
-def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     schema: StructType | None = None) -> DataFrame:
     """A Parquet table (a file or a folder of files) read as a stream; files are
-    taken oldest first, so arrival order is kept across micro-batches."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    taken oldest first, so arrival order is kept across micro-batches.  With a
+    ``schema`` it is a folder that may hold nothing yet."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if schema:
+        return reader.parquet(path)
     if _is_file(spark, path):
         # The file source watches folders; a single-file table is watched through
         # its folder with a filter on its name.
