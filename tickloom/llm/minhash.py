@@ -11,7 +11,7 @@ all members of a large group with each other.  First every text is compared with
 the one at each entry that has the fewest shingles of its own.  What these links
 connect needs no further comparison; only texts that still stand apart at a
 shared entry are compared with the others there, and only if the shingles that
-they share with any text at all would suffice.
+both can share, inside that one text and beyond it, would suffice.
 """
 
 from __future__ import annotations
@@ -92,26 +92,26 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "same binary, hashes array<bigint>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose sets have an intersection of at least `percent` % of their union."""
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ids with the size of their sets' intersection, `both`, and whether that is `percent` % of the union (`alike`)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
+            found = []
             one, other = batch.column(2), batch.column(3)
             for k in range(batch.num_rows):
                 x, y = one[k].values.to_numpy(), other[k].values.to_numpy()
-                both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                kept.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                union = len(np.unique(np.concatenate([x, y])))
+                found.append((len(x) + len(y) - union, 100 * (len(x) + len(y) - union) >= percent * union))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([n for n, _ in found], pa.int64()), pa.array([ok for _, ok in found], pa.bool_())], ["a", "b", "both", "alike"])
 
     found = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
-    return found.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return found.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, both long, alike boolean")
 
 
 def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all `classes` (id, doc_id, same, signature) which similar texts connect."""
-    every = entries(classes)
+    every = entries(classes).repartition("entry")  # one shuffle for what follows
     shared = every.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
     met = every.join(shared, "entry").checkpoint()
     # Only texts that met another one are read again for their shingles.
@@ -125,18 +125,24 @@ def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Data
     able = lambda common, size, other: F.col(common) + 1e-6 >= part * (F.col(size) + other)
     met = met.join(sizes.where(able("common", "size", percent / 100 * F.col("size"))), "id").checkpoint()
 
-    centre = F.max_by("id", F.struct(F.col("common") / F.col("size"), "size", "id")).alias("b")
-    stars = met.join(met.groupBy("entry").agg(centre), "entry").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    near = confirmed(stars, sets, percent).checkpoint()
-    groups = met.join(components(near).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    centre = F.max_by("id", F.struct(F.col("common") / F.col("size"), "size", "id")).alias("centre")
+    centred = met.join(met.groupBy("entry").agg(centre), "entry").checkpoint()
+    stars = compared(centred.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sets, percent).checkpoint()
+    near = stars.where("alike").select("a", "b")
+    groups = centred.join(components(near).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sized = groups.groupBy("entry", "component").agg(F.count("*").alias("members"))
     largest = sized.groupBy("entry").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    apart = groups.join(largest, "entry").checkpoint()
-    one = apart.where("component <> largest").select("entry", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "common")))
-    fits = able("a_common", "a_size", F.col("size")) & able("common", "a_size", F.col("size"))
-    rest = one.join(apart, "entry").where((F.col("a_component") != F.col("component")) & fits)
+    # What two texts share lies inside the entry's centre, of which each holds a known part, or beyond it.
+    inside = F.coalesce("both", "size")
+    apart = (
+        groups.join(largest, "entry").join(stars.select(F.col("a").alias("id"), F.col("b").alias("centre"), "both"), ["id", "centre"], "left")
+        .select("entry", "id", "component", "largest", "size", inside.alias("inside"), (F.col("common") - inside).alias("beyond")).checkpoint()
+    )
+    one = apart.where("component <> largest").select("entry", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "inside", "beyond")))
+    most = F.least("a_inside", "inside") + F.greatest(F.least("a_beyond", "beyond"), F.lit(0))
+    rest = one.join(apart, "entry").where((F.col("a_component") != F.col("component")) & (most + 1e-6 >= part * (F.col("a_size") + F.col("size"))))
     pairs = rest.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()
-    return near.unionByName(confirmed(pairs, sets, percent))
+    return near.unionByName(compared(pairs, sets, percent).where("alike").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
