@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans import bars, envelopes, feeds, series, stored
+from tickloom.plans import bars, envelopes, feeds, moves, series, stored
 from tickloom.streaming import jobs as streams
 from tickloom.streaming import platform
 
@@ -20,7 +20,7 @@ from tickloom.streaming import platform
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that reads a data folder, by name."""
     named = {}
-    for module in (bars, envelopes, feeds, series, stored):
+    for module in (bars, envelopes, feeds, moves, series, stored):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
