@@ -51,6 +51,37 @@ def test_compact_table_does_not_depend_on_the_split(spark, small_dir):
     assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0 < whole.count()
 
 
+def test_backfill_adds_missing_and_finishes_half_formed_bars(spark, data_root):
+    folder, base = f"{data_root}/odd", run_dir(spark, "backfill-test")
+    before = {(r.symbol, r.interval, r.time): r for r in platform.compact_bar_table(spark, folder, out=base).collect()}
+    final = {(r.symbol, r.interval, r.time) for r in spark.read.parquet(f"{base}/table").filter("final").collect()}
+    merged = feed_plans.merged_bars(spark, folder).withColumn("seq", F.monotonically_increasing_id())
+    shaped = bar_plans.serving.bar_table_rows(bar_plans.quality.enrich_bars(merged), keep=("closed", "received_at", "source", "frame_id", "item_pos")).collect()
+    best = {}
+    for r in sorted((r for r in shaped if r.closed and r.time), key=lambda r: (r.received_at, r.source, r.frame_id, r.item_pos)):
+        best[r.symbol, r.interval, r.time] = r
+    columns = platform.BAR_TABLE_COLUMNS
+    want = {k: (*(r[c] for c in columns), "stored") for k, r in before.items()}
+    new = {k: (*(r[c] for c in columns), "backfill") for k, r in best.items() if k not in final}
+    assert new and new.keys() - before.keys()
+    for _ in range(2):  # the second run changes nothing
+        found = platform.backfill_bar_table(spark, folder, f"{base}/table").collect()
+        assert len(found) == len({**want, **new})
+        assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, {**want, **new}.values()))
+
+
+def test_a_finished_candle_replaces_one_still_forming(spark):
+    base = run_dir(spark, "finish")
+    rows = [bar(1, minute=0, c=101.0, closed=False), bar(2, minute=1, c=102.0), bar(3, minute=2, c=103.0, closed=None)]
+    bars_df(spark, rows).write.parquet(f"{base}/data/market_bars.parquet")
+    platform.compact_bar_table(spark, f"{base}/data", out=base)
+    again = bars_df(spark, [bar(None, minute=m, c=105.0 + at) for m in range(4) for at in range(2)]).withColumn("at", F.col("close"))
+    added = lambda: platform.complete_bars(f"{base}/table", platform.compact_rows(bar_plans.quality.enrich_bars(again), keep=("at",)), ["at"], run_dir(spark, "aside")).count()
+    assert added() == 3
+    assert sorted((r.time.minute, r.close, r.seq) for r in spark.read.parquet(f"{base}/table").collect()) == [(0, 106, None), (1, 102, 2), (2, 106, None), (3, 106, None)]
+    assert added() == 0
+
+
 def test_corrections_leave_nothing_to_correct(spark, small_dir):
     base = run_dir(spark, "corrections")
     rows = [bar(k, minute=k if k != 15 else -30, c=100.0 + k % 7, v=1000.0 * (1 + 8 * (k == 17))) for k in range(40)]

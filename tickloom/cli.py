@@ -29,7 +29,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                  "sink_signals", "score_bar_signals", "sink_partitioned", "stream_signals",
                  "stream_anomaly_alerts", "stream_publish_vendor_bars", "jdbc_sink_retries"]:
         named[name] = getattr(streams, name)
-    named.update(compact_bar_table=platform.compact_bar_table, signal_corrections=platform.signal_corrections)
+    for name in ["compact_bar_table", "backfill_bar_table", "signal_corrections"]:
+        named[name] = getattr(platform, name)
     named.pop("vendor_records", None)
     named.pop("enriched_envelopes", None)
     return named

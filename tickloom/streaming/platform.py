@@ -8,18 +8,19 @@ folder they go on where they were.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators import quality, serving, signals
+from tickloom.operators import feeds, quality, serving, signals
 from tickloom.operators.audit import utc_day
+from tickloom.plans.feeds import merged_bars
 from tickloom.schemas import BAR_TABLE_COLUMNS, CLEAN_RECORD_SCHEMA
 from tickloom.session import run_dir
 from tickloom.sinks.topics import TopicTarget
-from tickloom.sinks.upserts import replace_partitions, upsert_writer
+from tickloom.sinks.upserts import best_rows, replace_partitions, upsert_writer
 from tickloom.sources.tables import read_table, read_written, table_path
 from tickloom.streaming import jobs
 from tickloom.streaming.sources import TopicSource, read_file_stream, read_topic_stream
@@ -82,6 +83,16 @@ def dashboard(spark: SparkSession, out: str) -> DataFrame:
 
 # One row per bar ----------------------------------------------------------------
 
+BAR_KEY = ["symbol", "interval", "time", "day"]
+COMPACT_COLUMNS = ["seq", "final", *BAR_TABLE_COLUMNS, "day"]
+
+
+def compact_rows(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched bars as rows of the compact bar table; ``keep`` columns ride along."""
+    rows = serving.stored_bars(serving.bar_table_rows(enriched, keep=("seq", "closed", *keep)))
+    return rows.withColumns({"final": F.coalesce("closed", F.lit(False)), "day": utc_day(F.col("time"))}).select(*COMPACT_COLUMNS, *keep)
+
+
 def compact_bar_table(spark: SparkSession, data_dir: str, bars_path: str | None = None, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the stored bar table at one row per (symbol, interval, time) while messages arrive.
@@ -90,13 +101,46 @@ def compact_bar_table(spark: SparkSession, data_dir: str, bars_path: str | None
     (greatest ``seq``) stays.  Each micro-batch rewrites only the days it has bars of."""
     out = out or run_dir(spark, "compact-bars")
     stream = quality.enrich_bars(read_file_stream(spark, bars_path or table_path(data_dir, "market_bars"), max_files_per_trigger))
-    rows = serving.stored_bars(serving.bar_table_rows(stream, keep=("seq", "closed")))
-    rows = rows.select("seq", F.coalesce("closed", F.lit(False)).alias("final"), *BAR_TABLE_COLUMNS, utc_day(F.col("time")).alias("day"))
-    write = upsert_writer(f"{out}/table", f"{out}/aside", ["symbol", "interval", "time", "day"], ["final", "seq"], "day")
+    rows = compact_rows(stream)
+    write = upsert_writer(f"{out}/table", f"{out}/aside", BAR_KEY, ["final", "seq"], "day")
     jobs.run_available_now(jobs.append_batches(rows, write, f"{out}/checkpoint"))
     return read_written(spark, f"{out}/table", rows.schema).select("seq", *BAR_TABLE_COLUMNS)
 
 
+def complete_bars(stored_path: str, candidates: DataFrame, rank: Sequence[str], aside: str) -> DataFrame:
+    """Add the bars that a compact bar table lacks, and replace those it holds only unfinished.
+
+    ``candidates`` are rows of such a table with ``rank`` columns, of which the greatest
+    wins among equal bars.  Added bars have no message number (``seq``).  Only days that
+    gain a bar are written anew.  Returns the rows that were written."""
+    best = best_rows(candidates, BAR_KEY, rank).select(*COMPACT_COLUMNS)
+    stored = read_written(best.sparkSession, stored_path, best.schema).select(*COMPACT_COLUMNS)
+    bar = F.struct(*BAR_KEY)  # never NULL itself, so that a missing interval is a value like others
+    finished = stored.filter("final").select(bar.alias("_bar"))
+    new = best.withColumn("_bar", bar).join(finished, "_bar", "left_anti").select(*COMPACT_COLUMNS).checkpoint()
+    if not new.isEmpty():
+        touched = stored.join(new.select("day").distinct(), "day", "left_semi").select(*COMPACT_COLUMNS)
+        replace_partitions(lambda: best_rows(touched.unionByName(new), BAR_KEY, ["final", "seq"]), stored_path, "day", aside, 0)
+    return new
+
+
+def backfill_bar_table(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
+    """Backfill job: complete the stored bar table from the finished candles of the vendors' own frames.
+
+    Without a stored table ``compact_bar_table`` fills one first.  Of several frames with the
+    same bar the latest counts.  Returns the table, with each row's ``origin``."""
+    base = run_dir(spark, "backfill")
+    if stored_path is None:
+        compact_bar_table(spark, data_dir, out=f"{base}/stored")
+        stored_path = f"{base}/stored/table"
+    closed = feeds.closed_bars(merged_bars(spark, data_dir)).withColumn("seq", F.lit(None).cast("long"))
+    rank = ("received_at", "source", "frame_id", "item_pos")
+    candidates = compact_rows(quality.enrich_bars(closed), keep=rank)
+    complete_bars(stored_path, candidates, rank, f"{base}/aside")
+    table = read_written(spark, stored_path, candidates.select(*COMPACT_COLUMNS).schema)
+    return table.select(*BAR_TABLE_COLUMNS, F.when(F.col("seq").isNull(), "backfill").otherwise("stored").alias("origin"))
+
+
 # Corrections --------------------------------------------------------------------
 
 def store_by_day(rows: DataFrame, path: str) -> None:
