@@ -27,7 +27,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 named[name] = fn
     for name in ["scan_raw_stream", "market_counts", "sink_clean_topics", "ingest_clean_bars", "sink_bars",
                  "sink_signals", "score_bar_signals", "sink_partitioned", "stream_signals",
-                 "stream_anomaly_alerts", "stream_publish_vendor_bars", "jdbc_sink_retries"]:
+                 "stream_anomaly_alerts", "stream_publish_vendor_bars", "jdbc_sink_retries", "signals_to_database"]:
         named[name] = getattr(streams, name)
     for name in ["compact_bar_table", "backfill_bar_table", "signal_corrections"]:
         named[name] = getattr(platform, name)

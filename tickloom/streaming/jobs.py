@@ -9,6 +9,7 @@ session's shared folder, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from tickloom.schemas import (
     SIGNAL_COLUMNS,
 )
 from tickloom.session import run_dir
+from tickloom.sinks import database
 from tickloom.sinks.topics import TopicTarget, append_records_stream
 from tickloom.sources.tables import read_table, read_written, table_path
 from tickloom.streaming.history_table import scored_batches
@@ -421,8 +423,6 @@ def jdbc_sink_retries(spark: SparkSession, data_dir: str, url: str | None = None
                       table: str = "stored_bars") -> DataFrame:
     """Stored bar table in a database, appended per micro-batch.  Without a URL it
     uses an in-process Derby database, visible only to this Spark process."""
-    import uuid
-
     out = run_dir(spark, "jdbc-sink")
     url = url or f"jdbc:derby:memory:bars_{uuid.uuid4().hex[:8]};create=true"
     derby = url.startswith("jdbc:derby")
@@ -430,4 +430,31 @@ def jdbc_sink_retries(spark: SparkSession, data_dir: str, url: str | None = None
     stream = quality.enrich_bars(read_file_stream(spark, table_path(data_dir, "market_bars")))
     writer = jdbc_bar_writer(url, table, props, nan_as_null=derby)
     run_available_now(append_batches(stream, writer, f"{out}/checkpoint"))
-    return spark.read.jdbc(url, table, properties=props)
+    return database.read_in_parts(spark, url, table, "seq", props)
+
+
+SIGNAL_KEY = ["seq", "signal_type"]
+SIGNAL_KEY_TYPES = "signal_type VARCHAR(32)"
+
+
+def signals_to_database(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "stream_signals",
+                        properties: dict | None = None, bars_path: str | None = None, out: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live signal job with a database: score bars as they arrive and keep each signal once
+    in ``table``, also when a micro-batch is retried or the job resumes (with the same ``out``).
+
+    Without a URL it uses an in-process Derby database, visible only to this Spark process.
+    Returns the table read back."""
+    out = out or run_dir(spark, "signal-database")
+    if url is None:
+        url, properties = f"jdbc:derby:memory:signals_{uuid.uuid4().hex[:8]};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    properties = properties or {}
+    bars = read_file_stream(spark, bars_path or table_path(data_dir, "market_bars"), max_files_per_trigger)
+    slim = signals.scored_bars(quality.enrich_bars(bars)).select("seq", *STREAM_BAR_COLUMNS)
+    nothing = spark.createDataFrame([], slim.schema)
+    schema = _signal_table_rows(signals.score_bars(signals.with_history(nothing, ["seq"], few_bars=True))).schema
+    database.create_table(spark, url, table, schema, SIGNAL_KEY, SIGNAL_KEY_TYPES, properties)
+    write = database.replacing_writer(url, table, SIGNAL_KEY, SIGNAL_KEY_TYPES, properties)
+    handler = scored_batches(["seq"], number_bucket, f"{out}/state", lambda wide, batch_id: write(_signal_table_rows(wide), batch_id))
+    run_available_now(append_batches(slim, handler, f"{out}/checkpoint"))
+    return database.read_in_parts(spark, url, table, "seq", properties)
