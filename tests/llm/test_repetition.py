@@ -147,3 +147,11 @@ def test_divergence_equals_plain_arithmetic(spark):
             expected |= {(lang, source, part, i, values[i], k) for k, i in enumerate(order, 1)}
     assert found == expected
     assert divergence.source_divergence(table(spark, rows).limit(0)).count() == 0
+
+
+def test_marks_never_count_more_than_a_union_holds():
+    random = np.random.default_rng(5)
+    for n in (0, 1, 40, 600):
+        one, other = (random.integers(-(1 << 62), 1 << 62, n) for _ in range(2))
+        both = sum(int(w).bit_count() for w in (minhash.marks(one) | minhash.marks(other)).view(np.uint64))
+        assert len(minhash.marks(one)) == 4 and both <= len({*one, *other}) and (both > 0) == (n > 0)

@@ -11,7 +11,8 @@ all members of a large group with each other.  First every text is compared with
 the one at each entry that has the fewest shingles of its own.  What these links
 connect needs no further comparison; only texts that still stand apart at a
 shared entry are compared with the others there, and only if the shingles that
-both can share, inside that one text and beyond it, would suffice.
+both can share, inside that one text and beyond it, would suffice.  (Inside, they share
+nothing that either lacks.)
 """
 
 from __future__ import annotations
@@ -92,8 +93,15 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "same binary, hashes array<bigint>")
 
 
+def marks(hashes: np.ndarray) -> np.ndarray:
+    """A set of hashes as 256 bits, never more of them set than there are hashes."""
+    bits = np.zeros(256, np.uint8)
+    bits[hashes.view(np.uint64) % np.uint64(256)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids with the size of their sets' intersection, `both`, and whether that is `percent` % of the union (`alike`)."""
+    """The pairs (a, b) of ids with the size of their sets' intersection, `both`, whether that is `percent` % of the union (`alike`), and `marks` of what a lacks of b (`lacks`)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,11 +110,11 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for k in range(batch.num_rows):
                 x, y = one[k].values.to_numpy(), other[k].values.to_numpy()
                 union = len(np.unique(np.concatenate([x, y])))
-                found.append((len(x) + len(y) - union, 100 * (len(x) + len(y) - union) >= percent * union))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([n for n, _ in found], pa.int64()), pa.array([ok for _, ok in found], pa.bool_())], ["a", "b", "both", "alike"])
+                found.append((len(x) + len(y) - union, 100 * (len(x) + len(y) - union) >= percent * union, marks(np.setdiff1d(y, x, assume_unique=True))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([n for n, _, _ in found], pa.int64()), pa.array([ok for _, ok, _ in found], pa.bool_()), pa.array([m for _, _, m in found], pa.list_(pa.int64()))], ["a", "b", "both", "alike", "lacks"])
 
     found = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
-    return found.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, both long, alike boolean")
+    return found.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, both long, alike boolean, lacks array<bigint>")
 
 
 def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -135,11 +143,15 @@ def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> Data
     # What two texts share lies inside the entry's centre, of which each holds a known part, or beyond it.
     inside = F.coalesce("both", "size")
     apart = (
-        groups.join(largest, "entry").join(stars.select(F.col("a").alias("id"), F.col("b").alias("centre"), "both"), ["id", "centre"], "left")
-        .select("entry", "id", "component", "largest", "size", inside.alias("inside"), (F.col("common") - inside).alias("beyond")).checkpoint()
+        groups.join(largest, "entry").join(stars.select(F.col("a").alias("id"), F.col("b").alias("centre"), "both", "lacks"), ["id", "centre"], "left")
+        .join(sizes.select(F.col("id").alias("centre"), F.col("size").alias("centre_size")), "centre")
+        .select("entry", "id", "component", "largest", "size", inside.alias("inside"), (F.col("common") - inside).alias("beyond"),
+        "centre_size", F.coalesce("lacks", F.array(*[F.lit(0).cast("long")] * 4)).alias("lacks")).checkpoint()
     )
-    one = apart.where("component <> largest").select("entry", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "inside", "beyond")))
-    most = F.least("a_inside", "inside") + F.greatest(F.least("a_beyond", "beyond"), F.lit(0))
+    one = apart.where("component <> largest").select("entry", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "inside", "beyond", "lacks")))
+    # Of the centre they cannot share what either lacks.
+    lacking = sum((F.bit_count(F.col("a_lacks")[k].bitwiseOR(F.col("lacks")[k])) for k in range(4)), F.lit(0))
+    most = F.least("a_inside", "inside", F.col("centre_size") - lacking) + F.greatest(F.least("a_beyond", "beyond"), F.lit(0))
     rest = one.join(apart, "entry").where((F.col("a_component") != F.col("component")) & (most + 1e-6 >= part * (F.col("a_size") + F.col("size"))))
     pairs = rest.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()
     return near.unionByName(compared(pairs, sets, percent).where("alike").select("a", "b"))
