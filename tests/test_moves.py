@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.helpers import bar, bars_df
@@ -126,6 +127,23 @@ def test_first_fall_of_any_length():
             assert at[k] == end and peak[k] == max(high[k : end + 1])
 
 
+def test_slices_stay_whole_and_come_together():
+    places = [*range(1, 4), *range(1, 8), 1, 1, *range(1, 6)]
+    rows = pd.DataFrame({"place": places, "k": range(len(places))})
+    for size in (1, 2, 5, 100):
+        pieces = [p for p in moves.whole_slices(rows[k : k + size] for k in range(0, len(rows), size)) if len(p)]
+        assert [k for p in pieces for k in p["k"]] == [*range(len(places))]
+        assert all(p["place"][0] == 1 for p in pieces)
+    assert len(pieces) == 2  # not one for every slice
+
+
+def test_a_fall_in_another_series_is_no_dump(spark):
+    judged = [("AAA", 0, 100.0, 108.0, "volume"), ("AAA", 1, 108.0, 107.0, None), ("BBB", 0, 9.0, 10.0, "volume"), ("BBB", 1, 10.0, 8.0, None), ("CCC", 2, 5.0, 4.0, None)]
+    rows = [(k, s, None, dt.datetime(2026, 7, 2, 14, m), o, max(o, c), c, 4.0, kind) for k, (s, m, o, c, kind) in enumerate(judged)]
+    bars = spark.createDataFrame(rows, "seq long, symbol string, interval string, time timestamp, open double, high double, close double, volume_ratio double, anomaly_type string")
+    assert [(r.seq, r.dump_seq, r.peak_price) for r in moves.pump_and_dump(bars.coalesce(1)).collect()] == [(2, 3, 10.0)]
+
+
 def test_no_bars_give_no_moves(spark):
     none = signals.scored_bars(quality.enrich_bars(bars_df(spark, [])))
     judged = signals.score_bars(signals.with_history(none))

@@ -7,7 +7,7 @@ share of all bars.  What is left, a few rows per symbol and day, is worked on pe
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,6 +112,19 @@ def first_fall(close: np.ndarray, high: np.ndarray, start: np.ndarray, level: np
     return at, np.maximum(peak, high[np.minimum(at, len(high) - 1)])
 
 
+def whole_slices(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut a run of rows so that every slice, which begins at ``place`` 1, stays in one piece; a piece may hold many slices."""
+    waiting: list[pd.DataFrame] = []
+    for part in parts:
+        first = np.flatnonzero(part["place"] == 1)
+        if len(first):
+            yield pd.concat([*waiting, part.iloc[: first[-1]]], ignore_index=True)
+            waiting, part = [], part.iloc[first[-1] :]
+        waiting.append(part)
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def pump_and_dump(bars: DataFrame, horizon: int = 86_400, kinds: Iterable[str] = ("volume", "volume_and_price")) -> DataFrame:
     """Rising bars on abnormal volume (``anomaly_type`` in ``kinds``) after which a close fell back to their open within ``horizon`` seconds.
 
@@ -124,20 +137,25 @@ def pump_and_dump(bars: DataFrame, horizon: int = 86_400, kinds: Iterable[str] =
         F.inline(F.array(F.struct(own.alias("slice"), pump.alias("pump")), F.struct((own - 1).alias("slice"), F.lit(False).alias("pump")))))
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("at", ignore_index=True)
         start = np.flatnonzero(part["pump"])
         end, peak = first_fall(part["close"].to_numpy(), part["high"].to_numpy(), start, part["open"].to_numpy()[start])
         there = end < len(part)
-        pumps, dumps = part.iloc[start[there]].reset_index(drop=True), part.iloc[end[there]].reset_index(drop=True)
+        start, end, peak = start[there], end[there], peak[there]
+        number = np.cumsum(part["place"].to_numpy() == 1)
+        own_slice = number[start] == number[end]
+        pumps, dumps = (part.iloc[x[own_slice]].reset_index(drop=True) for x in (start, end))
         found = pumps[["seq", *SERIES, "at", "volume_ratio"]].assign(
-            start_price=pumps["open"], peak_price=peak[there], dump_seq=dumps["seq"], dump_at=dumps["at"], dump_price=dumps["close"])
+            start_price=pumps["open"], peak_price=peak[own_slice], dump_seq=dumps["seq"], dump_at=dumps["at"], dump_price=dumps["close"])
         return found[found["dump_at"] - found["at"] <= horizon * 1_000_000]
 
     schema = ("seq long, symbol string, interval string, at long, volume_ratio double, start_price double, peak_price double, "
               "dump_seq long, dump_at long, dump_price double")
     # Most slices hold no pump; they are left out on the shuffle that the search needs anyway.
-    pumps = F.count_if("pump").over(Window.partitionBy(*SERIES, "slice"))
-    found = rows.withColumn("pumps", pumps).filter("pumps > 0").drop("pumps").groupBy(*SERIES, "slice").applyInPandas(search, schema)
+    one = Window.partitionBy(*SERIES, "slice").orderBy("at")
+    counted = rows.repartition(*SERIES, "slice").withColumns({
+        "place": F.row_number().over(one), "pumps": F.count_if("pump").over(one.rowsBetween(START, Window.unboundedFollowing))})
+    placed = counted.filter("pumps > 0").drop("pumps").sortWithinPartitions(*SERIES, "slice", "at")
+    found = placed.mapInPandas(lambda parts: map(search, whole_slices(parts)), schema)
     return found.select(
         "seq", *SERIES, F.timestamp_micros("at").alias("time"), "volume_ratio", "start_price", "peak_price",
         "dump_seq", F.timestamp_micros("dump_at").alias("dump_time"), "dump_price")
