@@ -96,6 +96,14 @@ def test_corrections_leave_nothing_to_correct(spark, small_dir):
     assert platform.signal_corrections(spark, f"{base}/data", f"{base}/table").count() == 0
 
 
+def test_changed_bars_by_digests(spark):
+    signals = lambda *r: spark.createDataFrame([*r], "seq long, signal_type string, confidence double, predicted_price double, details string")
+    same = [(1, "trend", 1.0, None, "{}"), (1, "anomaly", float("nan"), None, "{}"), (2, "trend", 0.0, None, None)]
+    stored = signals(*same, (3, "anomaly", 1.0, None, "a"), (4, "trend", 1.0, None, "a"), (5, "trend", 1.0, None, "a"), *[(7, "trend", 1.0, None, "a")] * 4)
+    right = signals(*same, (3, "anomaly", None, 1.0, "a"), (4, "trend", 1.0, None, "b"), (6, "trend", 1.0, None, "a"), *[(7, "trend", 1.0, None, "a")] * 4)
+    assert {r.seq for r in platform.changed_bars(stored, right).collect()} == {3, 4, 5, 6, 7}
+
+
 def test_the_running_platform_takes_late_records_and_resumes(spark, small_dir):
     base = run_dir(spark, "platform")
     envelopes = spark.read.parquet(f"{small_dir}/feed_envelopes.parquet")

@@ -143,26 +143,50 @@ def backfill_bar_table(spark: SparkSession, data_dir: str, stored_path: str | No
 
 # Corrections --------------------------------------------------------------------
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Bring rows of the same UTC day of bar time together, for a table with a partition per ``day``."""
+    return rows.withColumn("day", utc_day(F.col("time"))).hint("rebalance", "day")
+
+
 def store_by_day(rows: DataFrame, path: str) -> None:
-    """Write signals as a stored table with a partition per UTC day of bar time."""
-    by_day = rows.withColumn("day", utc_day(F.col("time")))
-    by_day.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    """Add signals to a stored table with a partition per UTC day of bar time.
+
+    It takes them as they are spread: gather the bars with ``by_day`` first, which are
+    several times smaller than their signals with the details as text."""
+    rows.withColumn("day", utc_day(F.col("time"))).write.option("compression", "zstd").partitionBy("day").mode("append").parquet(path)
+
+
+def changed_bars(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``seq`` of every bar whose signals are not the same in both tables.
+
+    Only digests of the signals are compared, summed up per bar before they are shuffled.
+    Bars whose ``seq`` comes more than once are always among them."""
+    columns = stored.columns
+    digest = F.shiftright(F.xxhash64(*columns, *(F.isnull(c) for c in columns)), 12)  # room for sums
+    sides = stored.select("seq", digest.alias("digest")).unionByName(right.select("seq", (-digest).alias("digest")))
+    return sides.groupBy("seq").agg(F.try_sum("digest").alias("sum"), F.count(F.lit(1)).alias("n")).filter("sum IS NULL OR sum != 0 OR n > 6").select("seq")
 
 
 def correct_signals(stored_path: str, right: DataFrame, aside: str) -> DataFrame:
     """Make a stored signal table equal to the ``right`` signals, and report where directions differed.
 
-    ``right`` has the table's columns and the bars' ``close``.  Only days that hold a
-    differing row are written anew.  A prediction on both sides does not count as
+    ``right`` has the table's columns and the bars' ``close``, and must not depend on the
+    table: a run that was stopped is then completed by the next one.  Only days that hold
+    a differing row are written anew.  A prediction on both sides does not count as
     different where either lies within 1e-9 of the close."""
     spark = right.sparkSession
     key = ["seq", "signal_type"]
-    right = right.withColumn("day", utc_day(F.col("time"))).checkpoint()
+    store_by_day(right, f"{aside}/right")
+    right = spark.read.schema(right.withColumn("day", utc_day(F.col("time"))).schema).parquet(f"{aside}/right")
     table = [c for c in right.columns if c != "close"]
     stored = read_written(spark, stored_path, right.select(*table).schema).select(*table)
-    values = [c for c in table if c not in key]
-    sides = stored.select(*key, F.struct(*values).alias("old")).join(right.select(*key, "close", F.struct(*values).alias("new")), key, "full_outer")
-    differing = sides.filter(~F.col("old").eqNullSafe(F.col("new"))).checkpoint()
+    changed_bars(stored, right.select(*table)).write.parquet(f"{aside}/changed")
+    changed = spark.read.schema("seq long").parquet(f"{aside}/changed").select(F.col("seq").alias("_seq"))
+    values = ["symbol", "time", "day", "direction", "predicted_price"]
+    of_changed = lambda rows: rows.join(changed, F.col("seq").eqNullSafe(F.col("_seq")), "left_semi")
+    old = of_changed(stored.select(*key, F.struct(*values).alias("old")))
+    new = of_changed(right.select(*key, "close", F.struct(*values).alias("new")))
+    differing = old.join(new, key, "full_outer").checkpoint()
     near = lambda side: F.abs(F.col(f"{side}.predicted_price") - F.col("close")) <= 1e-9 * F.col("close")
     tie = F.coalesce((F.col("signal_type") == "prediction") & F.col("old").isNotNull() & F.col("new").isNotNull() & (near("old") | near("new")), F.lit(False))
     report = differing.filter(~F.col("old.direction").eqNullSafe(F.col("new.direction")) & ~tie).select(
@@ -170,7 +194,8 @@ def correct_signals(stored_path: str, right: DataFrame, aside: str) -> DataFrame
         F.col("old.direction").alias("stored_direction"), F.col("new.direction").alias("right_direction"))
     if not differing.isEmpty():
         days = differing.select(F.coalesce("new.day", "old.day").alias("day")).distinct()
-        replace_partitions(lambda: right.select(*table).join(days, "day", "left_semi").select(*table), stored_path, "day", aside, 0)
+        corrected = right.select(*table).join(F.broadcast(days), "day", "left_semi").select(*table)
+        corrected.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd").partitionBy("day").parquet(stored_path)
     return report
 
 
@@ -182,7 +207,7 @@ def signal_corrections(spark: SparkSession, data_dir: str, stored_path: str | No
     base = run_dir(spark, "signal-corrections")
     if stored_path is None:
         stored_path = f"{base}/table"
-        store_by_day(jobs.stream_signals(spark, data_dir, out=f"{base}/stream"), stored_path)
+        jobs.stream_signals(spark, data_dir, out=f"{base}/stream", store=lambda wide, batch_id: store_by_day(jobs.signal_table_rows(by_day(wide)), stored_path))
     scored = signals.scored_bars(quality.enrich_bars(read_table(spark, data_dir, "market_bars")))
-    right = signals.signal_rows(signals.score_bars(signals.with_history(scored)), key=("seq", "close"))
+    right = signals.signal_rows(by_day(signals.score_bars(signals.with_history(scored))), key=("seq", "close"))
     return correct_signals(stored_path, right.select("seq", *jobs.SIGNAL_OUT, "close"), f"{base}/aside")
