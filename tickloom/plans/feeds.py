@@ -61,7 +61,7 @@ def publish_vendor_bars(spark: SparkSession, data_dir: str, target: TopicTarget
     append_records(records, target)
     if target.bootstrap_servers:
         return records
-    return read_written(spark, target.path, records.schema)
+    return read_written(spark, target.path, records.schema).select(*records.columns)
 
 
 def frames_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
