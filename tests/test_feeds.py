@@ -1,8 +1,9 @@
 import datetime as dt
+import re
 
 import pytest
 
-from tickloom.operators import feeds
+from tickloom.operators import feeds, quality
 
 T0 = dt.datetime(2026, 7, 2, 14, 0, 1)
 
@@ -105,3 +106,18 @@ def test_boolean_price_is_not_a_number(spark):
         [(1, T0, '[{"T":"b","S":"AAA","t":"2026-07-02T14:00:00Z","o":true,"h":1,"l":1,"c":1,"v":1}]')],
         "frame_id long, received_at timestamp, payload string")
     assert feeds.normalize_stock_frames(frames).count() == 0
+
+
+def test_numbers_too_large_for_a_double_are_not_texts(spark):
+    item = lambda o: f'{{"T":"b","S":"AAA","t":"x","o":{o},"h":1,"l":1,"c":1,"v":1}}'
+    frame = "[" + ",".join(item(o) for o in ("1e999", '"Infinity"', "-1e999", '"NaN"', '" 1.5e1 "', "true")) + "]"
+    bars = feeds.normalize_stock_frames(spark.createDataFrame([(1, T0, frame)], "frame_id long, received_at timestamp, payload string"))
+    assert [(r.item_pos, r.open) for r in bars.orderBy("item_pos").collect()] == [(0, float("inf")), (2, float("-inf")), (4, 15.0)]
+
+
+def test_code_that_reads_frames_is_small_enough_to_be_compiled(frames, capsys):
+    """The JVM runs larger methods uncompiled, which takes several times as long."""
+    merged = feeds.merge_feeds(feeds.normalize_stock_frames(frames[0]), feeds.normalize_crypto_frames(frames[1]))
+    quality.enrich_bars(feeds.closed_bars(merged)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

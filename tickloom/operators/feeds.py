@@ -21,50 +21,44 @@ CRYPTO_SOURCE = "crypto"
 STOCK_INTERVAL = "1Min"
 
 
-def _stock_items(frames: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Every element of every stock frame that is a JSON array, with its
+PRICES = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
+
+
+def _stock_bars(frames: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Every bar item (``T`` 'b') of every stock frame that is a JSON array, with its
     position and the decoded bar fields (NULL where a field is unusable).
     The frame text is carried to every item only when ``keep_payload``."""
     carried = ["frame_id", "received_at"] + (["payload"] if keep_payload else [])
     parsed = frames.select(*carried, J.parse_variant(F.col("payload")).alias("_v"))
-    v = F.col("_v")
-    arr = F.try_variant_get(v, "$", "array<variant>")  # NULL unless the frame is an array
-    items = parsed.select(*carried, F.posexplode(arr).alias("item_pos", "item"))
-    keys = ["T", "S", "t", "n", "vw"]
-    # Column names are case-insensitive, so 'T' and 't' need distinct aliases.
-    alias = {k: f"_f_{k}" if k.islower() else f"_f_upper_{k.lower()}" for k in keys}
-    items = items.select(*carried, "item_pos", "item",
-                         *[J.field(F.col("item"), k).alias(alias[k]) for k in keys])
-    fld = {k: F.col(alias[k]) for k in keys}
-    n, vw = fld["n"], fld["vw"]
-    # Numbers and numeric text become doubles, anything else NULL.
-    items = items.withColumns({
-        f"_p_{k}": J.number_or_numeric_text(J.field(F.col("item"), src))
-        for k, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))})
-    prices = {k: F.col(f"_p_{k}") for k in ("open", "high", "low", "close", "volume")}
-    n_num = J.number_or_numeric_text(n)
-    vw_num = J.number_or_numeric_text(vw)
+    arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")  # NULL unless the frame is an array
+    item = F.col("item")
+    items = parsed.select(*carried, F.posexplode(arr).alias("item_pos", "item")).filter(J.text_at(item, "T") == "b")
+    # Column names are case-insensitive, so the fields get names of their own.
+    read = {**PRICES, "symbol": "S", "timestamp": "t", "trades": "n", "vwap": "vw"}
+    items = items.select(*carried, "item_pos", "item", *[J.text_at(item, key).alias(f"_t_{name}") for name, key in read.items()])
+    text = {name: F.col(f"_t_{name}") for name in read}
+    items = items.withColumns({f"_p_{name}": J.number_from_text(text[name], item, read[name]) for name in (*PRICES, "trades", "vwap")})
+    number = {name: F.col(f"_p_{name}") for name in (*PRICES, "trades", "vwap")}
+    absent = lambda name: text[name].isNull() & J.field(item, read[name]).isNull()
     usable = (
-        fld["S"].isNotNull() & fld["t"].isNotNull()
-        & prices["open"].isNotNull() & prices["high"].isNotNull() & prices["low"].isNotNull()
-        & prices["close"].isNotNull() & prices["volume"].isNotNull()
-        & (n.isNull() | n_num.isNotNull())
-        & (vw.isNull() | vw_num.isNotNull())
+        ~absent("symbol") & ~absent("timestamp")
+        & number["open"].isNotNull() & number["high"].isNotNull() & number["low"].isNotNull()
+        & number["close"].isNotNull() & number["volume"].isNotNull()
+        & (number["trades"].isNotNull() | absent("trades"))
+        & (number["vwap"].isNotNull() | absent("vwap"))
     )
+    # Constants are added last: Spark then compiles what follows the decoding as a method of its own.
+    # The JVM does not compile methods above 8,000 bytes, and is several times slower without.
     return J.pinned(items, carried, {
         "item_pos": F.col("item_pos").cast("int"),
-        "is_bar": F.coalesce(J.is_json_string(fld["T"]) & (J.as_string(fld["T"]) == "b"), F.lit(False)),
         "usable": usable,
-        "symbol": J.as_string(fld["S"]),
-        "market": F.lit(STOCK_SOURCE),
-        "timestamp": J.as_string(fld["t"]),
-        "open": prices["open"], "high": prices["high"], "low": prices["low"],
-        "close": prices["close"], "price": prices["close"], "volume": prices["volume"],
-        "trades": F.when(n.isNull(), F.lit(0)).otherwise(n_num.try_cast("int")),
-        "vwap": F.when(vw.isNull(), F.lit(0.0)).otherwise(vw_num),
-        "closed": F.lit(True),
-        "interval": F.lit(STOCK_INTERVAL),
-    })
+        "symbol": text["symbol"],
+        "timestamp": text["timestamp"],
+        "open": number["open"], "high": number["high"], "low": number["low"],
+        "close": number["close"], "price": number["close"], "volume": number["volume"],
+        "trades": F.when(text["trades"].isNull(), F.lit(0)).otherwise(number["trades"].try_cast("int")),
+        "vwap": F.when(text["vwap"].isNull(), F.lit(0.0)).otherwise(number["vwap"]),
+    }).withColumns({"market": F.lit(STOCK_SOURCE), "closed": F.lit(True), "interval": F.lit(STOCK_INTERVAL)})
 
 
 def normalize_stock_frames(frames: DataFrame) -> DataFrame:
@@ -73,58 +67,46 @@ def normalize_stock_frames(frames: DataFrame) -> DataFrame:
     Missing ``n``/``vw`` default to 0; a present but null or non-numeric one
     drops the item, as does a missing price, ``S`` or ``t``.  Numeric text such
     as "5.96" reads as a number."""
-    items = _stock_items(frames)
-    return items.filter(F.col("is_bar") & F.col("usable")).select(
+    return _stock_bars(frames).filter("usable").select(
         "frame_id", "received_at", "item_pos", *RAW_BAR_FIELDS
     )
 
 
 def _crypto_frames(frames: DataFrame) -> DataFrame:
-    kline_keys = ("s", "t", "i", "o", "h", "l", "c", "v", "n", "x")  # all lower case: aliases stay distinct
+    v = F.col("_v")
+    read = {name: f"data.k.{key}" for name, key in {**PRICES, "symbol": "s", "trades": "n", "interval": "i"}.items()}
     staged = frames.select("frame_id", "received_at", "payload", J.parse_variant(F.col("payload")).alias("_v"))
-    staged = staged.select("*", J.field(F.col("_v"), "data").alias("_data"))
-    staged = staged.select("*", J.field(F.col("_data"), "k").alias("_k"), J.field(F.col("_data"), "e").alias("_e"))
-    staged = staged.select("*", *[J.field(F.col("_k"), key).alias(f"_k_{key}") for key in kline_keys])
-    v, data, k = F.col("_v"), F.col("_data"), F.col("_k")
-    kf = {key: F.col(f"_k_{key}") for key in kline_keys}
-    # A key lookup on a non-object is NULL, so a string e means both levels are objects.
-    is_kline = (
-        J.is_json_string(F.col("_e"))
-        & F.coalesce(J.as_string(F.col("_e")) == "kline", F.lit(False))
-    )
+    staged = staged.select("*", *[J.text_at(v, path).alias(f"_t_{name}") for name, path in read.items()],
+                           J.field(v, "data.k.t").alias("_start"), J.field(v, "data.k.x").alias("_closed"))
+    text = {name: F.col(f"_t_{name}") for name in read}
+    start, closed = F.col("_start"), F.col("_closed")
     staged = staged.withColumns({
-        f"_p_{name}": J.number_or_numeric_text(kf[src])
-        for name, src in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))})
-    prices = {name: F.col(f"_p_{name}") for name in ("open", "high", "low", "close", "volume")}
-    n_text = J.as_string(kf["n"])
-    trades = F.when(
-        (J.is_json_number(kf["n"]) | J.is_json_string(kf["n"])) & J.is_integral_text(n_text),
-        n_text.try_cast("int"),
-    )
-    start_ms = F.when(J.is_json_number(kf["t"]), F.try_variant_get(kf["t"], "$", "bigint"))
-    closed = F.when(J.type_name(kf["x"]) == "BOOLEAN", F.try_variant_get(kf["x"], "$", "boolean"))
-    staged = staged.withColumns({"_trades": trades, "_start": start_ms, "_closed": closed})
-    trades, start_ms, closed = F.col("_trades"), F.col("_start"), F.col("_closed")
+        **{f"_p_{name}": J.number_from_text(text[name], v, read[name]) for name in PRICES},
+        "_trades": F.when(J.is_integral_text(text["trades"]), text["trades"].try_cast("int")),
+        "_start": F.when(J.is_json_number(start), F.try_variant_get(start, "$", "bigint")),
+        "_closed": F.when(J.type_name(closed) == "BOOLEAN", F.try_variant_get(closed, "$", "boolean")),
+    })
+    price = {name: F.col(f"_p_{name}") for name in PRICES}
+    present = lambda name: text[name].isNotNull() | J.field(v, read[name]).isNotNull()
     usable = (
-        J.is_object(k)
-        & F.coalesce(F.array_min(F.array(*[c.isNotNull() for c in kf.values()])), F.lit(False))
-        & start_ms.isNotNull() & trades.isNotNull() & closed.isNotNull()
-        & prices["open"].isNotNull() & prices["high"].isNotNull() & prices["low"].isNotNull()
-        & prices["close"].isNotNull() & prices["volume"].isNotNull()
+        start.isNotNull() & F.col("_trades").isNotNull() & closed.isNotNull()
+        & price["open"].isNotNull() & price["high"].isNotNull() & price["low"].isNotNull()
+        & price["close"].isNotNull() & price["volume"].isNotNull()
+        & present("symbol") & present("interval")
     )
     return J.pinned(staged, ["frame_id", "received_at", "payload"], {
         "is_json": v.isNotNull(),
-        "is_kline": is_kline,
+        "is_kline": F.coalesce(J.text_at(v, "data.e") == "kline", F.lit(False)),
         "usable": usable,
-        "symbol": J.as_string(kf["s"]),
+        "symbol": text["symbol"],
         "market": F.lit(CRYPTO_SOURCE),
-        "timestamp": iso_utc_text_from_millis(start_ms),
-        "open": prices["open"], "high": prices["high"], "low": prices["low"],
-        "close": prices["close"], "price": prices["close"], "volume": prices["volume"],
-        "trades": trades,
+        "timestamp": iso_utc_text_from_millis(start),
+        "open": price["open"], "high": price["high"], "low": price["low"],
+        "close": price["close"], "price": price["close"], "volume": price["volume"],
+        "trades": F.col("_trades"),
         "vwap": F.lit(None).cast("double"),
         "closed": closed,
-        "interval": J.as_string(kf["i"]),
+        "interval": text["interval"],
     })
 
 
@@ -150,7 +132,7 @@ def frame_rejects(stock_frames: DataFrame, crypto_frames: DataFrame) -> DataFram
         F.lit(STOCK_SOURCE).alias("source"), "frame_id",
         F.lit(None).cast("int").alias("item_pos"), F.lit("not_array").alias("reason"), "payload",
     )
-    bad_items = _stock_items(stock_frames, keep_payload=True).filter(F.col("is_bar") & ~F.col("usable")).select(
+    bad_items = _stock_bars(stock_frames, keep_payload=True).filter(~F.col("usable")).select(
         F.lit(STOCK_SOURCE).alias("source"), "frame_id", "item_pos",
         F.lit("bad_item").alias("reason"), "payload",
     )

@@ -32,15 +32,19 @@ def replace_partitions(work_out: Callable[[], DataFrame], path: str, partition:
     """Replace the partitions of the table at ``path`` that the rows of ``work_out`` fall into.
 
     ``number`` names the attempt: repeated with the same number, an interrupted
-    replacement is completed from the rows kept under ``aside``.  Readers can miss a
+    replacement is completed from the rows kept under ``aside``.  A table that holds
+    nothing yet has nothing to lose, and gets its rows directly.  Readers can miss a
     partition for the moment in which it is moved."""
     rows_path, done_path = f"{aside}/rows={number % 2}", f"{aside}/done={number % 2}"
     rows = work_out()
     spark = rows.sparkSession
-    if read_written(spark, done_path, NUMBER).filter(F.col("number") == number).isEmpty():
-        rows.write.mode("overwrite").parquet(rows_path)
-        spark.range(number, number + 1).toDF("number").write.mode("overwrite").parquet(done_path)
-    kept = spark.read.schema(rows.schema).parquet(rows_path)
+    kept = rows
+    begun = not read_written(spark, done_path, NUMBER).filter(F.col("number") == number).isEmpty()
+    if begun or not read_written(spark, path, rows.schema).isEmpty():
+        if not begun:
+            rows.write.mode("overwrite").parquet(rows_path)
+            spark.range(number, number + 1).toDF("number").write.mode("overwrite").parquet(done_path)
+        kept = spark.read.schema(rows.schema).parquet(rows_path)
     kept.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 

@@ -83,7 +83,7 @@ def dashboard(spark: SparkSession, out: str) -> DataFrame:
 
 # One row per bar ----------------------------------------------------------------
 
-BAR_KEY = ["symbol", "interval", "time", "day"]
+BAR_KEY = ["time", "symbol", "interval", "day"]  # the time first: it tells most bars apart when they are sorted
 COMPACT_COLUMNS = ["seq", "final", *BAR_TABLE_COLUMNS, "day"]
 
 
@@ -120,7 +120,8 @@ def complete_bars(stored_path: str, candidates: DataFrame, rank: Sequence[str],
     new = best.withColumn("_bar", bar).join(finished, "_bar", "left_anti").select(*COMPACT_COLUMNS).checkpoint()
     if not new.isEmpty():
         touched = stored.join(new.select("day").distinct(), "day", "left_semi").select(*COMPACT_COLUMNS)
-        replace_partitions(lambda: best_rows(touched.unionByName(new), BAR_KEY, ["final", "seq"]), stored_path, "day", aside, 0)
+        unfinished = best_rows(touched.filter("NOT final").unionByName(new), BAR_KEY, ["final", "seq"])
+        replace_partitions(lambda: touched.filter("final").unionByName(unfinished), stored_path, "day", aside, 0)
     return new
 
 
