@@ -96,3 +96,20 @@ def test_raw_record_writes_bare_nan(spark):
     text = bytes(out[0]["_value"]).decode()
     assert '"volume":NaN' in text and '"market":null' in text
     assert bytes(out[1]["_key"]).decode() == "UNKNOWN"
+
+
+def _records(spark, values):
+    rows = [("k", v.encode(), "raw.stocks", 0, i, T0) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "key string, value binary, topic string, partition int, offset long, timestamp timestamp")
+
+
+def test_numbers_sent_as_text_are_missing_and_the_rest_stays(spark):
+    texts = ["5.96", "NaN", "Infinity", "-INF", "", "x"]
+    found = envelopes.parse_bars(_records(spark, [_with(open=t, vwap=t) for t in texts])).collect()
+    assert [(r.symbol, r.open, r.vwap, r.close) for r in found] == [("AAA", None, None, 108.0)] * len(texts)
+
+
+def test_each_record_is_decoded_once(spark, capsys):
+    """A filter on a decoded field must not decode the record again."""
+    quality.enrich_bars(envelopes.parse_bars(_records(spark, [_with()]))).explain("simple")
+    assert capsys.readouterr().out.count("from_json") == 1
