@@ -2,8 +2,8 @@
 
 Vocabularies split a text before they merge bytes, and never across a space
 that precedes a visible character.  So texts are cut at their spaces, each
-distinct piece is encoded once per Python worker, and a text's ids are its
-pieces' ids joined.  Arrow finds the distinct pieces of a batch of texts.
+distinct piece is encoded once and remembered while it is in use, and a text's
+ids are its pieces' ids joined.  Arrow finds the distinct pieces of a batch of texts.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-#: Distinct pieces, and distinct words, that a worker remembers before it starts afresh.
-MEMORY = 1_000_000
+#: Pieces, and words, that a worker takes in before it forgets those not used since as many came before.
+MEMORY = 200_000
 #: Longer pieces seldom repeat and are forgotten at once.
 LONG_PIECE = 100
 SPACES = regex.compile(r"\s+", regex.V1)
@@ -44,24 +44,43 @@ def library_ids(tokenizer, text: str) -> np.ndarray:
     return np.array(found.ids, "<u4")
 
 
+class Memory:
+    """Ids of the texts used last, in two parts: when the recent part is full it becomes the older one, which is dropped."""
+
+    def __init__(self) -> None:
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, texts: Iterable[str]) -> list[str]:
+        """Those of the distinct `texts` that are not remembered; all others are in the recent part afterwards."""
+        if len(self.recent) > MEMORY:
+            self.recent, self.older = {}, self.recent
+        recent, older, out = self.recent, self.older, []
+        for text in texts:
+            if text not in recent:
+                if text in older:
+                    recent[text] = older[text]
+                else:
+                    out.append(text)
+        return out
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; a subclass says how to encode pieces."""
 
     def __init__(self) -> None:
-        self.known: dict[str, bytes] = {}
+        self.pieces = Memory()
 
     def encode_new(self, pieces: list[str]) -> list[bytes]:
         raise NotImplementedError
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        known = self.known
-        if len(known) > MEMORY:
-            known.clear()
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         pieces = split.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [p for p in distinct if p not in known]
+        new = self.pieces.missing(distinct)
+        known = self.pieces.recent
         known.update(zip(new, self.encode_new(new), strict=True))
         found = [known[p] for p in distinct]
         for piece in new:
@@ -108,7 +127,7 @@ class ByteEncoder(PieceEncoder):
 class WordEncoder(PieceEncoder):
     """Encodes with a vocabulary that marks word ends with a suffix and drops white space.
 
-    Pieces are cut further into words, and each distinct word is encoded once per worker.
+    Pieces are cut further into words, which are remembered as well.
     """
 
     def __init__(self, path: str) -> None:
@@ -122,7 +141,7 @@ class WordEncoder(PieceEncoder):
         self.words = regex.compile(split["pattern"]["Regex"], regex.V1)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.known_words: dict[str, bytes] = {}
+        self.known_words = Memory()
         self.prepare(path, spec["model"])
 
     def prepare(self, path: str, model: dict) -> None:
@@ -139,7 +158,8 @@ class WordEncoder(PieceEncoder):
     def split(self, text: str) -> list[str | int]:
         """A text's words, folded as the vocabulary wants them, and its special tokens as ids."""
         if text.isascii() and text.isprintable() and not self.specials.search(text):  # the usual case, in which nothing needs folding
-            return [text.lower()] if text.isalpha() else self.words.findall(text.lower())
+            lower = text if text.islower() else text.lower()  # one string in both memories
+            return [lower] if text.isalpha() else self.words.findall(lower)
         out: list[str | int] = []
         at = 0
         for m in [*self.specials.finditer(text), None]:
@@ -154,11 +174,9 @@ class WordEncoder(PieceEncoder):
         return super().encode([t and t.replace("\n", " ") for t in texts])
 
     def encode_new(self, pieces: list[str]) -> list[bytes]:
-        known = self.known_words
-        if len(known) > MEMORY:
-            known.clear()
         split = [self.split(p) for p in pieces]
-        new = [*{w for words in split for w in words if type(w) is str and w not in known}]
+        new = self.known_words.missing({w for words in split for w in words if type(w) is str})
+        known = self.known_words.recent
         known.update(zip(new, self.encode_words(new), strict=True))
         out = [b"".join([known[w] if type(w) is str else array("I", [w]).tobytes() for w in words]) for words in split]
         for word in new:
